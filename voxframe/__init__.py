@@ -10,3 +10,21 @@ Streaming forms; ``voxframe.sinks`` writes results out.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's Python helpers by value when Spark ships them to workers.
+
+    Executors then need no installed copy of the package: the vectorized
+    audio and text helpers travel with the task like any lambda.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
