@@ -417,3 +417,52 @@ def call_transcript(replies: DataFrame) -> DataFrame:
         "start_s",
         "text",
     )
+
+
+def attach_input_attributes(results: DataFrame, inputs: DataFrame) -> DataFrame:
+    """As-of join: each result gets ``feed_seq`` and ``input_ts`` of the latest input at or before it.
+
+    ``inputs`` has ``conversation_id, feed_seq, input_ts``.  Results and
+    inputs are unioned and ordered by time per conversation (inputs first at
+    equal times); the last input seen is carried forward with a running
+    ``last(..., ignorenulls)``.
+    """
+    r = results.select(
+        "conversation_id", "seq", "completed", F.col("ts").alias("_t"),
+        F.lit(None).cast("struct<feed_seq:bigint,input_ts:timestamp>").alias("_in"), F.lit(1).alias("_side"),
+    )
+    i = inputs.select(
+        "conversation_id", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("boolean").alias("completed"),
+        F.col("input_ts").alias("_t"),
+        F.struct(F.col("feed_seq").cast("long").alias("feed_seq"), F.col("input_ts").alias("input_ts")).alias("_in"),
+        F.lit(0).alias("_side"),
+    )
+    w = Window.partitionBy("conversation_id").orderBy("_t", "_side", "_in.feed_seq", "seq").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    u = r.unionByName(i).withColumn("_last", F.last("_in", ignorenulls=True).over(w))
+    return u.filter(F.col("_side") == 1).select(
+        "conversation_id", "seq", "completed", F.col("_last.feed_seq").alias("feed_seq"),
+        F.col("_last.input_ts").alias("input_ts"),
+    )
+
+
+def fill_call_metadata(finals: DataFrame, legs: DataFrame) -> DataFrame:
+    """Fill a missing call GUID or call start from the first earlier row of the same call.
+
+    ``finals`` are final-utterance rows (``call_id``, ``ts``, ``seq``,
+    ``call_start``); the GUID comes from the first leg (by ``started_at``)
+    of the session named by the call id.
+    """
+    first_leg = legs.groupBy("session_id").agg(
+        F.min_by("call_guid", F.struct("started_at", "conn_id")).alias("call_guid")
+    )
+    session = F.regexp_extract(F.col("call_id"), r"^(.*)#[^#]*$", 1)
+    f = finals.withColumn("_session", F.when(session == "", F.col("call_id")).otherwise(session))
+    f = f.join(first_leg.withColumnRenamed("session_id", "_session"), "_session", "left")
+    w = Window.partitionBy("call_id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    return f.select(
+        "call_id", "conversation_id", "seq",
+        F.coalesce(F.col("call_guid"), F.first("call_guid", ignorenulls=True).over(w)).alias("call_guid"),
+        F.coalesce(F.col("call_start"), F.first("call_start", ignorenulls=True).over(w)).alias("call_start"),
+    )

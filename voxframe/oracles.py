@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
+
+Each constant is an independent statement of a job's result over the raw
+tables, written without the library's code paths.
+"""
+
+ORACLES: dict[str, str] = {}

@@ -147,3 +147,49 @@ def transcript_report(
     lines = lines.select("conversation_id", "seq", "completed", "line")
     write_transcript_files(lines, out or run_folder(spark, "transcripts"))
     return lines
+
+
+def attach_input_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each result with the latest blob-feed input of its conversation at or before it."""
+    from ..operators.audio import feed_inputs
+
+    results = S.decode_reply_log(_replies(spark, folder))
+    return S.attach_input_attributes(results, feed_inputs(read_table(spark, folder, "blob_feed")))
+
+
+def fill_call_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Final utterances with the call GUID and start filled from earlier rows of the call."""
+    from ..operators.legs import parse_legs
+
+    finals = S.final_utterance_rows(_replies(spark, folder))
+    legs = parse_legs(read_table(spark, folder, "gateway_frames"))
+    return S.fill_call_metadata(finals, legs)
+
+
+def write_results(
+    spark: SparkSession,
+    folder: str,
+    which: str = "utterances",
+    fmt: str = "parquet",
+    by: str = "call",
+    out: str | None = None,
+) -> DataFrame:
+    """Append final utterances (``which='utterances'``) or full results to files per call or channel."""
+    from ..sinks.results import write_results as _write
+
+    replies = _replies(spark, folder)
+    if which == "utterances":
+        rows = S.final_utterances(replies)
+    elif which == "full":
+        rows = S.with_call_columns(S.decode_reply_log(replies))
+    else:
+        raise ValueError("which must be 'utterances' or 'full'")
+    return _write(rows, out or run_folder(spark, "results"), fmt, by)
+
+
+def deliver_results(spark: SparkSession, folder: str, send=None) -> DataFrame:
+    """Receipts of posting every result row as JSON through ``send`` (a dry-run sender by default)."""
+    from ..sinks.results import acknowledge_all
+    from ..sinks.results import deliver_results as _deliver
+
+    return _deliver(S.decode_reply_log(_replies(spark, folder)), send or acknowledge_all)
