@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Bytes per slice handed to Python (even, so 16-bit samples never straddle).
 SLICE_BYTES = 8192
@@ -77,9 +78,9 @@ def wav_info(head: bytes | None) -> dict | None:
     return info
 
 
-WAV_INFO_TYPE = (
-    "struct<format_code:int,channels:int,sample_rate:int,bits:int,block_align:int,"
-    "data_offset:bigint,data_size:bigint>"
+WAV_INFO_TYPE = T.StructType(
+    [T.StructField(n, T.IntegerType()) for n in ("format_code", "channels", "sample_rate", "bits", "block_align")]
+    + [T.StructField(n, T.LongType()) for n in ("data_offset", "data_size")]
 )
 
 
@@ -94,7 +95,9 @@ def wav_header(head: pd.Series) -> pd.DataFrame:
     return out
 
 
-SUMMARY_TYPE = "struct<n:bigint,total:double,lo:double,hi:double>"
+SUMMARY_TYPE = T.StructType(
+    [T.StructField("n", T.LongType())] + [T.StructField(n, T.DoubleType()) for n in ("total", "lo", "hi")]
+)
 
 
 @F.pandas_udf(SUMMARY_TYPE)
@@ -115,7 +118,7 @@ def slice_summary(chunk: pd.Series, codec: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"n": n, "total": tot, "lo": lo, "hi": hi})
 
 
-@F.pandas_udf("struct<left:binary,right:binary>")
+@F.pandas_udf(T.StructType([T.StructField("left", T.BinaryType()), T.StructField("right", T.BinaryType())]))
 def split_stereo_slice(chunk: pd.Series, codec: pd.Series, step: pd.Series) -> pd.DataFrame:
     """De-interleave a stereo slice into two mono mu-law byte strings.
 

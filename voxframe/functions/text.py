@@ -7,6 +7,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fold(s: str | None) -> str | None:
@@ -16,12 +17,12 @@ def fold(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).casefold())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_text(s: pd.Series) -> pd.Series:
     return s.map(fold, na_action="ignore")
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def fold_words(words: pd.Series) -> pd.Series:
     return words.map(lambda ws: [fold(w) for w in ws] if ws is not None else None)
 
@@ -45,7 +46,7 @@ def mask_matches(pattern: str | None):
     """
     rx = re.compile(pattern, re.IGNORECASE) if pattern else None
 
-    @F.pandas_udf("struct<text:string,n:int>")
+    @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n", T.IntegerType())]))
     def run(texts: pd.Series) -> pd.DataFrame:
         out, counts = [], []
         for t in texts:

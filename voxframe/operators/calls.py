@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import global_row_number
@@ -26,7 +26,8 @@ from .legs import (
 )
 
 #: Stand-in for "never closes" when comparing close times.
-_NEVER = F.lit(_dt.datetime(9999, 12, 31, tzinfo=_dt.timezone.utc)).cast("timestamp")
+def _never() -> Column:
+    return F.lit(_dt.datetime(9999, 12, 31, tzinfo=_dt.timezone.utc)).cast("timestamp")
 
 
 def call_legs(legs: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def call_legs(legs: DataFrame) -> DataFrame:
     speaking = legs.filter(F.col("first_speech_at").isNotNull())
     w_sess = Window.partitionBy("session_id").orderBy("first_speech_at", "conn_id")
     before = w_sess.rowsBetween(Window.unboundedPreceding, -1)
-    prev_close = F.max(F.coalesce(F.col("closed_at"), _NEVER)).over(before)
+    prev_close = F.max(F.coalesce(F.col("closed_at"), _never())).over(before)
     flagged = speaking.withColumn(
         "_new_call",
         F.when(prev_close.isNull() | (prev_close < F.col("first_speech_at")), 1).otherwise(0),

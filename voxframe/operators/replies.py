@@ -96,8 +96,14 @@ def classify_responses(replies: DataFrame) -> DataFrame:
 
 # ---- columns of result replies -------------------------------------------------
 
-RES0 = F.get(F.col("r.results"), 0)
-ALT0 = F.get(RES0["alternatives"], 0)
+def RES0() -> Column:
+    """First result of a parsed reply."""
+    return F.get(F.col("r.results"), 0)
+
+
+def ALT0() -> Column:
+    """Best hypothesis of the first result."""
+    return F.get(RES0()["alternatives"], 0)
 
 
 def _d(c: Column) -> Column:
@@ -106,12 +112,12 @@ def _d(c: Column) -> Column:
 
 def utterance_columns() -> list[Column]:
     """Number, final flag, confidence, text, start and end of the first result's best hypothesis."""
-    ts = ALT0["timestamps"]
+    ts = ALT0()["timestamps"]
     return [
         F.coalesce(F.col("r.result_index") + 1, F.lit(0)).cast("int").alias("utterance_no"),
-        RES0["final"].alias("is_final"),
-        F.coalesce(ALT0["confidence"], F.lit(-1.0)).alias("confidence"),
-        ALT0["transcript"].alias("text"),
+        RES0()["final"].alias("is_final"),
+        F.coalesce(ALT0()["confidence"], F.lit(-1.0)).alias("confidence"),
+        ALT0()["transcript"].alias("text"),
         F.coalesce(_d(F.get(F.get(ts, 0), 1)), F.lit(0.0)).alias("start_s"),
         F.coalesce(_d(F.get(F.try_element_at(ts, F.lit(-1)), 2)), F.lit(0.0)).alias("end_s"),
     ]
@@ -128,8 +134,8 @@ def decode_utterances(replies: DataFrame) -> DataFrame:
 
 def word_structs(final: Column) -> Column:
     """Words of the best hypothesis: word, confidence (final rows only), start and end."""
-    ts = F.coalesce(ALT0["timestamps"], F.array())
-    wc = ALT0["word_confidence"]
+    ts = F.coalesce(ALT0()["timestamps"], F.array())
+    wc = ALT0()["word_confidence"]
     return F.transform(
         ts,
         lambda t, i: F.struct(
@@ -143,7 +149,7 @@ def word_structs(final: Column) -> Column:
 
 def word_rows(results: DataFrame) -> DataFrame:
     """One row per word of the best hypothesis of each result reply."""
-    final = F.coalesce(RES0["final"], F.lit(False))
+    final = F.coalesce(RES0()["final"], F.lit(False))
     return results.select(
         "conversation_id", "seq", "ts", final.alias("is_final"),
         F.posexplode(word_structs(final)).alias("word_no", "w"),
@@ -168,7 +174,7 @@ def complete_transcripts(replies: DataFrame) -> DataFrame:
     """Complete mode: the final results of a reply joined into one utterance."""
     finals = F.filter(F.col("r.results"), lambda x: x["final"])
     words = F.flatten(F.transform(finals, lambda x: F.coalesce(_best(x)["timestamps"], F.array())))
-    first_ts = F.when(RES0["final"], F.get(F.get(ALT0["timestamps"], 0), 1))
+    first_ts = F.when(RES0()["final"], F.get(F.get(ALT0()["timestamps"], 0), 1))
     return result_replies(replies).select(
         "conversation_id",
         "seq",
@@ -186,9 +192,9 @@ def confusion_network(replies: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Word-alternative slots of final first results, candidates at or above ``threshold``."""
     if not 0.0 <= threshold < 1.0:
         raise ValueError("threshold must be in [0, 1)")
-    res = result_replies(replies).filter(RES0["final"] & RES0["word_alternatives"].isNotNull())
+    res = result_replies(replies).filter(RES0()["final"] & RES0()["word_alternatives"].isNotNull())
     slots = res.select(
-        "conversation_id", "seq", F.posexplode(RES0["word_alternatives"]).alias("slot_no", "slot")
+        "conversation_id", "seq", F.posexplode(RES0()["word_alternatives"]).alias("slot_no", "slot")
     )
     cands = slots.select(
         "conversation_id", "seq", "slot_no",
@@ -232,7 +238,7 @@ def nbest(replies: DataFrame, k: int = 3) -> DataFrame:
     """Hypotheses 2..k of each result reply's first result, with their rank."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    alts = F.slice(F.coalesce(RES0["alternatives"], F.array()), 2, max(k - 1, 0)) if k > 1 else F.array()
+    alts = F.slice(F.coalesce(RES0()["alternatives"], F.array()), 2, max(k - 1, 0)) if k > 1 else F.array()
     return result_replies(replies).select(
         "conversation_id", "seq", F.posexplode(alts).alias("pos", "a")
     ).select(

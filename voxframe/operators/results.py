@@ -30,14 +30,16 @@ from ..functions.reply_schema import (
 )
 from .replies import ALT0, RES0, _d, classified_replies, utterance_columns
 
-_CONV = Window.partitionBy("conversation_id").orderBy("seq")
+def _conv_window() -> Window:
+    return Window.partitionBy("conversation_id").orderBy("seq")
 
 
 def reply_flow(classified: DataFrame) -> DataFrame:
     """Non-ignored replies with pairing outcome, paired labels and status flags."""
+    conv_w = _conv_window()
     df = classified.filter(F.col("kind") != KIND_IGNORED)
     is_result = F.col("kind").isin(*RESULT_KINDS)
-    final_result = is_result & F.coalesce(RES0["final"], F.lit(False))
+    final_result = is_result & F.coalesce(RES0()["final"], F.lit(False))
     df = df.withColumn("is_final_result", final_result)
     nxt = F.lead(
         F.struct(
@@ -46,10 +48,10 @@ def reply_flow(classified: DataFrame) -> DataFrame:
             F.col("r.error").alias("error"),
             F.col("r.speaker_labels").alias("labels"),
         )
-    ).over(_CONV)
-    prev = F.lag(F.struct(F.col("kind").alias("kind"), F.col("is_final_result").alias("fin"))).over(_CONV)
+    ).over(conv_w)
+    prev = F.lag(F.struct(F.col("kind").alias("kind"), F.col("is_final_result").alias("fin"))).over(conv_w)
     n_states = F.sum(F.when(F.col("kind") == KIND_STATE, 1).otherwise(0)).over(
-        _CONV.rowsBetween(Window.unboundedPreceding, 0)
+        conv_w.rowsBetween(Window.unboundedPreceding, 0)
     )
     df = df.withColumn("_next", nxt).withColumn("_prev", prev).withColumn("_n_states", n_states)
     own = F.col("kind") == KIND_RESULT_SPEAKERS
@@ -105,8 +107,8 @@ def aligned_words(final: Column, labels: Column) -> Column:
     A word takes the first label, in array order, whose ``from`` equals its
     start exactly; no match gives -1 and -1.0; no paired labels gives null.
     """
-    ts = F.coalesce(ALT0["timestamps"], F.array())
-    wc = ALT0["word_confidence"]
+    ts = F.coalesce(ALT0()["timestamps"], F.array())
+    wc = ALT0()["word_confidence"]
 
     def one(t, i):
         start = _d(t[1])
@@ -125,7 +127,7 @@ def aligned_words(final: Column, labels: Column) -> Column:
 
 def unused_labels(labels: Column) -> Column:
     """Labels that no word chose, with their position: unmatched ones and losing duplicates."""
-    starts = F.transform(F.coalesce(ALT0["timestamps"], F.array()), lambda t: _d(t[1]))
+    starts = F.transform(F.coalesce(ALT0()["timestamps"], F.array()), lambda t: _d(t[1]))
     indexed = F.transform(labels, lambda lab, j: F.struct(j.alias("label_no"), lab.alias("l")))
 
     def unused(x):
@@ -254,9 +256,9 @@ def _keyword_map() -> Column:
 def results_from_flow(flow: DataFrame, mode: str = "final", k: int = 3) -> DataFrame:
     """Utterance rows (with words, speakers, alternatives, keywords) plus status rows."""
     is_result = F.col("kind").isin(*RESULT_KINDS)
-    final = F.coalesce(RES0["final"], F.lit(False))
+    final = F.coalesce(RES0()["final"], F.lit(False))
     labels = F.when(F.col("is_final_result"), F.col("paired_labels"))
-    alts = F.transform(F.slice(F.coalesce(RES0["alternatives"], F.array()), 2, max(k - 1, 1)), lambda a: a["transcript"])
+    alts = F.transform(F.slice(F.coalesce(RES0()["alternatives"], F.array()), 2, max(k - 1, 1)), lambda a: a["transcript"])
     if k <= 1:
         alts = F.array().cast("array<string>")
     updates = F.when(

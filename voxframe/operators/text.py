@@ -17,9 +17,9 @@ MAX_LIST_TERMS = 100_000
 
 def final_word_arrays(replies: DataFrame) -> DataFrame:
     """Per final result reply: folded words, confidences, starts and ends as parallel arrays."""
-    res = result_replies(replies).filter(F.coalesce(RES0["final"], F.lit(False)))
-    ts = F.coalesce(ALT0["timestamps"], F.array())
-    wc = ALT0["word_confidence"]
+    res = result_replies(replies).filter(F.coalesce(RES0()["final"], F.lit(False)))
+    ts = F.coalesce(ALT0()["timestamps"], F.array())
+    wc = ALT0()["word_confidence"]
     return res.select(
         "conversation_id", "seq", "ts",
         fold_words(F.transform(ts, lambda t: t[0])).alias("words"),
@@ -117,9 +117,9 @@ def approx_top_words(replies: DataFrame, k: int = 50) -> DataFrame:
 
 def approx_confidence_quantiles(replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of final word confidence per UTC day, with the exact count."""
-    res = result_replies(replies).filter(F.coalesce(RES0["final"], F.lit(False)))
-    wc = ALT0["word_confidence"]
-    ts = F.coalesce(ALT0["timestamps"], F.array())
+    res = result_replies(replies).filter(F.coalesce(RES0()["final"], F.lit(False)))
+    wc = ALT0()["word_confidence"]
+    ts = F.coalesce(ALT0()["timestamps"], F.array())
     conf = res.select("ts", F.explode(F.transform(ts, lambda t, i: _d(F.get(F.get(wc, i), 1)))).alias("c"))
     conf = conf.filter(F.col("c").isNotNull()).withColumn("day", utc_day("ts"))
     q = conf.groupBy("day").agg(
