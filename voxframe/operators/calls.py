@@ -78,7 +78,12 @@ def number_calls(legs: DataFrame) -> DataFrame:
     Numbered per one-second bucket of ``call_start`` plus the count of all
     earlier buckets, so no single task orders every call.
     """
-    calls = call_legs(legs).groupBy("call_id").agg(F.min("call_start").alias("call_start"))
+    return numbered_calls(call_legs(legs))
+
+
+def numbered_calls(cl: DataFrame) -> DataFrame:
+    """:func:`number_calls` over already derived call legs."""
+    calls = cl.groupBy("call_id").agg(F.min("call_start").alias("call_start"))
     return global_row_number(
         calls,
         order=[F.col("call_start"), F.col("call_id")],
@@ -160,11 +165,9 @@ def attach_party_numbers_to(rows: DataFrame, cl: DataFrame, ts_col: str = "ts")
 
 def attach_party_numbers(frames: DataFrame) -> DataFrame:
     """Caller and agent URIs of every speech packet as known at the packet's time."""
-    meta = frame_meta(dedupe_frames(frames))
-    legs = leg_table(frame_meta(frames))
-    cl = call_legs(legs)
-    pk = packet_meta(meta, legs).join(cl.select("conn_id", "call_id"), "conn_id")
-    return attach_party_numbers_to(pk, cl).select("conn_id", "seq", "caller_number", "agent_number")
+    g = gateway_tables(frames)
+    pk = packet_meta(g["meta"], g["legs"]).join(g["call_legs"].select("conn_id", "call_id"), "conn_id")
+    return _attach_parties(pk, g["timeline"]).select("conn_id", "seq", "caller_number", "agent_number")
 
 
 def packet_totals(pk: DataFrame) -> DataFrame:
@@ -197,10 +200,9 @@ def calls_from(cl: DataFrame, totals: DataFrame, signals_needed: int = 2) -> Dat
 
 def complete_calls(frames: DataFrame, signals_needed: int = 2) -> DataFrame:
     """One row per call with start, end (null while open), legs, packets and bytes."""
-    meta_all = frame_meta(frames)
-    legs = leg_table(meta_all)
-    pk = packet_meta(frame_meta(dedupe_frames(frames)), legs)
-    return calls_from(call_legs(legs), packet_totals(pk), signals_needed).select(
+    g = gateway_tables(frames)
+    totals = packet_totals(packet_meta(g["meta"], g["legs"]))
+    return calls_from(g["call_legs"], totals, signals_needed).select(
         "call_id", "session_id", "call_start", "call_end", "n_legs", "n_packets", "n_bytes"
     )
 
@@ -233,26 +235,57 @@ PACKET_COLUMNS = [
 ]
 
 
-def call_packets(frames: DataFrame) -> dict[str, DataFrame]:
-    """The whole gateway job; returns the packets table and its by-products.
+def gateway_tables(frames: DataFrame, persist: bool = True) -> dict[str, DataFrame]:
+    """The shared pieces of every gateway job, each computed once.
 
-    Keys: ``packets`` (speech rows plus one end row per closed speaking leg),
-    ``legs``, ``call_legs`` and ``invalid_starts`` is left to the caller.
-    The payload moves through one shuffle (the de-duplication); counters,
-    calls and party numbers are computed on byte lengths and the payload is
-    joined back on ``(conn_id, seq)`` at the end.
+    ``deduped`` frames (one shuffle, payload included), their payload-free
+    ``meta``, the per-connection ``legs``, the speaking ``call_legs`` and the
+    per-call party ``timeline``.  With ``persist`` the three small tables are
+    checkpointed, so the frame-level plan reads them instead of re-deriving
+    them in every branch.
     """
+    from ..runtime import cut
+
+    keep = cut if persist else (lambda d: d)
     deduped = dedupe_frames(frames)
     meta = frame_meta(deduped)
-    legs = leg_table(frame_meta(frames))
-    cl = call_legs(legs)
-    pk = with_running_counters(packet_meta(meta, legs))
+    legs = keep(leg_table(frame_meta(frames)))
+    cl = keep(call_legs(legs))
+    timeline = keep(party_timeline(cl))
+    return {"deduped": deduped, "meta": meta, "legs": legs, "call_legs": cl, "timeline": timeline}
+
+
+def _attach_parties(rows: DataFrame, timeline: DataFrame, ts_col: str = "ts") -> DataFrame:
+    tl = timeline.alias("tl")
+    r = rows.alias("r")
+    t = F.col(f"r.{ts_col}")
+    lo, hi = F.col("tl.lo"), F.col("tl.hi")
+    in_piece = (
+        (lo.isNull() | F.when(F.col("tl.lo_incl"), t >= lo).otherwise(t > lo))
+        & (hi.isNull() | F.when(F.col("tl.hi_incl"), t <= hi).otherwise(t < hi))
+    )
+    joined = r.join(tl, (F.col("r.call_id") == F.col("tl.call_id")) & in_piece, "left")
+    return joined.select("r.*", F.col("tl.caller_number"), F.col("tl.agent_number"))
+
+
+def call_packets(frames: DataFrame, tables: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The whole gateway job; returns the packets table and its by-products.
+
+    Keys: ``packets`` (speech rows plus one end row per closed speaking leg),
+    ``legs``, ``call_legs`` and ``totals``.  The payload moves through one
+    shuffle (the de-duplication); counters, calls and party numbers are
+    computed on byte lengths and the payload is joined back on
+    ``(conn_id, seq)`` at the end.
+    """
+    g = tables or gateway_tables(frames)
+    legs, cl = g["legs"], g["call_legs"]
+    pk = with_running_counters(packet_meta(g["meta"], legs))
     leg_cols = cl.select("conn_id", "call_id", "channel", "call_start", "call_guid")
     speech_rows = pk.join(leg_cols, "conn_id").select(
         "call_id", "channel", "conn_id", "is_customer", "ts", "seq",
         F.lit(False).alias("end_of_call"), "fragment_no", "bytes_so_far", "call_guid", "call_start",
     )
-    totals = packet_totals(pk)
+    totals = packet_totals(packet_meta(g["meta"], legs))
     ends = (
         end_signals(legs)
         .join(leg_cols, "conn_id")
@@ -264,9 +297,8 @@ def call_packets(frames: DataFrame) -> dict[str, DataFrame]:
             F.col("n_bytes").cast("long").alias("bytes_so_far"), "call_guid", "call_start",
         )
     )
-    with_party = attach_party_numbers_to(speech_rows.unionByName(ends), cl)
-    speech_part = attach_speech(with_party.filter(~F.col("end_of_call")), deduped)
-    end_part = with_party.filter(F.col("end_of_call")).withColumn("speech", F.lit(b"").cast("binary"))
+    speech_part = attach_speech(_attach_parties(speech_rows, g["timeline"]), g["deduped"])
+    end_part = _attach_parties(ends, g["timeline"]).withColumn("speech", F.lit(b"").cast("binary"))
     packets = speech_part.select(*PACKET_COLUMNS).unionByName(end_part.select(*PACKET_COLUMNS))
     return {"packets": packets, "legs": legs, "call_legs": cl, "totals": totals}
 

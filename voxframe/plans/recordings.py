@@ -93,7 +93,7 @@ def assemble_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """One recording per live call leg."""
     frames = read_table(spark, folder, "gateway_frames")
     parts = C.call_packets(frames)
-    numbers = C.number_calls(parts["legs"])
+    numbers = C.numbered_calls(parts["call_legs"])
     return R.assemble_recordings(parts["packets"], numbers)
 
 

@@ -45,3 +45,14 @@ def materialize(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     path = run_folder(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's checkpoint folder (eagerly) and continue from it.
+
+    Used for the small per-connection and per-call tables that several
+    branches of a job read: they are computed once, and a lost executor
+    re-reads them instead of recomputing their lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
