@@ -97,3 +97,135 @@ def build_call_packets(spark: SparkSession, folder: str, out: str | None = None)
     write_packets(packets, f"{out}/packets")
     L.invalid_start_connections(frames).write.mode("append").parquet(f"{out}/invalid_starts")
     return spark.read.parquet(f"{out}/packets").select(*C.PACKET_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the raw ``gateway_frames`` table, stating
+# what the jobs above return.  Tests compare each job with its statement.
+
+#: Frames de-duplicated, the first valid start per connection, and the legs.
+GATEWAY_LEGS_CTE = """
+WITH f AS (
+    SELECT DISTINCT ON (conn_id, seq) * FROM gateway_frames
+),
+j AS (
+    SELECT conn_id, seq, ts, text FROM f
+    WHERE kind = 'text' AND json_valid(text) AND json_type(text) = 'OBJECT'
+),
+s AS (
+    SELECT conn_id, seq, ts,
+        CASE WHEN json_type(text, '$.action') = 'VARCHAR'
+             THEN json_extract_string(text, '$.action') END AS action,
+        CASE WHEN json_type(text, '$.siprecMetadata.vgwSessionID') = 'VARCHAR'
+             THEN nullif(json_extract_string(text, '$.siprecMetadata.vgwSessionID'), '') END AS session_id,
+        CASE WHEN json_type(text, '$.siprecMetadata.vgwIsCaller') = 'BOOLEAN'
+             THEN json_extract_string(text, '$.siprecMetadata.vgwIsCaller') = 'true' END AS is_customer,
+        CASE WHEN json_type(text, '$.siprecMetadata.vgwParticipantURI') = 'VARCHAR'
+             THEN nullif(json_extract_string(text, '$.siprecMetadata.vgwParticipantURI'), '') END AS participant_uri,
+        CASE WHEN json_type(text, '$.siprecMetadata.vgwSIPCallID') = 'VARCHAR'
+             THEN nullif(json_extract_string(text, '$.siprecMetadata.vgwSIPCallID'), '') END AS sip_call_id,
+        CASE WHEN json_type(text, '$.siprecMetadata.vgwTenantID') = 'VARCHAR'
+             THEN nullif(json_extract_string(text, '$.siprecMetadata.vgwTenantID'), '') END AS tenant_id,
+        CASE WHEN json_type(text, '$.siprecMetadata.vgwSIPToURI') = 'VARCHAR'
+             THEN nullif(json_extract_string(text, '$.siprecMetadata.vgwSIPToURI'), '') END AS sip_to_uri,
+        CASE WHEN json_type(text, '$.siprecMetadata.vgwSIPCustomInviteHeaders."Cisco-Guid"') = 'VARCHAR'
+             THEN nullif(json_extract_string(text, '$.siprecMetadata.vgwSIPCustomInviteHeaders."Cisco-Guid"'), '') END AS call_guid
+    FROM j
+),
+st AS (
+    SELECT * FROM s
+    WHERE action = 'start' AND session_id IS NOT NULL AND is_customer IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY seq) = 1
+),
+pk AS (
+    SELECT f.conn_id, f.seq, f.ts, st.session_id, st.is_customer, f.payload AS speech
+    FROM f JOIN st ON f.conn_id = st.conn_id
+    WHERE f.kind = 'binary' AND octet_length(f.payload) > 0 AND f.seq > st.seq
+),
+life AS (
+    SELECT conn_id,
+        min(ts) FILTER (WHERE kind = 'open') AS opened_at,
+        min(ts) FILTER (WHERE kind = 'close') AS closed_at
+    FROM f GROUP BY conn_id
+),
+fsp AS (
+    SELECT conn_id, arg_min(ts, seq) AS first_speech_at FROM pk GROUP BY conn_id
+),
+legs AS (
+    SELECT st.conn_id, st.session_id, st.is_customer, st.participant_uri, st.sip_call_id,
+        st.tenant_id, st.sip_to_uri, st.call_guid, life.opened_at, st.ts AS started_at,
+        fsp.first_speech_at, life.closed_at
+    FROM st LEFT JOIN life ON st.conn_id = life.conn_id LEFT JOIN fsp ON st.conn_id = fsp.conn_id
+),
+sl AS (
+    SELECT *,
+        max(coalesce(closed_at, 'infinity'::TIMESTAMPTZ)) OVER (
+            PARTITION BY session_id ORDER BY first_speech_at, conn_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prev_end
+    FROM legs WHERE first_speech_at IS NOT NULL
+),
+cl AS (
+    SELECT *, session_id || '#' || occurrence AS call_id FROM (
+        SELECT *, CAST(sum(CASE WHEN _prev_end IS NULL OR _prev_end < first_speech_at THEN 1 ELSE 0 END)
+            OVER (PARTITION BY session_id ORDER BY first_speech_at, conn_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS occurrence
+        FROM sl
+    )
+),
+cc AS (
+    SELECT *,
+        CASE WHEN row_number() OVER (PARTITION BY call_id ORDER BY first_speech_at, conn_id) = 1
+             THEN 1 ELSE 2 END AS channel,
+        min(first_speech_at) OVER (PARTITION BY call_id) AS call_start
+    FROM cl
+)
+"""
+
+PARSE_LEGS_SQL = GATEWAY_LEGS_CTE + """
+SELECT conn_id, session_id, is_customer, participant_uri, sip_call_id, tenant_id, sip_to_uri,
+    call_guid, opened_at, started_at, first_speech_at, closed_at
+FROM legs
+"""
+
+SPEECH_PACKETS_SQL = GATEWAY_LEGS_CTE + "SELECT * FROM pk"
+
+RUNNING_COUNTERS_SQL = GATEWAY_LEGS_CTE + """
+SELECT conn_id, seq,
+    row_number() OVER w AS fragment_no,
+    sum(octet_length(speech)) OVER w AS bytes_so_far
+FROM pk
+WINDOW w AS (PARTITION BY conn_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+END_OF_CALL_SIGNALS_SQL = GATEWAY_LEGS_CTE + """
+SELECT conn_id, session_id, is_customer, closed_at AS ts
+FROM legs
+WHERE closed_at IS NOT NULL AND conn_id IN (SELECT conn_id FROM pk)
+"""
+
+SPLIT_REUSED_SESSIONS_SQL = GATEWAY_LEGS_CTE + "SELECT conn_id, session_id, occurrence, call_id FROM cl"
+
+ASSIGN_CHANNELS_SQL = GATEWAY_LEGS_CTE + "SELECT conn_id, call_id, channel FROM cc"
+
+UNIFY_CALL_START_SQL = GATEWAY_LEGS_CTE + "SELECT conn_id, call_id, call_start FROM cc"
+
+NUMBER_CALLS_SQL = GATEWAY_LEGS_CTE + """
+SELECT call_id, call_start, row_number() OVER (ORDER BY call_start, call_id) AS call_seq
+FROM (SELECT DISTINCT call_id, call_start FROM cc)
+"""
+
+ATTACH_PARTY_NUMBERS_SQL = GATEWAY_LEGS_CTE + """,
+cand AS (
+    SELECT p.conn_id, p.seq, o.is_customer AS cust, o.participant_uri,
+        row_number() OVER (PARTITION BY p.conn_id, p.seq, o.is_customer
+                           ORDER BY o.started_at DESC, o.conn_id DESC) AS rk
+    FROM pk p
+    JOIN cl me ON me.conn_id = p.conn_id
+    JOIN cl o ON o.call_id = me.call_id
+    WHERE o.started_at <= p.ts AND (o.closed_at IS NULL OR o.closed_at >= p.ts)
+)
+SELECT p.conn_id, p.seq,
+    max(c.participant_uri) FILTER (WHERE c.cust AND c.rk = 1) AS caller_number,
+    max(c.participant_uri) FILTER (WHERE NOT c.cust AND c.rk = 1) AS agent_number
+FROM pk p LEFT JOIN cand c ON c.conn_id = p.conn_id AND c.seq = p.seq
+GROUP BY p.conn_id, p.seq
+"""
