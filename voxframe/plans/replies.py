@@ -193,3 +193,180 @@ def deliver_results(spark: SparkSession, folder: str, send=None) -> DataFrame:
     from ..sinks.results import deliver_results as _deliver
 
     return _deliver(S.decode_reply_log(_replies(spark, folder)), send or acknowledge_all)
+
+
+# Reference SQL (DuckDB dialect) over the raw ``stt_replies`` and
+# ``watch_terms`` tables, stating what the decoding jobs above return.  Tests
+# compare each job with its statement.
+
+#: Replies de-duplicated and classified; ``res`` holds the result replies with
+#: their first result ``r0`` and its best hypothesis ``a0``.
+REPLY_KINDS_CTE = """
+WITH d AS (
+    SELECT DISTINCT ON (conversation_id, seq) * FROM stt_replies
+),
+o AS (
+    SELECT *,
+        CASE WHEN payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+             THEN payload END AS j
+    FROM d
+),
+h AS (
+    SELECT *,
+        coalesce(json_type(j, '$.state'), 'NULL') <> 'NULL' AS has_state,
+        coalesce(json_type(j, '$.error'), 'NULL') <> 'NULL' AS has_error,
+        coalesce(json_array_length(j, '$.results'), 0) > 0 AS has_results,
+        coalesce(json_array_length(j, '$.speaker_labels'), 0) > 0 AS has_labels,
+        coalesce(list_bool_or(list_transform(json_extract(j, '$.results[*]'), lambda x:
+            coalesce(json_type(x, '$.final'), 'NULL') = 'NULL'
+            OR coalesce(json_array_length(x, '$.alternatives'), 0) = 0
+            OR coalesce(list_bool_or(list_transform(json_extract(x, '$.alternatives[*]'), lambda a:
+                coalesce(json_type(a, '$.transcript'), 'NULL') = 'NULL'
+                OR coalesce(list_bool_or(list_transform(json_extract(a, '$.timestamps[*]'),
+                                                        lambda t: json_array_length(t) <> 3)), false)
+                OR coalesce(list_bool_or(list_transform(json_extract(a, '$.word_confidence[*]'),
+                                                        lambda t: json_array_length(t) <> 2)), false))), false))),
+            false) AS bad_field
+    FROM o
+),
+n AS (
+    SELECT *, CAST(has_state AS INT) + CAST(has_error AS INT) + CAST(has_results AS INT)
+        + CAST(has_labels AS INT) AS n_present
+    FROM h
+),
+c AS (
+    SELECT conversation_id, seq, ts, payload, j,
+        CASE WHEN payload IS NULL THEN 'ignored'
+             WHEN j IS NULL THEN 'invalid'
+             WHEN n_present = 0 THEN 'ignored'
+             WHEN has_state AND n_present = 1 THEN
+                CASE WHEN json_extract_string(j, '$.state') = 'listening' THEN 'state' ELSE 'invalid' END
+             WHEN has_error AND n_present = 1 THEN 'error'
+             WHEN has_results AND NOT has_state AND NOT has_error THEN
+                CASE WHEN bad_field THEN 'invalid' WHEN has_labels THEN 'result_speakers' ELSE 'result' END
+             WHEN has_labels AND n_present = 1 THEN 'speakers'
+             ELSE 'invalid' END AS kind,
+        CASE WHEN payload IS NULL THEN NULL
+             WHEN j IS NULL THEN 'malformed'
+             WHEN n_present = 0 THEN NULL
+             WHEN has_state AND n_present = 1 THEN
+                CASE WHEN json_extract_string(j, '$.state') <> 'listening' THEN 'unknown_state' END
+             WHEN has_error AND n_present = 1 THEN NULL
+             WHEN has_results AND NOT has_state AND NOT has_error THEN
+                CASE WHEN bad_field THEN 'bad_field' END
+             WHEN has_labels AND n_present = 1 THEN NULL
+             ELSE 'mixed' END AS reason
+    FROM n
+),
+res AS (
+    SELECT conversation_id, seq, ts, j,
+        json_extract(j, '$.results[0]') AS r0,
+        json_extract(j, '$.results[0].alternatives[0]') AS a0,
+        CAST(coalesce(CAST(json_extract(j, '$.result_index') AS BIGINT) + 1, 0) AS INTEGER) AS utterance_no
+    FROM c WHERE kind IN ('result', 'result_speakers')
+)
+"""
+
+CLASSIFY_RESPONSES_SQL = REPLY_KINDS_CTE + "SELECT conversation_id, seq, ts, kind, reason FROM c"
+
+DECODE_UTTERANCES_SQL = REPLY_KINDS_CTE + """
+SELECT conversation_id, seq, ts, utterance_no,
+    json_extract_string(r0, '$.final') = 'true' AS is_final,
+    coalesce(CAST(json_extract(a0, '$.confidence') AS DOUBLE), -1.0) AS confidence,
+    json_extract_string(a0, '$.transcript') AS text,
+    coalesce(CAST(json_extract_string(a0, '$.timestamps[0][1]') AS DOUBLE), 0.0) AS start_s,
+    coalesce(CAST(json_extract_string(a0, '$.timestamps[#-1][2]') AS DOUBLE), 0.0) AS end_s
+FROM res
+"""
+
+WORD_TABLE_SQL = REPLY_KINDS_CTE + """,
+w AS (
+    SELECT conversation_id, seq,
+        json_extract_string(r0, '$.final') = 'true' AS is_final,
+        json_extract(a0, '$.timestamps[*]') AS tl,
+        json_extract(a0, '$.word_confidence[*]') AS cl
+    FROM res
+)
+SELECT conversation_id, seq, CAST(i AS INTEGER) AS word_no,
+    json_extract_string(tl[i + 1], '$[0]') AS word,
+    CAST(json_extract_string(tl[i + 1], '$[1]') AS DOUBLE) AS start_s,
+    CAST(json_extract_string(tl[i + 1], '$[2]') AS DOUBLE) AS end_s,
+    CASE WHEN is_final THEN CAST(json_extract_string(cl[i + 1], '$[1]') AS DOUBLE) END AS confidence,
+    is_final
+FROM w, unnest(range(len(tl))) AS u(i)
+"""
+
+CONFUSION_NETWORK_SQL = REPLY_KINDS_CTE + """,
+s AS (
+    SELECT conversation_id, seq, json_extract(r0, '$.word_alternatives[*]') AS sl
+    FROM res WHERE json_extract_string(r0, '$.final') = 'true'
+),
+slots AS (
+    SELECT conversation_id, seq, i AS slot_no, sl[i + 1] AS slot FROM s, unnest(range(len(sl))) AS u(i)
+),
+cands AS (
+    SELECT conversation_id, seq, slot_no, slot, json_extract(slot, '$.alternatives[*]') AS al FROM slots
+)
+SELECT conversation_id, seq, CAST(slot_no AS INTEGER) AS slot_no,
+    CAST(json_extract(slot, '$.start_time') AS DOUBLE) AS start_s,
+    CAST(json_extract(slot, '$.end_time') AS DOUBLE) AS end_s,
+    CAST(k AS INTEGER) AS candidate_no,
+    json_extract_string(al[k + 1], '$.word') AS word,
+    CAST(json_extract(al[k + 1], '$.confidence') AS DOUBLE) AS confidence
+FROM cands, unnest(range(len(al))) AS v(k)
+"""
+
+KEYWORD_HITS_SQL = REPLY_KINDS_CTE + """,
+rl AS (
+    SELECT conversation_id, seq, json_extract(j, '$.results[*]') AS rs FROM res
+),
+fr AS (
+    SELECT conversation_id, seq, i AS result_no, rs[i + 1] AS x
+    FROM rl, unnest(range(len(rs))) AS u(i)
+    WHERE json_extract_string(rs[i + 1], '$.final') = 'true'
+),
+kw AS (
+    SELECT conversation_id, seq, result_no, e.key AS keyword, e.value AS hits
+    FROM fr, unnest(map_entries(json_transform(json_extract(x, '$.keywords_result'), '"MAP(VARCHAR, JSON)"'))) AS k(e)
+    WHERE json_type(x, '$.keywords_result') = 'OBJECT'
+),
+kh AS (
+    SELECT conversation_id, seq, result_no, keyword, json_extract(hits, '$[*]') AS hl FROM kw
+)
+SELECT conversation_id, seq, CAST(result_no AS INTEGER) AS result_no, keyword, CAST(i AS INTEGER) AS hit_no,
+    CAST(json_extract(hl[i + 1], '$.start_time') AS DOUBLE) AS start_s,
+    CAST(json_extract(hl[i + 1], '$.end_time') AS DOUBLE) AS end_s,
+    CAST(json_extract(hl[i + 1], '$.confidence') AS DOUBLE) AS confidence
+FROM kh, unnest(range(len(hl))) AS u(i)
+WHERE keyword IN (SELECT phrase FROM watch_terms WHERE list_name = 'keyword')
+"""
+
+NBEST_SQL = REPLY_KINDS_CTE + """,
+al AS (SELECT conversation_id, seq, json_extract(r0, '$.alternatives[*]') AS l FROM res)
+SELECT conversation_id, seq, CAST(i + 1 AS INTEGER) AS rank, json_extract_string(l[i + 1], '$.transcript') AS transcript
+FROM al, unnest(range(1, least(len(l), 3))) AS u(i)
+"""
+
+COMPLETE_TRANSCRIPTS_SQL = REPLY_KINDS_CTE + """,
+rl AS (
+    SELECT conversation_id, seq, utterance_no, r0, json_extract(j, '$.results[*]') AS rs FROM res
+),
+fl AS (
+    SELECT conversation_id, seq, utterance_no, r0,
+        list_filter(rs, lambda x: json_extract_string(x, '$.final') = 'true') AS fs
+    FROM rl
+),
+wl AS (
+    SELECT *, flatten(list_transform(fs, lambda x: coalesce(json_extract(x, '$.alternatives[0].timestamps[*]'), []))) AS ws
+    FROM fl
+)
+SELECT conversation_id, seq, utterance_no,
+    array_to_string(list_transform(fs, lambda x: json_extract_string(x, '$.alternatives[0].transcript')), '') AS text,
+    CAST(len(ws) AS INTEGER) AS n_words,
+    coalesce(CASE WHEN json_extract_string(r0, '$.final') = 'true'
+             THEN CAST(json_extract_string(r0, '$.alternatives[0].timestamps[0][1]') AS DOUBLE) END, 0.0) AS start_s,
+    coalesce(CAST(json_extract_string(ws[-1], '$[2]') AS DOUBLE), 0.0) AS end_s,
+    0.0 AS confidence,
+    true AS is_final
+FROM wl
+"""
