@@ -370,3 +370,111 @@ SELECT conversation_id, seq, utterance_no,
     true AS is_final
 FROM wl
 """
+
+#: How each final utterance was released (``pair``), the labels it was paired
+#: with (``paired``) and the status rows of each conversation (``st``).
+REPLY_FLOW_CTE = REPLY_KINDS_CTE + """,
+nz AS (
+    SELECT conversation_id, seq, ts, kind, j,
+        lead(kind) OVER w AS nk, lead(seq) OVER w AS ns, lead(j) OVER w AS nj,
+        lag(kind) OVER w AS pk, lag(j) OVER w AS pj,
+        count(*) FILTER (WHERE kind = 'state') OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_states
+    FROM c WHERE kind <> 'ignored'
+    WINDOW w AS (PARTITION BY conversation_id ORDER BY seq)
+),
+pair AS (
+    SELECT conversation_id, seq, j,
+        CASE WHEN kind = 'result_speakers' THEN 'own'
+             WHEN nk IS NULL THEN 'end'
+             WHEN nk = 'speakers' THEN 'labels'
+             WHEN nk IN ('result', 'result_speakers') THEN 'result'
+             WHEN nk = 'state' THEN 'completion'
+             WHEN nk = 'error' THEN 'error'
+             ELSE 'invalid' END AS outcome,
+        CASE WHEN kind = 'result_speakers' THEN seq WHEN nk = 'speakers' THEN ns END AS label_seq,
+        CASE WHEN kind <> 'result_speakers' AND nk = 'error' THEN json_extract_string(nj, '$.error') END AS error,
+        CASE WHEN kind = 'result_speakers' THEN json_extract(j, '$.speaker_labels[*]')
+             WHEN nk = 'speakers' THEN json_extract(nj, '$.speaker_labels[*]') END AS labels
+    FROM nz
+    WHERE kind IN ('result', 'result_speakers') AND json_extract_string(j, '$.results[0].final') = 'true'
+),
+st AS (
+    SELECT conversation_id, seq,
+        CASE WHEN kind = 'error' THEN json_extract_string(j, '$.error') END AS error,
+        kind = 'state' AS completed,
+        0 AS utterance_no, -1.0 AS confidence, 0.0 AS start_s, 0.0 AS end_s, '' AS text
+    FROM nz
+    WHERE (kind = 'state' AND n_states > 1)
+       OR (kind = 'error' AND NOT coalesce(pk = 'result'
+                                  AND json_extract_string(pj, '$.results[0].final') = 'true', false))
+),
+fw AS (
+    SELECT p.conversation_id, p.seq, p.labels, i AS word_no,
+        CAST(json_extract_string(tl[i + 1], '$[1]') AS DOUBLE) AS start_s
+    FROM (SELECT pair.*, json_extract(j, '$.results[0].alternatives[0].timestamps[*]') AS tl FROM pair) p,
+        unnest(range(len(tl))) AS u(i)
+),
+wm AS (
+    SELECT fw.*,
+        list_position(list_transform(labels, lambda l: CAST(json_extract(l, '$.from') AS DOUBLE)), start_s) AS hit
+    FROM fw
+)
+"""
+
+PAIR_SPEAKER_MESSAGES_SQL = REPLY_FLOW_CTE + """
+SELECT conversation_id, seq, outcome, label_seq, error FROM pair
+"""
+
+STATUS_ROWS_SQL = REPLY_FLOW_CTE + """
+SELECT conversation_id, seq, error, completed, utterance_no, confidence, start_s, end_s, text FROM st
+"""
+
+SELECT_MODE_SQL = REPLY_FLOW_CTE + """
+SELECT conversation_id, seq, utterance_no,
+    json_extract_string(r0, '$.final') = 'true' AS is_final,
+    json_extract_string(a0, '$.transcript') AS text, CAST(NULL AS VARCHAR) AS error, false AS completed
+FROM res WHERE json_extract_string(r0, '$.final') = 'true'
+UNION ALL
+SELECT conversation_id, seq, utterance_no, false, text, error, completed FROM st
+"""
+
+ALIGN_SPEAKERS_SQL = REPLY_FLOW_CTE + """
+SELECT conversation_id, seq, CAST(word_no AS INTEGER) AS word_no,
+    CASE WHEN labels IS NULL THEN NULL WHEN hit IS NULL THEN -1
+         ELSE CAST(json_extract(labels[hit], '$.speaker') AS INTEGER) END AS speaker,
+    CASE WHEN labels IS NULL THEN NULL WHEN hit IS NULL THEN -1.0
+         ELSE CAST(json_extract(labels[hit], '$.confidence') AS DOUBLE) END AS speaker_confidence
+FROM wm
+"""
+
+SPEAKER_UPDATES_SQL = REPLY_FLOW_CTE + """,
+lb AS (
+    SELECT conversation_id, seq, i AS label_no, labels[i + 1] AS l
+    FROM pair, unnest(range(len(labels))) AS u(i)
+    WHERE labels IS NOT NULL
+)
+SELECT conversation_id, seq, CAST(label_no AS INTEGER) AS label_no,
+    CAST(json_extract(l, '$.from') AS DOUBLE) AS start_s,
+    CAST(json_extract(l, '$.speaker') AS INTEGER) AS speaker,
+    CAST(json_extract(l, '$.confidence') AS DOUBLE) AS confidence
+FROM lb
+WHERE NOT EXISTS (
+    SELECT 1 FROM wm WHERE wm.conversation_id = lb.conversation_id AND wm.seq = lb.seq
+        AND wm.hit = lb.label_no + 1)
+"""
+
+SUPPRESS_FALSE_COMPLETIONS_SQL = REPLY_FLOW_CTE + """,
+rr AS (
+    SELECT conversation_id, seq, false AS completed, error FROM pair
+    UNION ALL
+    SELECT conversation_id, seq, completed, error FROM st
+),
+fl AS (
+    SELECT *,
+        coalesce(lag(error IS NOT NULL AND NOT completed) OVER (
+            PARTITION BY conversation_id ORDER BY seq, completed), false) AS prev_open_error
+    FROM rr
+)
+SELECT conversation_id, seq, completed, error FROM fl
+WHERE NOT (completed AND (error IS NOT NULL OR prev_open_error))
+"""
