@@ -76,6 +76,29 @@ def spark_rows(df: DataFrame, columns: list[str]) -> list[tuple]:
     return [tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-7 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Cancel rows that differ only in the last digits of floating-point values."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if _close(row, other):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def _show(rows: Counter) -> str:
     return "\n".join(repr(r) for r in sorted(rows.elements(), key=repr)[:8])
 
@@ -87,6 +110,7 @@ def assert_same_rows(df: DataFrame, folder: str, sql: str) -> int:
     want = Counter(duck_rows(folder, sql, columns))
     missing = want - got
     extra = got - want
+    missing, extra = _pair_close(missing, extra)
     if missing or extra:
         raise AssertionError(
             f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected "

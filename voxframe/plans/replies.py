@@ -399,7 +399,7 @@ pair AS (
     WHERE kind IN ('result', 'result_speakers') AND json_extract_string(j, '$.results[0].final') = 'true'
 ),
 st AS (
-    SELECT conversation_id, seq,
+    SELECT conversation_id, seq, ts,
         CASE WHEN kind = 'error' THEN json_extract_string(j, '$.error') END AS error,
         kind = 'state' AS completed,
         0 AS utterance_no, -1.0 AS confidence, 0.0 AS start_s, 0.0 AS end_s, '' AS text
@@ -418,6 +418,32 @@ wm AS (
     SELECT fw.*,
         list_position(list_transform(labels, lambda l: CAST(json_extract(l, '$.from') AS DOUBLE)), start_s) AS hit
     FROM fw
+),
+rl AS (
+    SELECT res.conversation_id, res.seq, res.ts, res.utterance_no, true AS is_final,
+        json_extract_string(res.a0, '$.transcript') AS text, pair.error, false AS completed,
+        coalesce(CAST(json_extract_string(res.a0, '$.timestamps[0][1]') AS DOUBLE), 0.0) AS start_s
+    FROM res JOIN pair ON res.conversation_id = pair.conversation_id AND res.seq = pair.seq
+    UNION ALL
+    SELECT conversation_id, seq, ts, 0, false, '', error, completed, 0.0 FROM st
+),
+first_reply AS (
+    SELECT conversation_id, arg_min(ts, seq) AS call_start FROM d GROUP BY conversation_id
+),
+fu AS (
+    SELECT
+        CASE WHEN regexp_matches(rl.conversation_id, '^([^/].*)-([0-9]+)-([0-9]+)-([0-9]+)$')
+             THEN regexp_extract(rl.conversation_id, '^([^/].*)-([0-9]+)-([0-9]+)-([0-9]+)$', 1) || '#'
+                  || regexp_extract(rl.conversation_id, '^([^/].*)-([0-9]+)-([0-9]+)-([0-9]+)$', 2)
+             ELSE rl.conversation_id END AS call_id,
+        CASE WHEN regexp_matches(rl.conversation_id, '^([^/].*)-([0-9]+)-([0-9]+)-([0-9]+)$')
+             THEN CAST(regexp_extract(rl.conversation_id, '^([^/].*)-([0-9]+)-([0-9]+)-([0-9]+)$', 3) AS INTEGER)
+             ELSE 0 END AS channel,
+        rl.conversation_id, rl.seq, fr.call_start, rl.ts,
+        CAST(floor((epoch_us(rl.ts) - epoch_us(fr.call_start)) / 1e6) AS BIGINT) AS latency_s,
+        rl.utterance_no, rl.text, rl.start_s
+    FROM rl JOIN first_reply fr ON rl.conversation_id = fr.conversation_id
+    WHERE rl.is_final AND NOT rl.completed AND rl.error IS NULL
 )
 """
 
@@ -478,3 +504,88 @@ fl AS (
 SELECT conversation_id, seq, completed, error FROM fl
 WHERE NOT (completed AND (error IS NOT NULL OR prev_open_error))
 """
+
+FINAL_UTTERANCES_SQL = REPLY_FLOW_CTE + """
+SELECT call_id, channel, conversation_id, seq, call_start, ts, latency_s, utterance_no, text FROM fu
+"""
+
+SPLIT_CHANNELS_SQL = REPLY_FLOW_CTE + """
+SELECT conversation_id, seq, channel, CASE WHEN channel = 1 THEN 1 ELSE 2 END AS output FROM fu
+"""
+
+DROP_CONTROL_ROWS_SQL = REPLY_FLOW_CTE + """
+SELECT conversation_id, seq, completed, error FROM rl
+WHERE NOT (completed AND error IS NULL)
+  AND NOT (utterance_no = 0 AND text = '' AND error IS NULL AND NOT is_final)
+"""
+
+RECEPTION_LATENCY_SQL = REPLY_FLOW_CTE + """
+SELECT rl.conversation_id, rl.seq, rl.completed, rl.ts,
+    CAST(floor((epoch_us(rl.ts) - epoch_us(fr.call_start)) / 1e6) AS BIGINT) AS latency_s
+FROM rl JOIN first_reply fr ON rl.conversation_id = fr.conversation_id
+"""
+
+CALL_TRANSCRIPT_SQL = REPLY_FLOW_CTE + """,
+t AS (
+    SELECT call_id, channel, seq, start_s,
+        regexp_replace(text, '^[\\s\\v\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\v\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS text
+    FROM fu WHERE channel IN (1, 2)
+)
+SELECT call_id, row_number() OVER (PARTITION BY call_id ORDER BY start_s, channel, seq) AS turn_no,
+    CASE WHEN channel = 1 THEN 'customer' ELSE 'agent' END AS party, start_s, text
+FROM t WHERE length(text) > 0
+"""
+
+SPEAKER_TALK_TIME_SQL = REPLY_FLOW_CTE + """,
+ww AS (
+    SELECT wm.conversation_id, wm.seq, wm.word_no,
+        CASE WHEN wm.labels IS NULL THEN NULL WHEN wm.hit IS NULL THEN -1
+             ELSE CAST(json_extract(wm.labels[wm.hit], '$.speaker') AS INTEGER) END AS speaker,
+        CAST(json_extract_string(p.tl[wm.word_no + 1], '$[1]') AS DOUBLE) AS start_s,
+        CAST(json_extract_string(p.tl[wm.word_no + 1], '$[2]') AS DOUBLE) AS end_s,
+        CAST(json_extract_string(p.cl[wm.word_no + 1], '$[1]') AS DOUBLE) AS confidence
+    FROM wm JOIN (
+        SELECT conversation_id, seq,
+            json_extract(j, '$.results[0].alternatives[0].timestamps[*]') AS tl,
+            json_extract(j, '$.results[0].alternatives[0].word_confidence[*]') AS cl
+        FROM pair) p ON wm.conversation_id = p.conversation_id AND wm.seq = p.seq
+)
+SELECT conversation_id, speaker, count(*) AS words, sum(end_s - start_s) AS talk_s,
+    avg(confidence) AS mean_confidence
+FROM ww GROUP BY conversation_id, speaker
+"""
+
+LOW_CONFIDENCE_UTTERANCES_SQL = REPLY_KINDS_CTE + """,
+u AS (
+    SELECT conversation_id, seq,
+        coalesce(CAST(json_extract(a0, '$.confidence') AS DOUBLE), -1.0) AS confidence,
+        json_extract_string(a0, '$.transcript') AS text,
+        json_extract(a0, '$.timestamps[*]') AS tl,
+        json_extract(a0, '$.word_confidence[*]') AS cl
+    FROM res WHERE json_extract_string(r0, '$.final') = 'true'
+),
+w AS (
+    SELECT conversation_id, seq, i AS word_no, json_extract_string(tl[i + 1], '$[0]') AS word,
+        CAST(json_extract_string(cl[i + 1], '$[1]') AS DOUBLE) AS c
+    FROM u, unnest(range(len(tl))) AS x(i)
+),
+weakest AS (
+    SELECT conversation_id, seq, word FROM w WHERE c IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY conversation_id, seq ORDER BY c, word_no) = 1
+)
+SELECT u.conversation_id, u.seq, u.confidence, u.text, weakest.word AS weakest_word
+FROM u LEFT JOIN weakest ON u.conversation_id = weakest.conversation_id AND u.seq = weakest.seq
+WHERE u.confidence >= 0 AND u.confidence < 0.6
+"""
+
+SPEECH_GAPS_SQL = REPLY_KINDS_CTE + """,
+du AS (
+    SELECT conversation_id, seq,
+        coalesce(CAST(json_extract_string(a0, '$.timestamps[0][1]') AS DOUBLE), 0.0) AS start_s,
+        coalesce(CAST(json_extract_string(a0, '$.timestamps[#-1][2]') AS DOUBLE), 0.0) AS end_s
+    FROM res WHERE json_extract_string(r0, '$.final') = 'true'
+)
+SELECT conversation_id, seq, start_s,
+    start_s - lag(end_s) OVER (PARTITION BY conversation_id ORDER BY start_s, seq) AS gap_s
+FROM du WHERE start_s > 0 OR end_s > 0
+"""
