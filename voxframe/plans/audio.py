@@ -51,3 +51,72 @@ def decode_audio(spark: SparkSession, folder: str, to: str = "int16") -> DataFra
 def import_stereo_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Stereo call recordings split into agent and customer mu-law legs."""
     return A.import_stereo_calls(_files(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``audio_files`` and
+# ``blob_feed`` tables, stating what the jobs above return.  Tests compare each
+# job with its statement.
+
+#: Blob feed split into conversations (``segs``).
+FEED_CONVERSATIONS_CTE = """
+WITH b AS (
+    SELECT DISTINCT ON (feed_id, seq) feed_id, seq, ts, is_marker,
+        CASE WHEN is_marker THEN 'marker'
+             WHEN coalesce(octet_length(speech), 0) = 0 THEN 'empty'
+             ELSE 'blob' END AS role,
+        coalesce(octet_length(speech), 0) AS n
+    FROM blob_feed
+),
+g AS (
+    SELECT *, coalesce(count(*) FILTER (WHERE role <> 'blob') OVER (
+        PARTITION BY feed_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS grp
+    FROM b
+),
+runs AS (
+    SELECT feed_id, grp,
+        count(*) FILTER (WHERE role = 'blob') AS n_blobs,
+        coalesce(sum(n) FILTER (WHERE role = 'blob'), 0) AS n_bytes,
+        min(seq) FILTER (WHERE role <> 'marker') AS first_seq,
+        max(seq) FILTER (WHERE role <> 'marker') AS last_seq,
+        max(role) FILTER (WHERE role <> 'blob') AS ended_by,
+        min(ts) FILTER (WHERE role <> 'marker') AS first_ts
+    FROM g GROUP BY feed_id, grp
+),
+segs AS (
+    SELECT feed_id, row_number() OVER (PARTITION BY feed_id ORDER BY grp) AS conversation_no,
+        first_seq, last_seq, n_blobs, n_bytes,
+        CASE ended_by WHEN 'empty' THEN 'empty_blob' WHEN 'marker' THEN 'marker' ELSE 'end_of_feed' END AS end_kind,
+        first_ts
+    FROM runs WHERE n_blobs > 0 OR ended_by = 'empty'
+)
+"""
+
+SEGMENT_CONVERSATIONS_SQL = FEED_CONVERSATIONS_CTE + """
+SELECT feed_id, conversation_no, first_seq, last_seq, n_blobs, n_bytes, end_kind FROM segs
+"""
+
+SCAN_AUDIO_SQL = """
+SELECT path, row_number() OVER (ORDER BY path) AS file_no, length
+FROM audio_files
+WHERE regexp_extract(path, '[^/]*$') GLOB '*.wav' AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+"""
+
+LOAD_AUDIO_SQL = """
+WITH m AS (SELECT DISTINCT conversation_id AS path FROM stt_replies WHERE starts_with(conversation_id, '/'))
+SELECT m.path, a.content AS speech,
+    CASE WHEN a.path IS NULL THEN 'file not found: ' || m.path END AS error
+FROM m LEFT JOIN audio_files a ON a.path = m.path
+"""
+
+CHUNK_AUDIO_SQL = """
+WITH fl AS (
+    SELECT path, hex(content) AS x, CAST(ceil(octet_length(content) / 512) AS BIGINT) AS nc
+    FROM audio_files
+    WHERE regexp_extract(path, '[^/]*$') GLOB '*.wav' AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+      AND octet_length(content) > 0
+)
+SELECT path, i + 1 AS chunk_no,
+    CASE WHEN i < nc THEN unhex(substring(x, i * 1024 + 1, 1024)) END AS chunk,
+    i = nc AS is_marker
+FROM fl, unnest(range(nc + 1)) AS u(i)
+"""

@@ -131,15 +131,15 @@ s AS (
              THEN nullif(json_extract_string(text, '$.siprecMetadata.vgwSIPCustomInviteHeaders."Cisco-Guid"'), '') END AS call_guid
     FROM j
 ),
-st AS (
+vstart AS (
     SELECT * FROM s
     WHERE action = 'start' AND session_id IS NOT NULL AND is_customer IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY seq) = 1
 ),
 pk AS (
-    SELECT f.conn_id, f.seq, f.ts, st.session_id, st.is_customer, f.payload AS speech
-    FROM f JOIN st ON f.conn_id = st.conn_id
-    WHERE f.kind = 'binary' AND octet_length(f.payload) > 0 AND f.seq > st.seq
+    SELECT f.conn_id, f.seq, f.ts, vstart.session_id, vstart.is_customer, f.payload AS speech
+    FROM f JOIN vstart ON f.conn_id = vstart.conn_id
+    WHERE f.kind = 'binary' AND octet_length(f.payload) > 0 AND f.seq > vstart.seq
 ),
 life AS (
     SELECT conn_id,
@@ -151,10 +151,10 @@ fsp AS (
     SELECT conn_id, arg_min(ts, seq) AS first_speech_at FROM pk GROUP BY conn_id
 ),
 legs AS (
-    SELECT st.conn_id, st.session_id, st.is_customer, st.participant_uri, st.sip_call_id,
-        st.tenant_id, st.sip_to_uri, st.call_guid, life.opened_at, st.ts AS started_at,
+    SELECT vstart.conn_id, vstart.session_id, vstart.is_customer, vstart.participant_uri, vstart.sip_call_id,
+        vstart.tenant_id, vstart.sip_to_uri, vstart.call_guid, life.opened_at, vstart.ts AS started_at,
         fsp.first_speech_at, life.closed_at
-    FROM st LEFT JOIN life ON st.conn_id = life.conn_id LEFT JOIN fsp ON st.conn_id = fsp.conn_id
+    FROM vstart LEFT JOIN life ON vstart.conn_id = life.conn_id LEFT JOIN fsp ON vstart.conn_id = fsp.conn_id
 ),
 sl AS (
     SELECT *,

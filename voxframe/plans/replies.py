@@ -589,3 +589,11 @@ SELECT conversation_id, seq, start_s,
     start_s - lag(end_s) OVER (PARTITION BY conversation_id ORDER BY start_s, seq) AS gap_s
 FROM du WHERE start_s > 0 OR end_s > 0
 """
+
+TRANSCRIPT_REPORT_SQL = REPLY_FLOW_CTE + """
+SELECT conversation_id, seq, completed,
+    CASE WHEN error IS NOT NULL THEN 'ERROR: ' || error
+         WHEN completed THEN 'COMPLETED'
+         ELSE CAST(utterance_no AS VARCHAR) || ': ' || coalesce(text, '') END AS line
+FROM rl
+"""
