@@ -30,8 +30,13 @@ def _present(arr: Column) -> Column:
 
 
 def dedupe_replies(replies: DataFrame) -> DataFrame:
-    """One row per ``(conversation_id, seq)``; repeated deliveries are copies."""
-    return replies.dropDuplicates(["conversation_id", "seq"])
+    """One row per ``(conversation_id, seq)``; repeated deliveries are copies.
+
+    The log is hash-partitioned by conversation once, here: the de-duplication
+    and every later per-conversation window (pairing, status rows) run on
+    that one shuffle instead of shuffling the payloads twice.
+    """
+    return replies.repartition("conversation_id").dropDuplicates(["conversation_id", "seq"])
 
 
 def classify(replies: DataFrame) -> DataFrame:
@@ -110,17 +115,22 @@ def _d(c: Column) -> Column:
     return c.cast("double")
 
 
-def utterance_columns() -> list[Column]:
+def utterance_exprs() -> dict[str, Column]:
     """Number, final flag, confidence, text, start and end of the first result's best hypothesis."""
     ts = ALT0()["timestamps"]
-    return [
-        F.coalesce(F.col("r.result_index") + 1, F.lit(0)).cast("int").alias("utterance_no"),
-        RES0()["final"].alias("is_final"),
-        F.coalesce(ALT0()["confidence"], F.lit(-1.0)).alias("confidence"),
-        ALT0()["transcript"].alias("text"),
-        F.coalesce(_d(F.get(F.get(ts, 0), 1)), F.lit(0.0)).alias("start_s"),
-        F.coalesce(_d(F.get(F.try_element_at(ts, F.lit(-1)), 2)), F.lit(0.0)).alias("end_s"),
-    ]
+    return {
+        "utterance_no": F.coalesce(F.col("r.result_index") + 1, F.lit(0)).cast("int"),
+        "is_final": RES0()["final"],
+        "confidence": F.coalesce(ALT0()["confidence"], F.lit(-1.0)),
+        "text": ALT0()["transcript"],
+        "start_s": F.coalesce(_d(F.get(F.get(ts, 0), 1)), F.lit(0.0)),
+        "end_s": F.coalesce(_d(F.get(F.try_element_at(ts, F.lit(-1)), 2)), F.lit(0.0)),
+    }
+
+
+def utterance_columns() -> list[Column]:
+    """:func:`utterance_exprs` as named columns."""
+    return [c.alias(name) for name, c in utterance_exprs().items()]
 
 
 def result_replies(replies: DataFrame) -> DataFrame:

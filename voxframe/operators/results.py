@@ -28,7 +28,7 @@ from ..functions.reply_schema import (
     KIND_STATE,
     RESULT_KINDS,
 )
-from .replies import ALT0, RES0, _d, classified_replies, utterance_columns
+from .replies import ALT0, RES0, _d, classified_replies, utterance_exprs
 
 def _conv_window() -> Window:
     return Window.partitionBy("conversation_id").orderBy("seq")
@@ -167,27 +167,42 @@ def speaker_updates(replies: DataFrame) -> DataFrame:
 
 # ---- status rows -----------------------------------------------------------------
 
-def status_columns(error: Column, completed: Column) -> list[Column]:
-    return [
-        F.lit(0).cast("int").alias("utterance_no"),
-        F.lit(False).alias("is_final"),
-        F.lit(-1.0).alias("confidence"),
-        F.lit("").alias("text"),
-        F.lit(0.0).alias("start_s"),
-        F.lit(0.0).alias("end_s"),
-        error.cast("string").alias("error"),
-        completed.alias("completed"),
-    ]
+def _is_result() -> Column:
+    return F.col("kind").isin(*RESULT_KINDS)
+
+
+def _is_status() -> Column:
+    return F.col("error_row") | F.col("completion_row")
+
+
+def row_columns() -> list[Column]:
+    """Columns of a result row from a reply of the flow: an utterance, an error or a completion.
+
+    A reply gives at most one row (its kind decides which), so utterance and
+    status rows come from one pass over the flow, with no union.
+    """
+    res = _is_result()
+    utt = utterance_exprs()
+    cols = []
+    for name, status_value in (
+        ("utterance_no", F.lit(0)),
+        ("is_final", F.lit(False)),
+        ("confidence", F.lit(-1.0)),
+        ("text", F.lit("")),
+        ("start_s", F.lit(0.0)),
+        ("end_s", F.lit(0.0)),
+    ):
+        cols.append(F.when(res, utt[name]).otherwise(status_value).alias(name))
+    cols.append(
+        F.when(res, F.col("held_error")).when(F.col("error_row"), F.col("r.error")).cast("string").alias("error")
+    )
+    cols.append(F.coalesce(F.col("completion_row"), F.lit(False)).alias("completed"))
+    return cols
 
 
 def status_from_flow(flow: DataFrame) -> DataFrame:
-    errors = flow.filter("error_row").select(
-        "conversation_id", "seq", "ts", *status_columns(F.col("r.error"), F.lit(False))
-    )
-    done = flow.filter("completion_row").select(
-        "conversation_id", "seq", "ts", *status_columns(F.lit(None), F.lit(True))
-    )
-    return errors.unionByName(done)
+    """Error rows and completion rows of the flow."""
+    return flow.filter(_is_status()).select("conversation_id", "seq", "ts", *row_columns())
 
 
 def status_rows(replies: DataFrame) -> DataFrame:
@@ -198,24 +213,19 @@ def status_rows(replies: DataFrame) -> DataFrame:
     )
 
 
-def select_mode_rows(utterances: DataFrame, mode: str) -> DataFrame:
+def _mode_filter(mode: str) -> Column:
+    """Rows a result mode keeps: ``final`` drops interim utterances, status rows always pass."""
     if mode not in ("partial", "final"):
         raise ValueError("mode must be 'partial' or 'final'")
     if mode == "final":
-        return utterances.filter(F.col("completed") | F.col("error").isNotNull() | F.col("is_final"))
-    return utterances
+        return _is_status() | (_is_result() & (F.coalesce(RES0()["final"], F.lit(False)) | F.col("held_error").isNotNull()))
+    return _is_status() | _is_result()
 
 
 def select_mode(replies: DataFrame, mode: str = "final") -> DataFrame:
     """Result mode over utterance and status rows: ``final`` drops interim utterances."""
-    cl = classified_replies(replies)
-    utt = cl.filter(F.col("kind").isin(*RESULT_KINDS)).select(
-        "conversation_id", "seq", *utterance_columns(),
-        F.lit(None).cast("string").alias("error"), F.lit(False).alias("completed"),
-    )
-    st = status_from_flow(reply_flow(cl))
-    rows = utt.unionByName(st.drop("ts"))
-    return select_mode_rows(rows, mode).select(
+    flow = reply_flow(classified_replies(replies))
+    return flow.filter(_mode_filter(mode)).select("conversation_id", "seq", *row_columns()).select(
         "conversation_id", "seq", "utterance_no", "is_final", "text", "error", "completed"
     )
 
@@ -254,8 +264,8 @@ def _keyword_map() -> Column:
 
 
 def results_from_flow(flow: DataFrame, mode: str = "final", k: int = 3) -> DataFrame:
-    """Utterance rows (with words, speakers, alternatives, keywords) plus status rows."""
-    is_result = F.col("kind").isin(*RESULT_KINDS)
+    """Utterance rows (with words, speakers, alternatives, keywords) plus status rows, in one pass."""
+    res = _is_result()
     final = F.coalesce(RES0()["final"], F.lit(False))
     labels = F.when(F.col("is_final_result"), F.col("paired_labels"))
     alts = F.transform(F.slice(F.coalesce(RES0()["alternatives"], F.array()), 2, max(k - 1, 1)), lambda a: a["transcript"])
@@ -266,28 +276,15 @@ def results_from_flow(flow: DataFrame, mode: str = "final", k: int = 3) -> DataF
         F.transform(unused_labels(labels), lambda x: F.struct(
             x["l"]["from"].alias("start_s"), x["l"]["speaker"].alias("speaker"), x["l"]["confidence"].alias("confidence"))),
     )
-    utt = flow.filter(is_result).select(
-        "conversation_id", "seq", "ts", *utterance_columns(),
-        F.col("held_error").alias("error"),
-        F.lit(False).alias("completed"),
-        alts.alias("alternatives"),
-        aligned_words(final, labels).cast(WORD_TYPE).alias("words"),
-        F.coalesce(updates, F.array()).cast(UPDATE_TYPE).alias("speaker_updates"),
-        F.when(final, _keyword_map()).alias("keywords"),
-    )
-    utt = utt.withColumn(
-        "keywords",
-        F.coalesce(F.col("keywords"), F.create_map()).cast("map<string,array<struct<start_s:double,end_s:double,confidence:double>>>"),
-    )
-    utt = select_mode_rows(utt, mode)
-    st = status_from_flow(flow).select(
-        "*",
-        F.array().cast("array<string>").alias("alternatives"),
-        F.array().cast(WORD_TYPE).alias("words"),
-        F.array().cast(UPDATE_TYPE).alias("speaker_updates"),
-        F.create_map().cast("map<string,array<struct<start_s:double,end_s:double,confidence:double>>>").alias("keywords"),
+    keyword_type = "map<string,array<struct<start_s:double,end_s:double,confidence:double>>>"
+    rows = flow.filter(_mode_filter(mode)).select(
+        "conversation_id", "seq", "ts", *row_columns(),
+        F.when(res, alts).otherwise(F.array()).cast("array<string>").alias("alternatives"),
+        F.when(res, aligned_words(final, labels)).otherwise(F.array()).cast(WORD_TYPE).alias("words"),
+        F.when(res, F.coalesce(updates, F.array())).otherwise(F.array()).cast(UPDATE_TYPE).alias("speaker_updates"),
+        F.coalesce(F.when(res & final, _keyword_map()), F.create_map()).cast(keyword_type).alias("keywords"),
     )
-    return utt.select(*RESULT_COLUMNS).unionByName(st.select(*RESULT_COLUMNS))
+    return rows.select(*RESULT_COLUMNS)
 
 
 def decode_reply_log(replies: DataFrame, mode: str = "final", k: int = 3) -> DataFrame:
