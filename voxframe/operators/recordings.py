@@ -131,22 +131,29 @@ def replay_packets(files: DataFrame, block: int = 31_457_280) -> DataFrame:
 
 
 def assemble_recordings(packets: DataFrame, numbers: DataFrame) -> DataFrame:
-    """One recording per live leg: first-packet metadata and the bytes in packet order.
-
-    ``numbers`` maps ``call_id`` to ``call_seq``.  The bytes of a leg are
-    concatenated with an ordered ``listagg``; packets after the first end row
-    of the leg are not part of it.
+    """One recording per call and channel: first-packet metadata and the bytes in packet order.
+
+    ``numbers`` maps ``call_id`` to ``call_seq``.  When a later leg shares a
+    channel with an earlier one (a third leg of a call), the recording is the
+    leg of the channel's first packet, so two legs' audio is never
+    interleaved; its bytes run up to its end row and their length equals its
+    last ``bytes_so_far``.  The bytes are concatenated with an ordered
+    ``listagg`` per leg.
     """
-    ends = packets.filter("end_of_call").groupBy("call_id", "channel").agg(
-        F.min("fragment_no").alias("_end_no")
+    data = packets.filter(~F.col("end_of_call"))
+    first = F.struct("is_customer", "caller_number", "agent_number", "call_guid", "conn_id")
+    heads = data.groupBy("call_id", "channel").agg(
+        F.min_by(first, F.struct("fragment_no", "conn_id")).alias("m")
     )
-    data = packets.filter(~F.col("end_of_call")).join(ends, ["call_id", "channel"], "left").filter(
+    ends = packets.filter("end_of_call").groupBy("conn_id").agg(F.min("fragment_no").alias("_end_no"))
+    leg = data.join(heads.select("call_id", "channel", F.col("m.conn_id").alias("conn_id"), "m"),
+                    ["call_id", "channel", "conn_id"])
+    leg = leg.join(ends, "conn_id", "left").filter(
         F.col("_end_no").isNull() | (F.col("fragment_no") <= F.col("_end_no"))
     )
-    first = F.struct("is_customer", "caller_number", "agent_number", "call_guid")
-    rec = data.groupBy("call_id", "channel").agg(
-        F.min_by(first, F.struct("fragment_no", "conn_id")).alias("m"),
-        F.expr("listagg(speech) within group (order by fragment_no, conn_id)").alias("speech"),
+    rec = leg.groupBy("call_id", "channel").agg(
+        F.first("m").alias("m"),
+        F.expr("listagg(speech) within group (order by fragment_no)").alias("speech"),
     )
     rec = rec.join(numbers.select("call_id", "call_seq"), "call_id", "left")
     return rec.select(

@@ -229,3 +229,43 @@ SELECT p.conn_id, p.seq,
 FROM pk p LEFT JOIN cand c ON c.conn_id = p.conn_id AND c.seq = p.seq
 GROUP BY p.conn_id, p.seq
 """
+
+BUILD_CALL_PACKETS_SQL = GATEWAY_LEGS_CTE + """,
+prow AS (
+    SELECT conn_id, seq, ts, false AS end_of_call, speech,
+        row_number() OVER w AS fragment_no, sum(octet_length(speech)) OVER w AS bytes_so_far
+    FROM pk
+    WINDOW w AS (PARTITION BY conn_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+erow AS (
+    SELECT legs.conn_id, CAST(NULL AS BIGINT) AS seq, legs.closed_at AS ts, true AS end_of_call,
+        ''::BLOB AS speech, t.n AS fragment_no, t.b AS bytes_so_far
+    FROM legs JOIN (
+        SELECT conn_id, count(*) AS n, sum(octet_length(speech)) AS b FROM pk GROUP BY conn_id
+    ) t ON t.conn_id = legs.conn_id
+    WHERE legs.closed_at IS NOT NULL
+),
+allr AS (SELECT * FROM prow UNION ALL SELECT * FROM erow),
+cand AS (
+    SELECT a.conn_id, a.fragment_no, a.end_of_call, o.is_customer AS cust, o.participant_uri,
+        row_number() OVER (PARTITION BY a.conn_id, a.fragment_no, a.end_of_call, o.is_customer
+                           ORDER BY o.started_at DESC, o.conn_id DESC) AS rk
+    FROM allr a
+    JOIN cl me ON me.conn_id = a.conn_id
+    JOIN cl o ON o.call_id = me.call_id
+    WHERE o.started_at <= a.ts AND (o.closed_at IS NULL OR o.closed_at >= a.ts)
+),
+parties AS (
+    SELECT conn_id, fragment_no, end_of_call,
+        max(participant_uri) FILTER (WHERE cust AND rk = 1) AS caller_number,
+        max(participant_uri) FILTER (WHERE NOT cust AND rk = 1) AS agent_number
+    FROM cand GROUP BY conn_id, fragment_no, end_of_call
+)
+SELECT cc.call_id, cc.channel, a.conn_id, cc.is_customer, a.ts, a.speech, a.end_of_call,
+    a.fragment_no, CAST(a.bytes_so_far AS BIGINT) AS bytes_so_far,
+    pa.caller_number, pa.agent_number, cc.call_guid, cc.call_start
+FROM allr a
+JOIN cc ON cc.conn_id = a.conn_id
+LEFT JOIN parties pa ON pa.conn_id = a.conn_id AND pa.fragment_no = a.fragment_no
+    AND pa.end_of_call = a.end_of_call
+"""

@@ -11,6 +11,7 @@ from ..operators import recordings as R
 from ..runtime import run_folder
 from ..sinks.recordings import write_recordings as _write
 from ..sources.tables import read_table
+from . import gateway
 
 MERGED_COLUMNS = ["call_id", "channel", "fragment_no", "end_of_call", "bytes_so_far", "source"]
 
@@ -116,3 +117,131 @@ def record_calls(spark: SparkSession, folder: str, out: str | None = None) -> Da
     )
 
 
+
+
+# Reference SQL (DuckDB dialect) over the raw ``recording_files`` (and
+# ``gateway_frames``) tables, stating what the recording jobs above return.
+# Tests compare each job with its statement.
+
+#: Recorded legs (``rec``) and checked replay requests (``req``).
+RECORDINGS_CTE = """
+WITH rf AS (
+    SELECT path, content, regexp_extract(path, '[^/]*$') AS name FROM recording_files
+),
+meta AS (
+    SELECT regexp_extract(name, '^(.*)-([^-]+)-metadata\\.json$', 1) AS session_id,
+        CAST(regexp_extract(name, '^(.*)-([^-]+)-metadata\\.json$', 2) AS INTEGER) AS channel,
+        CASE WHEN octet_length(content) > 0 THEN try(decode(content)) END AS j
+    FROM rf
+    WHERE regexp_matches(name, '^(.*)-([0-9]+)-metadata\\.json$')
+),
+okmeta AS (
+    SELECT session_id, channel,
+        CAST(json_extract(j, '$.callSequenceNumber') AS BIGINT) AS call_seq,
+        json_extract_string(j, '$.isCustomerSpeechData') = 'true' AS is_customer,
+        json_extract_string(j, '$.callerPhoneNumber') AS caller_number,
+        json_extract_string(j, '$.agentPhoneNumber') AS agent_number,
+        json_extract_string(j, '$.ciscoGuid') AS call_guid
+    FROM meta
+    WHERE json_valid(j) AND json_type(j) = 'OBJECT'
+      AND coalesce(json_type(j, '$.vgwSessionId'), 'NULL') <> 'NULL'
+      AND coalesce(json_type(j, '$.callSequenceNumber'), 'NULL') IN ('BIGINT', 'UBIGINT')
+      AND coalesce(json_type(j, '$.isCustomerSpeechData'), 'NULL') = 'BOOLEAN'
+      AND coalesce(json_type(j, '$.vgwVoiceChannelNumber'), 'NULL') IN ('BIGINT', 'UBIGINT')
+      AND coalesce(json_type(j, '$.callerPhoneNumber'), 'NULL') <> 'NULL'
+      AND coalesce(json_type(j, '$.agentPhoneNumber'), 'NULL') <> 'NULL'
+      AND coalesce(json_type(j, '$.ciscoGuid'), 'NULL') <> 'NULL'
+),
+bin AS (
+    SELECT regexp_extract(name, '^(.*)-([^-]+)-mulaw\\.bin$', 1) AS session_id,
+        CAST(regexp_extract(name, '^(.*)-([^-]+)-mulaw\\.bin$', 2) AS INTEGER) AS channel,
+        content AS speech
+    FROM rf
+    WHERE regexp_matches(name, '^(.*)-([0-9]+)-mulaw\\.bin$')
+),
+rec AS (
+    SELECT okmeta.*, bin.speech FROM okmeta JOIN bin USING (session_id, channel)
+),
+req AS (
+    SELECT DISTINCT left(name, length(name) - 14) AS session_id FROM rf
+    WHERE ends_with(name, '.process-mulaw') AND length(name) > 14
+),
+wanted AS (
+    SELECT session_id, i AS pos,
+        [session_id || '-1-metadata.json', session_id || '-1-mulaw.bin',
+         session_id || '-2-metadata.json', session_id || '-2-mulaw.bin'][i] AS name
+    FROM req, unnest(range(1, 5)) AS u(i)
+),
+chk AS (
+    SELECT session_id,
+        coalesce(list(name ORDER BY pos) FILTER (WHERE name NOT IN (SELECT name FROM rf)), []) AS missing
+    FROM wanted GROUP BY session_id
+)
+"""
+
+READ_RECORDINGS_SQL = RECORDINGS_CTE + """
+SELECT session_id, channel, call_seq, is_customer, caller_number, agent_number, call_guid, speech FROM rec
+"""
+
+REPLAYABLE_CALLS_SQL = RECORDINGS_CTE + """
+SELECT session_id, len(missing) = 0 AS accepted, missing FROM chk
+"""
+
+REPLAY_PACKETS_SQL = RECORDINGS_CTE + """,
+chosen AS (
+    SELECT rec.*, hex(speech) AS x, octet_length(speech) AS n,
+        CAST(ceil(octet_length(speech) / 31457280) AS BIGINT) AS nb
+    FROM rec
+    WHERE session_id IN (SELECT session_id FROM chk WHERE len(missing) = 0)
+      AND session_id IN (SELECT session_id FROM rec WHERE channel IN (1, 2)
+                         GROUP BY session_id HAVING count(DISTINCT channel) = 2)
+)
+SELECT session_id, channel, i + 1 AS fragment_no,
+    unhex(substring(x, i * 62914560 + 1, 62914560)) AS speech,
+    least((i + 1) * 31457280, n) AS bytes_so_far, false AS end_of_call,
+    is_customer, caller_number, agent_number, call_guid, call_seq
+FROM chosen, unnest(range(nb)) AS u(i)
+UNION ALL
+SELECT session_id, channel, nb, ''::BLOB, n, true, is_customer, caller_number, agent_number, call_guid, call_seq
+FROM chosen
+"""
+
+MERGE_FEEDS_SQL = gateway.BUILD_CALL_PACKETS_SQL.replace("SELECT cc.call_id, cc.channel, a.conn_id,", """,
+live AS (
+SELECT cc.call_id, cc.channel, a.conn_id,""", 1) + """)""" + RECORDINGS_CTE.replace("WITH ", ",", 1) + """,
+chosen AS (
+    SELECT rec.*, CAST(ceil(octet_length(speech) / 31457280) AS BIGINT) AS nb, octet_length(speech) AS n
+    FROM rec
+    WHERE session_id IN (SELECT session_id FROM chk WHERE len(missing) = 0)
+      AND session_id IN (SELECT session_id FROM rec WHERE channel IN (1, 2)
+                         GROUP BY session_id HAVING count(DISTINCT channel) = 2)
+)
+SELECT call_id, channel, fragment_no, end_of_call, bytes_so_far, 'live' AS source FROM live
+UNION ALL
+SELECT session_id || '#replay', channel, i + 1, false, least((i + 1) * 31457280, n), 'replay'
+FROM chosen, unnest(range(nb)) AS u(i)
+UNION ALL
+SELECT session_id || '#replay', channel, nb, true, n, 'replay' FROM chosen
+"""
+
+ASSEMBLE_RECORDINGS_SQL = gateway.BUILD_CALL_PACKETS_SQL.replace("SELECT cc.call_id, cc.channel, a.conn_id,", """,
+live AS (
+SELECT cc.call_id, cc.channel, a.conn_id,""", 1) + """),
+numbers AS (
+    SELECT call_id, row_number() OVER (ORDER BY call_start, call_id) AS call_seq
+    FROM (SELECT DISTINCT call_id, call_start FROM cc)
+),
+firsts AS (
+    SELECT call_id, channel, conn_id, is_customer, caller_number, agent_number, call_guid FROM live
+    WHERE NOT end_of_call
+    QUALIFY row_number() OVER (PARTITION BY call_id, channel ORDER BY fragment_no, conn_id) = 1
+),
+joined AS (
+    SELECT f.call_id, f.channel, unhex(string_agg(hex(l.speech), '' ORDER BY l.fragment_no)) AS speech
+    FROM firsts f JOIN live l ON l.conn_id = f.conn_id AND NOT l.end_of_call
+    GROUP BY f.call_id, f.channel
+)
+SELECT f.call_id, f.channel, f.is_customer, f.caller_number, f.agent_number, f.call_guid,
+    CAST(n.call_seq AS BIGINT) AS call_seq, j.speech, CAST(octet_length(j.speech) AS BIGINT) AS n_bytes
+FROM firsts f JOIN joined j USING (call_id, channel) LEFT JOIN numbers n USING (call_id)
+"""
