@@ -120,3 +120,12 @@ SELECT path, i + 1 AS chunk_no,
     i = nc AS is_marker
 FROM fl, unnest(range(nc + 1)) AS u(i)
 """
+
+WATCH_FILES_SQL = """
+SELECT path, 'audio' AS kind, modification_time FROM audio_files
+WHERE regexp_extract(path, '[^/]*$') GLOB '*.wav' AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+UNION ALL
+SELECT path, 'replay', modification_time FROM recording_files
+WHERE ends_with(regexp_extract(path, '[^/]*$'), '.process-mulaw')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+"""
