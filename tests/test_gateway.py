@@ -145,3 +145,40 @@ def test_expire_and_invalid_report(spark):
     assert C.expire_stale_calls(frames, nat(200), max_age=0).count() == 0
     bad = [r.conn_id for r in L.invalid_start_connections(frames).collect()]
     assert bad == [5]
+
+
+def many_leg_call_frames():
+    """One session that never ends: a customer leg that never closes and 30 agent legs one after another.
+
+    Legs span several hours, so the time-bucketed joins meet legs and pieces
+    that cross bucket boundaries; packets also land before the first instant
+    of the call (late delivery) and after its last.
+    """
+    rows = leg(100, 0, [(0, "open", None, None), (1, "text", start("H", True, "sip:stuck"), None),
+                        (2, "binary", None, b"a"), (7300, "binary", None, b"b")])
+    for k in range(30):
+        t = 600 * k
+        rows += leg(200 + k, t, [(0, "open", None, None), (1, "text", start("H", False, f"sip:agent-{k}"), None),
+                                 (5, "binary", None, b"xy"), (400, "binary", None, b"z"), (590, "close", None, None)])
+    # A late packet of the stuck leg, time-stamped before any start of the call.
+    rows.append((100, 50, at(-30), "binary", None, b"late"))
+    # A packet long after every agent left.
+    rows.append((100, 51, at(40000), "binary", None, b"end"))
+    return rows
+
+
+def test_party_numbers_many_legs_match_brute_force(spark):
+    frames = spark.createDataFrame(many_leg_call_frames(), SCHEMA)
+    cl = C.call_legs(L.parse_legs(frames)).collect()
+    assert len({r.call_id for r in cl}) == 1 and len(cl) == 31
+    got = {(r.conn_id, r.seq): (r.caller_number, r.agent_number) for r in C.attach_party_numbers(frames).collect()}
+    pk = L.speech_packets(frames).collect()
+    assert len(got) == len(pk)
+    for p in pk:
+        want = []
+        for cust in (True, False):
+            cands = [r for r in cl if r.is_customer == cust and r.started_at <= p.ts
+                     and (r.closed_at is None or r.closed_at >= p.ts)]
+            best = max(cands, key=lambda r: (r.started_at, r.conn_id)) if cands else None
+            want.append(best.participant_uri if best else None)
+        assert got[(p.conn_id, p.seq)] == tuple(want), (p.conn_id, p.seq)

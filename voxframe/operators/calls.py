@@ -92,6 +92,19 @@ def numbered_calls(cl: DataFrame) -> DataFrame:
     ).select("call_id", "call_start", "call_seq")
 
 
+#: Width of the time buckets of the interval joins behind party numbers (one hour).
+PARTY_BUCKET_MICROS = 3600 * MICROS_PER_SECOND
+
+
+def _bucket(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(PARTY_BUCKET_MICROS)).cast("long")
+
+
+def _bucket_span(lo: Column, hi: Column) -> Column:
+    """Every time bucket from the one of ``lo`` to the one of ``hi``, both included."""
+    return F.sequence(_bucket(lo), _bucket(hi))
+
+
 def party_timeline(cl: DataFrame) -> DataFrame:
     """Caller and agent URI of each call for every stretch of time they are constant.
 
@@ -101,6 +114,12 @@ def party_timeline(cl: DataFrame) -> DataFrame:
     at those instants, so the time line of a call is cut into the instants
     themselves and the open gaps between them.  Each piece has
     ``lo``/``hi`` bounds and ``lo_incl``/``hi_incl`` flags.
+
+    Each piece is decided at one probe time, and only legs open at that time
+    can qualify.  Legs are joined to probes on the call and the hour bucket of
+    the probe, each leg listed in the buckets it spans (up to the call's last
+    instant when it never closes), so a probe meets only the legs open around
+    it, never every leg of its call.
     """
     legs = cl.select(
         "call_id", "conn_id", "is_customer", "started_at", "closed_at", "participant_uri"
@@ -125,11 +144,15 @@ def party_timeline(cl: DataFrame) -> DataFrame:
         "call_id", F.lit(None).cast("timestamp").alias("lo"), F.col("t").alias("hi"),
         F.lit(False).alias("lo_incl"), F.lit(False).alias("hi_incl"), F.col("t").alias("probe_at"), F.lit(-1).alias("probe_side"),
     )
-    pieces = instants.unionByName(gaps).unionByName(head)
+    pieces = instants.unionByName(gaps).unionByName(head).withColumn("bucket", _bucket(F.col("probe_at")))
+    last = points.groupBy("call_id").agg(F.max("t").alias("t_last"))
+    spread = legs.join(last, "call_id").select(
+        "*", F.explode(_bucket_span(F.col("started_at"), F.coalesce(F.col("closed_at"), F.col("t_last")))).alias("bucket")
+    ).drop("t_last")
     # A leg qualifies on a piece when its closed interval covers the piece:
     # instants test the instant itself; open gaps (t, t_next) test "just after t",
     # the head (-inf, t_first) tests "just before t_first".
-    j = pieces.join(legs, "call_id", "left")
+    j = pieces.join(spread, ["call_id", "bucket"], "left")
     s, c, p = F.col("started_at"), F.col("closed_at"), F.col("probe_at")
     side = F.col("probe_side")
     covers = (
@@ -146,21 +169,8 @@ def party_timeline(cl: DataFrame) -> DataFrame:
 
 
 def attach_party_numbers_to(rows: DataFrame, cl: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Add ``caller_number`` and ``agent_number`` as known at ``ts_col`` to rows with ``call_id``.
-
-    Each row falls in exactly one piece of its call's :func:`party_timeline`,
-    so this is a range join with no aggregation over the (large) row side.
-    """
-    tl = party_timeline(cl).alias("tl")
-    r = rows.alias("r")
-    t = F.col(f"r.{ts_col}")
-    lo, hi = F.col("tl.lo"), F.col("tl.hi")
-    in_piece = (
-        (lo.isNull() | F.when(F.col("tl.lo_incl"), t >= lo).otherwise(t > lo))
-        & (hi.isNull() | F.when(F.col("tl.hi_incl"), t <= hi).otherwise(t < hi))
-    )
-    joined = r.join(tl, (F.col("r.call_id") == F.col("tl.call_id")) & in_piece, "left")
-    return joined.select("r.*", F.col("tl.caller_number"), F.col("tl.agent_number"))
+    """Add ``caller_number`` and ``agent_number`` as known at ``ts_col`` to rows with ``call_id``."""
+    return _attach_parties(rows, party_timeline(cl), ts_col)
 
 
 def attach_party_numbers(frames: DataFrame) -> DataFrame:
@@ -256,16 +266,39 @@ def gateway_tables(frames: DataFrame, persist: bool = True) -> dict[str, DataFra
 
 
 def _attach_parties(rows: DataFrame, timeline: DataFrame, ts_col: str = "ts") -> DataFrame:
-    tl = timeline.alias("tl")
-    r = rows.alias("r")
+    """Caller and agent URI of each row from the piece of its call's time line that holds its time.
+
+    Bounded pieces are listed in every hour bucket they span and joined on
+    ``(call_id, bucket)``, so a row meets only the few pieces of its own hour;
+    the two unbounded pieces of a call (before its first instant, after its
+    last) are joined on the call alone.  Each row falls in exactly one piece.
+    This is a range join whose candidate pairs stay proportional to the rows,
+    even for a call with very many legs or packets.
+    """
     t = F.col(f"r.{ts_col}")
     lo, hi = F.col("tl.lo"), F.col("tl.hi")
     in_piece = (
         (lo.isNull() | F.when(F.col("tl.lo_incl"), t >= lo).otherwise(t > lo))
         & (hi.isNull() | F.when(F.col("tl.hi_incl"), t <= hi).otherwise(t < hi))
     )
-    joined = r.join(tl, (F.col("r.call_id") == F.col("tl.call_id")) & in_piece, "left")
-    return joined.select("r.*", F.col("tl.caller_number"), F.col("tl.agent_number"))
+    pieces = timeline.select("call_id", "lo", "hi", "lo_incl", "hi_incl", "caller_number", "agent_number")
+    bounded = pieces.filter(F.col("lo").isNotNull() & F.col("hi").isNotNull()).select(
+        "*", F.explode(_bucket_span(F.col("lo"), F.col("hi"))).alias("bucket")
+    ).alias("tl")
+    open_ended = pieces.filter(F.col("lo").isNull() | F.col("hi").isNull()).alias("tl")
+    r = rows.withColumn("_bucket", _bucket(F.col(ts_col)))
+    r = r.alias("r")
+    near = r.join(
+        bounded, (F.col("r.call_id") == F.col("tl.call_id")) & (F.col("r._bucket") == F.col("tl.bucket")) & in_piece, "left"
+    ).select("r.*", F.col("tl.lo_incl").isNotNull().alias("_hit"),
+             F.col("tl.caller_number").alias("_c1"), F.col("tl.agent_number").alias("_a1")).alias("r")
+    far = near.join(open_ended, (F.col("r.call_id") == F.col("tl.call_id")) & ~F.col("r._hit") & in_piece, "left")
+    out = far.select(
+        "r.*",
+        F.when(F.col("r._hit"), F.col("r._c1")).otherwise(F.col("tl.caller_number")).alias("caller_number"),
+        F.when(F.col("r._hit"), F.col("r._a1")).otherwise(F.col("tl.agent_number")).alias("agent_number"),
+    )
+    return out.drop("_bucket", "_hit", "_c1", "_a1")
 
 
 def call_packets(frames: DataFrame, tables: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
