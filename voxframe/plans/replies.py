@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import replies as R
 from ..operators import results as S
-from ..runtime import run_folder
+from ..runtime import materialize, run_folder
 from ..sources.tables import read_table
 
 
@@ -144,7 +144,7 @@ def transcript_report(
     from ..sinks.files import write_transcript_files
 
     lines = S.transcript_lines(S.decode_reply_log(_replies(spark, folder)), prefix)
-    lines = lines.select("conversation_id", "seq", "completed", "line")
+    lines = materialize(lines.select("conversation_id", "seq", "completed", "line"), spark, "transcript_lines")
     write_transcript_files(lines, out or run_folder(spark, "transcripts"))
     return lines
 
@@ -184,6 +184,9 @@ def write_results(
         rows = S.with_call_columns(S.decode_reply_log(replies))
     else:
         raise ValueError("which must be 'utterances' or 'full'")
+    # Written once to the checkpoint folder, so the files and the per-group
+    # counts both read it instead of decoding the reply log twice.
+    rows = materialize(rows, spark, "result_rows")
     return _write(rows, out or run_folder(spark, "results"), fmt, by)
 
 

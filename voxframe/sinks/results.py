@@ -26,6 +26,18 @@ def _flat_for(fmt: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+#: Delimited-text dialect of result files: a header line, fields quoted with '"' and
+#: quotes doubled (RFC 4180), white space and line breaks inside text kept as they are.
+#: Read the files back with the same options plus ``multiLine``.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_results(
     results: DataFrame,
     path: str,
@@ -51,7 +63,7 @@ def write_results(
     out = _flat_for(fmt, df).repartition(*["date", *keys]).sortWithinPartitions(*keys, "ts")
     writer = out.write.mode("append").partitionBy(*parts).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
     counts = results.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     if by == "call":
