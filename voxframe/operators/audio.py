@@ -57,7 +57,7 @@ def screened(files: DataFrame) -> DataFrame:
         F.when(F.col("length") == 0, "empty")
         .when(F.col("wav").isNotNull() & (fmt == WAV_MULAW), "wav_mulaw")
         .when(F.col("wav").isNotNull() & (fmt == WAV_PCM), "wav_pcm")
-        .when(F.col("wav").isNotNull(), "wav_other")
+        .when(F.col("wav").isNotNull() & fmt.isNotNull(), "wav_other")
         .when(file_name("path").endswith(".ul") & (F.length("content") > 0), "raw_mulaw")
         .otherwise("not_audio")
     )
