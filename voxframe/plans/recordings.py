@@ -245,3 +245,19 @@ SELECT f.call_id, f.channel, f.is_customer, f.caller_number, f.agent_number, f.c
     CAST(n.call_seq AS BIGINT) AS call_seq, j.speech, CAST(octet_length(j.speech) AS BIGINT) AS n_bytes
 FROM firsts f JOIN joined j USING (call_id, channel) LEFT JOIN numbers n USING (call_id)
 """
+
+EXPORT_CALL_AUDIO_SQL = RECORDINGS_CTE + """,
+h AS (
+    SELECT session_id, channel, speech, printf('%08X', octet_length(speech)) AS n_hex,
+        printf('%08X', octet_length(speech) + 36) AS riff_hex
+    FROM rec
+)
+SELECT session_id, channel, session_id || '-' || CAST(channel AS VARCHAR) || '.wav' AS file_name,
+    unhex('52494646'
+          || substr(riff_hex, 7, 2) || substr(riff_hex, 5, 2) || substr(riff_hex, 3, 2) || substr(riff_hex, 1, 2)
+          || '57415645' || '666D7420' || '10000000' || '0700' || '0100' || '401F0000' || '401F0000'
+          || '0100' || '0800' || '64617461'
+          || substr(n_hex, 7, 2) || substr(n_hex, 5, 2) || substr(n_hex, 3, 2) || substr(n_hex, 1, 2)
+          || hex(speech)) AS wav
+FROM h
+"""
