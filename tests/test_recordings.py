@@ -64,3 +64,22 @@ def test_write_then_read_round_trip(spark, scratch_dir):
     pq = write_recordings(rec, f"{scratch_dir}/table", layout="parquet")
     assert pq.count() == 4
     assert spark.read.parquet(f"{scratch_dir}/table").filter(F.col("file_name").endswith(".bin")).count() == 2
+
+
+def test_record_calls_streams_every_leg_whole(spark, data_dir, scratch_dir):
+    import os
+
+    from voxframe.operators.recordings import read_recordings
+    from voxframe.plans import recordings as P
+    from voxframe.sinks.recordings import read_written_recordings
+
+    folder = os.path.join(data_dir, "sf0.01")
+    assembled = {(r.call_id, r.channel): r for r in P.assemble_recordings(spark, folder).collect()}
+    out = os.path.join(scratch_dir, "recorded")
+    got = {(r.call_id, r.channel): r.n_bytes for r in P.record_calls(spark, folder, out=out).collect()}
+    assert got == {k: r.n_bytes for k, r in assembled.items()}
+    back = {(r.session_id, r.channel): r for r in read_recordings(read_written_recordings(spark, out)).collect()}
+    assert set(back) == set(assembled)
+    for key, r in assembled.items():
+        assert bytes(back[key].speech) == bytes(r.speech)
+        assert (back[key].is_customer, back[key].call_seq) == (r.is_customer, r.call_seq)

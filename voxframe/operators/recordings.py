@@ -130,35 +130,47 @@ def replay_packets(files: DataFrame, block: int = 31_457_280) -> DataFrame:
     return data.unionByName(ends)
 
 
-def assemble_recordings(packets: DataFrame, numbers: DataFrame) -> DataFrame:
-    """One recording per call and channel: first-packet metadata and the bytes in packet order.
-
-    ``numbers`` maps ``call_id`` to ``call_seq``.  When a later leg shares a
-    channel with an earlier one (a third leg of a call), the recording is the
-    leg of the channel's first packet, so two legs' audio is never
-    interleaved; its bytes run up to its end row and their length equals its
-    last ``bytes_so_far``.  The bytes are concatenated with an ordered
-    ``listagg`` per leg.
+def recorded_legs(packets: DataFrame, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The legs to record and their packets, without assembling any bytes.
+
+    Returns ``(legs, audio)``: one row per call and channel with the metadata
+    of the channel's first packet (``call_seq`` from ``numbers``), and the
+    speech packets of that leg up to its end row (``call_id, channel,
+    fragment_no, speech``).  When a later leg shares a channel with an earlier
+    one (a third leg of a call), the recording is the leg of the channel's
+    first packet, so two legs' audio is never interleaved.
     """
     data = packets.filter(~F.col("end_of_call"))
     first = F.struct("is_customer", "caller_number", "agent_number", "call_guid", "conn_id")
-    heads = data.groupBy("call_id", "channel").agg(
-        F.min_by(first, F.struct("fragment_no", "conn_id")).alias("m")
+    heads = data.groupBy("call_id", "channel").agg(F.min_by(first, F.struct("fragment_no", "conn_id")).alias("m"))
+    legs = heads.join(numbers.select("call_id", "call_seq"), "call_id", "left").select(
+        "call_id", "channel", "m.conn_id", "m.is_customer", "m.caller_number", "m.agent_number", "m.call_guid",
+        F.col("call_seq").cast("long"),
     )
     ends = packets.filter("end_of_call").groupBy("conn_id").agg(F.min("fragment_no").alias("_end_no"))
-    leg = data.join(heads.select("call_id", "channel", F.col("m.conn_id").alias("conn_id"), "m"),
-                    ["call_id", "channel", "conn_id"])
-    leg = leg.join(ends, "conn_id", "left").filter(
-        F.col("_end_no").isNull() | (F.col("fragment_no") <= F.col("_end_no"))
+    audio = (
+        data.join(legs.select("call_id", "channel", "conn_id"), ["call_id", "channel", "conn_id"], "left_semi")
+        .join(ends, "conn_id", "left")
+        .filter(F.col("_end_no").isNull() | (F.col("fragment_no") <= F.col("_end_no")))
+        .select("call_id", "channel", "fragment_no", "speech")
     )
-    rec = leg.groupBy("call_id", "channel").agg(
-        F.first("m").alias("m"),
-        F.expr("listagg(speech) within group (order by fragment_no)").alias("speech"),
+    return legs, audio
+
+
+def assemble_recordings(packets: DataFrame, numbers: DataFrame) -> DataFrame:
+    """One recording per call and channel: the metadata and bytes of :func:`recorded_legs` as one row.
+
+    The bytes of a leg are concatenated with an ordered ``listagg``, so a leg
+    must fit in one value; the recording job itself streams legs to files
+    instead (see :func:`voxframe.sinks.recordings.stream_recordings`).
+    """
+    legs, audio = recorded_legs(packets, numbers)
+    joined = audio.groupBy("call_id", "channel").agg(
+        F.expr("listagg(speech) within group (order by fragment_no)").alias("speech")
     )
-    rec = rec.join(numbers.select("call_id", "call_seq"), "call_id", "left")
-    return rec.select(
-        "call_id", "channel", "m.is_customer", "m.caller_number", "m.agent_number", "m.call_guid",
-        F.col("call_seq").cast("long"), "speech", F.octet_length("speech").cast("long").alias("n_bytes"),
+    return legs.join(joined, ["call_id", "channel"]).select(
+        "call_id", "channel", "is_customer", "caller_number", "agent_number", "call_guid",
+        "call_seq", "speech", F.octet_length("speech").cast("long").alias("n_bytes"),
     )
 
 

@@ -106,17 +106,18 @@ def write_recordings(
 
 
 def record_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The recording job: every live leg assembled and stored; one row per leg."""
-    rec = assemble_recordings(spark, folder)
-    target = out or run_folder(spark, "recordings")
-    _write(rec, target, "files")
-    stored = R.read_recordings(spark.read.format("binaryFile").load(target).select(
-        F.col("path"), "content"))
-    return stored.select(
-        F.col("session_id").alias("call_id"), "channel", F.octet_length("speech").cast("long").alias("n_bytes")
-    )
+    """The recording job: every live call leg stored as a recording; one row per leg.
 
+    Packets stream into each leg's file in order (no leg is assembled in
+    memory); the metadata files are written beside them.  Files go to ``out``
+    (a fresh run folder by default); returns ``call_id, channel, n_bytes``.
+    """
+    from ..sinks.recordings import stream_recordings
 
+    frames = read_table(spark, folder, "gateway_frames")
+    parts = C.call_packets(frames)
+    legs, audio = R.recorded_legs(parts["packets"], C.numbered_calls(parts["call_legs"]))
+    return stream_recordings(legs, audio, out or run_folder(spark, "recordings"))
 
 
 # Reference SQL (DuckDB dialect) over the raw ``recording_files`` (and

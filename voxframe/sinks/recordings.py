@@ -38,6 +38,81 @@ def _write_files(folder: str):
     return run
 
 
+def _stream_leg_files(folder: str, suffix: str = "-mulaw.bin"):
+    """Partition function appending each leg's packets, in order, to the leg's one file.
+
+    Input rows are ``call_id, channel, speech``, clustered by leg and sorted by
+    packet number within each partition.  A leg's file is open only while its
+    rows stream past, so memory stays at one Arrow batch however long the leg
+    is.  Each file is written under a unique temporary name and moved into
+    place when the leg ends, so a retried task rewrites it whole.
+    """
+    def run(batches):
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+        filesystem.create_dir(base, recursive=True)
+        state = {"key": None, "out": None, "tmp": None, "final": None, "n": 0}
+
+        def finish():
+            state["out"].close()
+            filesystem.move(state["tmp"], state["final"])
+            call_id, channel = state["key"]
+            return (call_id, int(channel), f"{call_id}-{channel}{suffix}", state["n"])
+
+        for pdf in batches:
+            done = []
+            for call_id, channel, chunk in zip(pdf["call_id"], pdf["channel"], pdf["speech"]):
+                key = (call_id, channel)
+                if key != state["key"]:
+                    if state["key"] is not None:
+                        done.append(finish())
+                    name = f"{call_id}-{channel}{suffix}"
+                    state.update(key=key, n=0, final=f"{base}/{name}", tmp=f"{base}/.{name}.{uuid.uuid4().hex}.tmp")
+                    state["out"] = filesystem.open_output_stream(state["tmp"])
+                if chunk is not None:
+                    data = bytes(chunk)
+                    state["out"].write(data)
+                    state["n"] += len(data)
+            if done:
+                yield pd.DataFrame(done, columns=["call_id", "channel", "file_name", "length"])
+        if state["key"] is not None:
+            yield pd.DataFrame([finish()], columns=["call_id", "channel", "file_name", "length"])
+
+    return run
+
+
+def stream_recordings(legs: DataFrame, audio: DataFrame, folder: str) -> DataFrame:
+    """Store recordings in the four-file layout without assembling any leg in memory.
+
+    ``legs`` has one row per leg with the metadata columns of
+    :func:`voxframe.operators.recordings.recording_files`; ``audio`` has
+    ``call_id, channel, fragment_no, speech`` for the packets of each leg.
+    Returns one row per leg: ``call_id, channel, n_bytes`` (bytes written),
+    from the written listing.
+    """
+    meta = recording_files(legs.withColumn("speech", F.lit(None).cast("binary"))).filter(
+        F.col("file_name").endswith("-metadata.json")
+    ).select("file_name", "content")
+    listing_path = folder.rstrip("/") + "/_listing"
+    meta.mapInPandas(_write_files(folder), "file_name string, length bigint").write.mode("append").parquet(
+        listing_path + "/metadata"
+    )
+    ordered = (
+        audio.select("call_id", "channel", "fragment_no", "speech")
+        .repartition("call_id", "channel")
+        .sortWithinPartitions("call_id", "channel", "fragment_no")
+        .select("call_id", "channel", "speech")
+    )
+    written = ordered.mapInPandas(
+        _stream_leg_files(folder), "call_id string, channel int, file_name string, length bigint"
+    )
+    written.write.mode("append").parquet(listing_path + "/audio")
+    return legs.sparkSession.read.parquet(listing_path + "/audio").select(
+        "call_id", "channel", F.col("length").alias("n_bytes")
+    )
+
+
 def write_recordings(recordings: DataFrame, folder: str, layout: str = "files") -> DataFrame:
     """Store assembled recordings; returns one row per written file (``file_name, length``).
 
