@@ -26,23 +26,43 @@ from ..functions.paths import file_name, glob_regex
 #: Header bytes inspected when screening a WAV file.
 HEADER_BYTES = 4096
 
-#: Characters of the path used as the numbering bucket of a file listing.
-PATH_BUCKET_CHARS = 32
-
-
 def matching_files(files: DataFrame, glob: str = "*.wav") -> DataFrame:
     """Files whose name matches ``glob`` (case-sensitive); names starting with '.' never match."""
     name = file_name("path")
     return files.filter(name.rlike(glob_regex(glob)) & ~name.startswith("."))
 
 
+def _bucket_prefix_length(listing: DataFrame) -> int:
+    """Characters of the path that split a listing into ordered buckets.
+
+    The longest common prefix of the smallest and the largest path is shared
+    by every path, so the buckets start two characters after it; only those
+    two strings reach the driver.
+    """
+    lo, hi = listing.agg(F.min("path"), F.max("path")).first()
+    if lo is None:
+        return 1
+    n = 0
+    for a, b in zip(lo, hi):
+        if a != b:
+            break
+        n += 1
+    return n + 2
+
+
 def scan_audio(files: DataFrame, glob: str = "*.wav") -> DataFrame:
-    """Matching files numbered from 1 in byte order of path."""
+    """Matching files numbered from 1 in byte order of path.
+
+    Numbering runs per bucket of paths sharing a prefix (see
+    :func:`voxframe.functions.ordering.global_row_number`), so no single task
+    orders the whole listing.
+    """
     listing = matching_files(files, glob).select("path", "length")
+    width = _bucket_prefix_length(listing)
     return global_row_number(
         listing,
         order=[F.col("path")],
-        buckets=[F.substring("path", 1, PATH_BUCKET_CHARS)],
+        buckets=[F.substring("path", 1, width)],
         out="file_no",
     ).select("path", "file_no", "length")
 
