@@ -40,3 +40,48 @@ def test_stream_arrival_rate_equals_batch_windows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     batch = reports.arrival_rate(spark, folder).drop("running_total")
     _same(streams.stream_arrival_rate(spark, folder).select(*batch.columns), batch)
+
+
+def test_stream_packets_restart_from_checkpoint(spark, data_dir, scratch_dir):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_dir, "sf0.01")
+    table = pq.read_table(os.path.join(folder, "gateway_frames.parquet"))
+    half = table.num_rows // 2
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "packets")
+    os.makedirs(os.path.join(landing, "a"))
+    pq.write_table(table.slice(0, half), os.path.join(landing, "a", "gateway_frames.parquet"))
+    first = streams.stream_packets(spark, landing, out=out).count()
+    os.makedirs(os.path.join(landing, "b"))
+    pq.write_table(table.slice(half), os.path.join(landing, "b", "gateway_frames.parquet"))
+    resumed = streams.stream_packets(spark, landing, out=out)
+    batch = gateway.build_call_packets(spark, folder).drop("call_id", "channel", "call_start")
+    assert 0 < first < batch.count()
+    _same(resumed.drop("seq"), batch)
+    # A run with nothing new adds nothing.
+    again = streams.stream_packets(spark, landing, out=out)
+    _same(again.drop("seq"), batch)
+
+
+def test_stream_utterances_restart_from_checkpoint(spark, data_dir, scratch_dir):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_dir, "sf0.01")
+    table = pq.read_table(os.path.join(folder, "stt_replies.parquet"))
+    half = table.num_rows // 2
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "utterances")
+    os.makedirs(os.path.join(landing, "a"))
+    pq.write_table(table.slice(0, half), os.path.join(landing, "a", "stt_replies.parquet"))
+    streams.stream_utterances(spark, landing, out=out).count()
+    os.makedirs(os.path.join(landing, "b"))
+    pq.write_table(table.slice(half), os.path.join(landing, "b", "stt_replies.parquet"))
+    resumed = streams.stream_utterances(spark, landing, out=out)
+    batch = replies.suppress_false_completions(spark, folder)
+    late = spark.read.parquet(os.path.join(out, "_metrics")).agg({"late_rows_dropped": "sum"}).first()[0]
+    if late == 0:
+        _same(resumed.select(*batch.columns), batch)
+    else:
+        # Rows behind the watermark at the restart are dropped and counted; nothing else differs.
+        assert resumed.select(*batch.columns).exceptAll(batch).count() == 0
