@@ -177,7 +177,7 @@ def attach_party_numbers(frames: DataFrame) -> DataFrame:
     """Caller and agent URIs of every speech packet as known at the packet's time."""
     g = gateway_tables(frames)
     pk = packet_meta(g["meta"], g["legs"]).join(g["call_legs"].select("conn_id", "call_id"), "conn_id")
-    return _attach_parties(pk, g["timeline"]).select("conn_id", "seq", "caller_number", "agent_number")
+    return _attach_parties(pk, party_timeline_of(g)).select("conn_id", "seq", "caller_number", "agent_number")
 
 
 def packet_totals(pk: DataFrame) -> DataFrame:
@@ -249,10 +249,11 @@ def gateway_tables(frames: DataFrame, persist: bool = True) -> dict[str, DataFra
     """The shared pieces of every gateway job, each computed once.
 
     ``deduped`` frames (one shuffle, payload included), their payload-free
-    ``meta``, the per-connection ``legs``, the speaking ``call_legs`` and the
-    per-call party ``timeline``.  With ``persist`` the three small tables are
-    checkpointed, so the frame-level plan reads them instead of re-deriving
-    them in every branch.
+    ``meta``, the per-connection ``legs`` and the speaking ``call_legs``.
+    With ``persist`` the two small tables are checkpointed, so the
+    frame-level plan reads them instead of re-deriving them in every branch.
+    The party time line is built only by the jobs that need it
+    (:func:`party_timeline_of`).
     """
     from ..runtime import cut
 
@@ -261,8 +262,15 @@ def gateway_tables(frames: DataFrame, persist: bool = True) -> dict[str, DataFra
     meta = frame_meta(deduped)
     legs = keep(leg_table(frame_meta(frames)))
     cl = keep(call_legs(legs))
-    timeline = keep(party_timeline(cl))
-    return {"deduped": deduped, "meta": meta, "legs": legs, "call_legs": cl, "timeline": timeline}
+    return {"deduped": deduped, "meta": meta, "legs": legs, "call_legs": cl, "persist": persist}
+
+
+def party_timeline_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """The party time line of :func:`gateway_tables`' calls, checkpointed when they are."""
+    from ..runtime import cut
+
+    timeline = party_timeline(tables["call_legs"])
+    return cut(timeline) if tables.get("persist", True) else timeline
 
 
 def _attach_parties(rows: DataFrame, timeline: DataFrame, ts_col: str = "ts") -> DataFrame:
@@ -330,8 +338,9 @@ def call_packets(frames: DataFrame, tables: dict[str, DataFrame] | None = None)
             F.col("n_bytes").cast("long").alias("bytes_so_far"), "call_guid", "call_start",
         )
     )
-    speech_part = attach_speech(_attach_parties(speech_rows, g["timeline"]), g["deduped"])
-    end_part = _attach_parties(ends, g["timeline"]).withColumn("speech", F.lit(b"").cast("binary"))
+    timeline = party_timeline_of(g)
+    speech_part = attach_speech(_attach_parties(speech_rows, timeline), g["deduped"])
+    end_part = _attach_parties(ends, timeline).withColumn("speech", F.lit(b"").cast("binary"))
     packets = speech_part.select(*PACKET_COLUMNS).unionByName(end_part.select(*PACKET_COLUMNS))
     return {"packets": packets, "legs": legs, "call_legs": cl, "totals": totals}
 
