@@ -129,3 +129,50 @@ SELECT path, 'replay', modification_time FROM recording_files
 WHERE ends_with(regexp_extract(path, '[^/]*$'), '.process-mulaw')
   AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
 """
+
+SCREEN_AUDIO_SQL = """
+WITH RECURSIVE h AS (
+    SELECT path, length, octet_length(content) AS n, hex(content) AS x,
+        regexp_extract(path, '[^/]*$') AS name
+    FROM audio_files
+),
+riff AS (
+    SELECT * FROM h WHERE n >= 12 AND substr(x, 1, 8) = '52494646' AND substr(x, 17, 8) = '57415645'
+),
+ck(path, pos, cid, size) AS (
+    SELECT path, 12, substr(x, 25, 8),
+        CAST(('0x' || substr(x, 39, 2) || substr(x, 37, 2) || substr(x, 35, 2) || substr(x, 33, 2)) AS BIGINT)
+    FROM riff WHERE n >= 20
+    UNION ALL
+    SELECT ck.path, nxt.p, substr(r.x, 2 * nxt.p + 1, 8),
+        CAST(('0x' || substr(r.x, 2 * nxt.p + 15, 2) || substr(r.x, 2 * nxt.p + 13, 2)
+              || substr(r.x, 2 * nxt.p + 11, 2) || substr(r.x, 2 * nxt.p + 9, 2)) AS BIGINT)
+    FROM ck JOIN riff r ON r.path = ck.path,
+        LATERAL (SELECT ck.pos + 8 + ck.size + (ck.size % 2) AS p) nxt
+    WHERE ck.cid <> '64617461' AND nxt.p + 8 <= r.n
+),
+fmt AS (
+    SELECT ck.path, arg_min(CAST(('0x' || substr(r.x, 2 * (ck.pos + 8) + 3, 2) || substr(r.x, 2 * (ck.pos + 8) + 1, 2)) AS INTEGER), ck.pos) AS code
+    FROM ck JOIN riff r ON r.path = ck.path
+    WHERE ck.cid = '666D7420' AND ck.pos + 8 + 16 <= r.n
+    GROUP BY ck.path
+),
+dat AS (
+    SELECT path, arg_min(size, pos) AS size FROM ck WHERE cid = '64617461' GROUP BY path
+),
+s AS (
+    SELECT h.path, h.length,
+        CASE WHEN h.length = 0 THEN 'empty'
+             WHEN fmt.code = 7 THEN 'wav_mulaw'
+             WHEN fmt.code = 1 THEN 'wav_pcm'
+             WHEN fmt.code IS NOT NULL THEN 'wav_other'
+             WHEN ends_with(h.name, '.ul') AND h.n > 0 THEN 'raw_mulaw'
+             ELSE 'not_audio' END AS status,
+        dat.size
+    FROM h LEFT JOIN fmt ON fmt.path = h.path LEFT JOIN dat ON dat.path = h.path
+)
+SELECT path, status,
+    CAST(CASE WHEN status LIKE 'wav_%' THEN coalesce(size, 0) WHEN status = 'raw_mulaw' THEN length ELSE 0 END AS BIGINT)
+        AS audio_bytes
+FROM s
+"""
