@@ -600,3 +600,15 @@ SELECT conversation_id, seq, completed,
          ELSE CAST(utterance_no AS VARCHAR) || ': ' || coalesce(text, '') END AS line
 FROM rl
 """
+
+#: Result rows after dropping error-caused completions, with number, flag and text.
+SUPPRESSED_RESULTS_SQL = REPLY_FLOW_CTE + """,
+fl AS (
+    SELECT *,
+        coalesce(lag(error IS NOT NULL AND NOT completed) OVER (
+            PARTITION BY conversation_id ORDER BY seq, completed), false) AS prev_open_error
+    FROM rl
+)
+SELECT conversation_id, seq, utterance_no, is_final, text, error, completed FROM fl
+WHERE NOT (completed AND (error IS NOT NULL OR prev_open_error))
+"""
