@@ -225,7 +225,9 @@ UNION ALL
 SELECT session_id || '#replay', channel, nb, true, n, 'replay' FROM chosen
 """
 
-ASSEMBLE_RECORDINGS_SQL = gateway.BUILD_CALL_PACKETS_SQL.replace("SELECT cc.call_id, cc.channel, a.conn_id,", """,
+#: Live packets (``live``), global call numbers and the assembled recording of
+#: each call and channel (``recs``): the leg of the channel's first packet, whole.
+RECORDED_LEGS_CTE = gateway.BUILD_CALL_PACKETS_SQL.replace("SELECT cc.call_id, cc.channel, a.conn_id,", """,
 live AS (
 SELECT cc.call_id, cc.channel, a.conn_id,""", 1) + """),
 numbers AS (
@@ -241,10 +243,34 @@ joined AS (
     SELECT f.call_id, f.channel, unhex(string_agg(hex(l.speech), '' ORDER BY l.fragment_no)) AS speech
     FROM firsts f JOIN live l ON l.conn_id = f.conn_id AND NOT l.end_of_call
     GROUP BY f.call_id, f.channel
+),
+recs AS (
+    SELECT f.call_id, f.channel, f.is_customer, f.caller_number, f.agent_number, f.call_guid,
+        CAST(n.call_seq AS BIGINT) AS call_seq, j.speech, CAST(octet_length(j.speech) AS BIGINT) AS n_bytes
+    FROM firsts f JOIN joined j USING (call_id, channel) LEFT JOIN numbers n USING (call_id)
 )
-SELECT f.call_id, f.channel, f.is_customer, f.caller_number, f.agent_number, f.call_guid,
-    CAST(n.call_seq AS BIGINT) AS call_seq, j.speech, CAST(octet_length(j.speech) AS BIGINT) AS n_bytes
-FROM firsts f JOIN joined j USING (call_id, channel) LEFT JOIN numbers n USING (call_id)
+"""
+
+ASSEMBLE_RECORDINGS_SQL = RECORDED_LEGS_CTE + "SELECT * FROM recs"
+
+#: Bytes stored per recorded leg.
+RECORDED_LEG_SIZES_SQL = RECORDED_LEGS_CTE + "SELECT call_id, channel, n_bytes FROM recs"
+
+#: The two files written per recorded leg, with their sizes.
+RECORDING_FILE_SIZES_SQL = RECORDED_LEGS_CTE + """
+SELECT call_id || '-' || CAST(channel AS VARCHAR) || '-metadata.json' AS file_name,
+    CAST(octet_length(encode(CAST(json_object(
+        'vgwSessionId', CASE WHEN regexp_matches(call_id, '^(.*)#[^#]*$')
+                             THEN regexp_extract(call_id, '^(.*)#[^#]*$', 1) ELSE call_id END,
+        'callSequenceNumber', coalesce(call_seq, 0),
+        'isCustomerSpeechData', coalesce(is_customer, false),
+        'vgwVoiceChannelNumber', channel,
+        'callerPhoneNumber', coalesce(caller_number, ''),
+        'agentPhoneNumber', coalesce(agent_number, ''),
+        'ciscoGuid', coalesce(call_guid, '')) AS VARCHAR))) AS BIGINT) AS length
+FROM recs
+UNION ALL
+SELECT call_id || '-' || CAST(channel AS VARCHAR) || '-mulaw.bin', n_bytes FROM recs
 """
 
 EXPORT_CALL_AUDIO_SQL = RECORDINGS_CTE + """,

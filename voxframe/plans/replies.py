@@ -612,3 +612,8 @@ fl AS (
 SELECT conversation_id, seq, utterance_no, is_final, text, error, completed FROM fl
 WHERE NOT (completed AND (error IS NOT NULL OR prev_open_error))
 """
+
+#: Final utterance rows written per call, as ``write_results`` reports them.
+RESULT_ROWS_PER_CALL_SQL = REPLY_FLOW_CTE + """
+SELECT call_id, 0 AS channel, count(*) AS rows FROM fu GROUP BY call_id
+"""
