@@ -269,3 +269,13 @@ JOIN cc ON cc.conn_id = a.conn_id
 LEFT JOIN parties pa ON pa.conn_id = a.conn_id AND pa.fragment_no = a.fragment_no
     AND pa.end_of_call = a.end_of_call
 """
+
+#: Packet and end rows with the frame's seq (null on end rows) and the leg's session, without call columns.
+PACKET_ROWS_SQL = BUILD_CALL_PACKETS_SQL.replace(
+    "SELECT cc.call_id, cc.channel, a.conn_id, cc.is_customer, a.ts, a.speech, a.end_of_call,\n"
+    "    a.fragment_no, CAST(a.bytes_so_far AS BIGINT) AS bytes_so_far,\n"
+    "    pa.caller_number, pa.agent_number, cc.call_guid, cc.call_start\n",
+    "SELECT a.conn_id, a.seq, a.ts, cc.session_id, cc.is_customer, a.speech, a.end_of_call,\n"
+    "    a.fragment_no, CAST(a.bytes_so_far AS BIGINT) AS bytes_so_far,\n"
+    "    pa.caller_number, pa.agent_number, cc.call_guid\n",
+)
