@@ -230,7 +230,8 @@ FROM pk p LEFT JOIN cand c ON c.conn_id = p.conn_id AND c.seq = p.seq
 GROUP BY p.conn_id, p.seq
 """
 
-BUILD_CALL_PACKETS_SQL = GATEWAY_LEGS_CTE + """,
+#: Packet rows and end rows of every speaking leg (``allr``) with their party numbers (``parties``).
+PACKET_TABLE_CTE = GATEWAY_LEGS_CTE + """,
 prow AS (
     SELECT conn_id, seq, ts, false AS end_of_call, speech,
         row_number() OVER w AS fragment_no, sum(octet_length(speech)) OVER w AS bytes_so_far
@@ -261,6 +262,9 @@ parties AS (
         max(participant_uri) FILTER (WHERE NOT cust AND rk = 1) AS agent_number
     FROM cand GROUP BY conn_id, fragment_no, end_of_call
 )
+"""
+
+BUILD_CALL_PACKETS_SQL = PACKET_TABLE_CTE + """
 SELECT cc.call_id, cc.channel, a.conn_id, cc.is_customer, a.ts, a.speech, a.end_of_call,
     a.fragment_no, CAST(a.bytes_so_far AS BIGINT) AS bytes_so_far,
     pa.caller_number, pa.agent_number, cc.call_guid, cc.call_start
@@ -271,11 +275,13 @@ LEFT JOIN parties pa ON pa.conn_id = a.conn_id AND pa.fragment_no = a.fragment_n
 """
 
 #: Packet and end rows with the frame's seq (null on end rows) and the leg's session, without call columns.
-PACKET_ROWS_SQL = BUILD_CALL_PACKETS_SQL.replace(
-    "SELECT cc.call_id, cc.channel, a.conn_id, cc.is_customer, a.ts, a.speech, a.end_of_call,\n"
-    "    a.fragment_no, CAST(a.bytes_so_far AS BIGINT) AS bytes_so_far,\n"
-    "    pa.caller_number, pa.agent_number, cc.call_guid, cc.call_start\n",
-    "SELECT a.conn_id, a.seq, a.ts, cc.session_id, cc.is_customer, a.speech, a.end_of_call,\n"
-    "    a.fragment_no, CAST(a.bytes_so_far AS BIGINT) AS bytes_so_far,\n"
-    "    pa.caller_number, pa.agent_number, cc.call_guid\n",
-)
+PACKET_ROWS_SQL = PACKET_TABLE_CTE + """
+SELECT a.conn_id, a.seq, a.ts, cc.session_id, cc.is_customer, a.speech, a.end_of_call,
+    a.fragment_no, CAST(a.bytes_so_far AS BIGINT) AS bytes_so_far,
+    pa.caller_number, pa.agent_number, cc.call_guid
+FROM allr a
+JOIN cc ON cc.conn_id = a.conn_id
+LEFT JOIN parties pa ON pa.conn_id = a.conn_id AND pa.fragment_no = a.fragment_no
+    AND pa.end_of_call = a.end_of_call
+"""
+

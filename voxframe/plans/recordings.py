@@ -207,9 +207,11 @@ SELECT session_id, channel, nb, ''::BLOB, n, true, is_customer, caller_number, a
 FROM chosen
 """
 
-MERGE_FEEDS_SQL = gateway.BUILD_CALL_PACKETS_SQL.replace("SELECT cc.call_id, cc.channel, a.conn_id,", """,
+MERGE_FEEDS_SQL = gateway.PACKET_TABLE_CTE + """,
 live AS (
-SELECT cc.call_id, cc.channel, a.conn_id,""", 1) + """)""" + RECORDINGS_CTE.replace("WITH ", ",", 1) + """,
+    SELECT cc.call_id, cc.channel, a.fragment_no, a.end_of_call, CAST(a.bytes_so_far AS BIGINT) AS bytes_so_far
+    FROM allr a JOIN cc ON cc.conn_id = a.conn_id
+)""" + RECORDINGS_CTE.replace("WITH ", ",", 1) + """,
 chosen AS (
     SELECT rec.*, CAST(ceil(octet_length(speech) / 31457280) AS BIGINT) AS nb, octet_length(speech) AS n
     FROM rec
@@ -227,9 +229,15 @@ SELECT session_id || '#replay', channel, nb, true, n, 'replay' FROM chosen
 
 #: Live packets (``live``), global call numbers and the assembled recording of
 #: each call and channel (``recs``): the leg of the channel's first packet, whole.
-RECORDED_LEGS_CTE = gateway.BUILD_CALL_PACKETS_SQL.replace("SELECT cc.call_id, cc.channel, a.conn_id,", """,
+RECORDED_LEGS_CTE = gateway.PACKET_TABLE_CTE + """,
 live AS (
-SELECT cc.call_id, cc.channel, a.conn_id,""", 1) + """),
+    SELECT cc.call_id, cc.channel, a.conn_id, cc.is_customer, a.speech, a.end_of_call, a.fragment_no,
+        pa.caller_number, pa.agent_number, cc.call_guid
+    FROM allr a
+    JOIN cc ON cc.conn_id = a.conn_id
+    LEFT JOIN parties pa ON pa.conn_id = a.conn_id AND pa.fragment_no = a.fragment_no
+        AND pa.end_of_call = a.end_of_call
+),
 numbers AS (
     SELECT call_id, row_number() OVER (ORDER BY call_start, call_id) AS call_seq
     FROM (SELECT DISTINCT call_id, call_start FROM cc)
