@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from voxframe.functions.links import connected_groups
 from voxframe.llm import neardup, vectors
@@ -15,12 +16,15 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
 
 
-def test_documents_match_brute_force(spark, make_docs, groups_of):
+@pytest.mark.parametrize("small_bucket", [1, 8])
+def test_documents_match_brute_force(spark, make_docs, groups_of, monkeypatch, small_bucket):
+    monkeypatch.setattr(neardup, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(neardup, "BLOCK_TEXTS", 5)
     rnd = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
     texts = [None, "", " \n\t", "one", "One", "one two three", "Ünï  Cödé", "ünï cödé"]
     for _ in range(12):
-        base = [rnd.choice(vocabulary) for _ in range(rnd.choice((6, 40, 80, 150, 900)))]
+        base = [rnd.choice(vocabulary) for _ in range(rnd.choice((6, 40, 75, 90, 150, 900)))]
         texts.append(" ".join(base))
         for _ in range(rnd.randrange(14)):
             copy = base[:]

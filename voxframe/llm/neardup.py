@@ -17,6 +17,11 @@ SHINGLE_WORDS = 5
 #: Bands and signature values per band: a pair at similarity 0.85 shares no band once in 20,000 times.
 BANDS, ROWS = 21, 6
 
+#: Remaining members of a bucket up to which they are compared pair by pair.
+SMALL_BUCKET = 8
+#: Texts of a block of a larger bucket, and their characters, at most (about).
+BLOCK_TEXTS, BLOCK_CHARS = 1_000, 8_000_000
+
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, in ascending order, and where each text's begin."""
@@ -90,12 +95,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     empty and blank texts have none and stand alone, as do rows without an id.
 
     Documents with the same set of shingles are one from the start.  The others
-    meet in the buckets of their signature bands.  In each bucket a few hubs are
-    compared with the members that no link has joined to them yet; then groups
-    are formed, and buckets that still hold several groups go on with more
-    hubs.  So no link inside a bucket is lost, and a bucket of very many copies
-    costs one comparison for each.  Similarity is computed on full shingle
-    sets.
+    meet in the buckets of their signature bands.  First every member of a bucket
+    is compared with one hub, the member that shares most buckets with others,
+    which in a group of edited copies is the text they were made from.  Buckets
+    whose members then belong to one group are done.  In the others all members
+    are compared: pair by pair in small buckets, and in large ones as products
+    of incidence matrices, block by block, which give one link per member and
+    never the pairs.  So no link inside a bucket is lost.  Similarity is computed
+    on full shingle sets.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -106,7 +113,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = materialize(classes, spark, "neardup")
 
     placed = classes.select(F.explode("bands").alias("bucket"), F.col("class_id").alias("id"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(placed.join(shared, "bucket"), spark, "neardup")
     candidates = materialize(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), spark, "neardup")
 
@@ -123,28 +130,70 @@ def _link(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFr
     """Groups of linked ids among the members of each bucket, as ``(id, component_id)``."""
     spark = members.sparkSession
     left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    open_members = members.withColumn("component_id", F.col("id"))
-    links = spark.createDataFrame([], "a long, b long")
-    tried = links
-    groups = links.toDF("id", "component_id")
-    n_hubs = 1
-    while True:
-        mixed = open_members.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-        open_members = materialize(open_members.join(mixed.select("bucket"), "bucket", "left_semi"), spark, "neardup")
-        if open_members.isEmpty():
-            return groups
-        seat = F.pmod(F.xxhash64("id", F.lit(n_hubs)), F.lit(n_hubs))
-        hubs = open_members.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct("id", "component_id")).alias("hub")).select("bucket", "hub.*")
-        hubs = hubs.toDF("bucket", "hub", "hub_component")
-        pairs = open_members.join(hubs, "bucket").where("component_id <> hub_component")
-        pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"), spark, "neardup")
-        similar = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(min_similarity), "a long, b long")
-        links, tried = links.union(materialize(similar, spark, "neardup")), tried.union(pairs)
-        groups = materialize(connected_groups(links), spark, "neardup")
-        rest = open_members.drop("component_id").join(hubs.select("bucket", F.col("hub").alias("id")), ["bucket", "id"], "left_anti")
-        open_members = rest.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-        n_hubs *= 4
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().join(left, "a").join(right, "b")
+        return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(min_similarity), "a long, b long"), spark, "neardup")
+
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = members.join(weights, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("hub")).select("bucket", F.col("hub.id").alias("hub"))
+    members = materialize(members.join(hubs, "bucket"), spark, "neardup")
+    links = similar(members.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+
+    groups = materialize(connected_groups(links), spark, "neardup")
+    members = members.where("id <> hub").join(groups, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("component_id"))
+    kinds = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"), F.min("component_id").alias("low"), F.max("component_id").alias("high")
+    )
+    unlike = kinds.where("low < high").groupBy("who", "n").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+    members = materialize(members.join(unlike, "bucket"), spark, "neardup")
+
+    small = members.where(F.col("n") <= SMALL_BUCKET)
+    other = small.select("bucket", F.col("id").alias("b"), F.col("component_id").alias("b_component"))
+    links = links.union(similar(small.join(other, "bucket").where("component_id < b_component").select(F.col("id").alias("a"), "b")))
+
+    large = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "id").join(texts, "id")
+    sizes = large.groupBy("bucket").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("n_blocks"))
+    large = large.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
+    fanned = large.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    fanned = fanned.select("bucket", "id", "text", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    blocks = fanned.groupBy("bucket", "low", "high").applyInArrow(_block_links(min_similarity), "a long, b long")
+    return connected_groups(links.union(materialize(blocks, spark, "neardup")))
+
+
+def _block_links(min_similarity: float):
+    """Links that join all similar texts of a block pair, one for each text at most."""
+    percent = round(min_similarity * 100)
+
+    def link(block: pa.Table) -> pa.Table:
+        ids = block["id"].to_numpy()
+        shingles, first = shingle_sets(block["text"])
+        sizes = np.diff(first)
+        value, column, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        several = holders > 1  # no other shingle can be shared
+        place = np.cumsum(several) - 1
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        use = several[column]
+        owner, column = owner[use], place[column[use]]
+        shared = np.zeros((len(ids), len(ids)), dtype=np.float32)
+        for at in range(0, int(several.sum()), 4096):  # columns by slices, so that the matrix stays small
+            here = (column >= at) & (column < at + 4096)
+            holds = np.zeros((len(ids), 4096), dtype=np.float32)
+            holds[owner[here], column[here] - at] = 1
+            shared += holds @ holds.T
+        shared = shared.astype(np.int64)
+        linked = (shared > 0) & (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
+        group = ids.copy()
+        far = np.iinfo(np.int64).max
+        while True:  # the smallest id reachable inside the block pair
+            nearest = np.minimum(group, np.where(linked, group[None, :], far).min(axis=1))
+            if (nearest == group).all():
+                break
+            group = nearest
+        joined = group != ids
+        return pa.table({"a": ids[joined], "b": group[joined]})
+
+    return link
 
 
 def drop_near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
