@@ -123,3 +123,19 @@ def test_segment_feed(spark):
         (1, 4, 7, 7, 1, 3, "end_of_feed"),
         (2, 1, 1, 1, 1, 4, "end_of_feed"),
     ]
+
+
+def test_wav_header_of_any_length(spark):
+    from voxframe.functions.audio import WAV_MULAW
+    from voxframe.operators.audio import screen_audio
+
+    def chunk(name, body):
+        return name + len(body).to_bytes(4, "little") + body
+
+    fmt = WAV_MULAW.to_bytes(2, "little") + (1).to_bytes(2, "little") + (8000).to_bytes(4, "little") * 2 + (1).to_bytes(2, "little") + (8).to_bytes(2, "little")
+    rows = []
+    for size in (10, 6000, 20000):
+        wav = b"RIFF\0\0\0\0WAVE" + chunk(b"LIST", b"x" * size) + chunk(b"fmt ", fmt) + chunk(b"data", b"\xff" * 800)
+        rows.append((f"/in/{size}.wav", len(wav), bytearray(wav)))
+    got = screen_audio(spark.createDataFrame(rows, "path string, length long, content binary")).collect()
+    assert [(r.status, r.audio_bytes) for r in got] == [("wav_mulaw", 800)] * 3

@@ -182,3 +182,12 @@ def test_party_numbers_many_legs_match_brute_force(spark):
             best = max(cands, key=lambda r: (r.started_at, r.conn_id)) if cands else None
             want.append(best.participant_uri if best else None)
         assert got[(p.conn_id, p.seq)] == tuple(want), (p.conn_id, p.seq)
+
+
+def test_reports_never_shuffle_audio(spark, data_dir):
+    import os
+
+    from voxframe.plans import gateway
+
+    plan = gateway.running_counters(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "first(payload" not in plan

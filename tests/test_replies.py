@@ -150,3 +150,10 @@ def test_final_utterances_call_columns(spark):
     f = by_key(S.final_utterances(df).collect(), "conversation_id")
     assert (f[("sess-a-b-2-1-0",)].call_id, f[("sess-a-b-2-1-0",)].channel, f[("sess-a-b-2-1-0",)].latency_s) == ("sess-a-b#2", 1, 5)
     assert (f[("/x/y-1-2-3.wav",)].call_id, f[("/x/y-1-2-3.wav",)].channel) == ("/x/y-1-2-3.wav", 0)
+
+
+def test_masked_words_next_to_digits(spark):
+    from voxframe.operators.text import mask_text
+
+    row = mask_text(spark.createDataFrame([("call 123darn 4567 darned",)], "text string"), ["darn"]).first()
+    assert (row.text, row.masked_words) == ("call XXX**** XXXX darned", 1)

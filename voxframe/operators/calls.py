@@ -248,8 +248,9 @@ PACKET_COLUMNS = [
 def gateway_tables(frames: DataFrame, persist: bool = True) -> dict[str, DataFrame]:
     """The shared pieces of every gateway job, each computed once.
 
-    ``deduped`` frames (one shuffle, payload included), their payload-free
-    ``meta``, the per-connection ``legs`` and the speaking ``call_legs``.
+    ``deduped`` frames (one shuffle, payload included, for jobs that return
+    audio), the payload-free ``meta`` (payloads become lengths before repeats
+    are removed, so reports never shuffle audio), the per-connection ``legs`` and the speaking ``call_legs``.
     With ``persist`` the two small tables are checkpointed, so the
     frame-level plan reads them instead of re-deriving them in every branch.
     The party time line is built only by the jobs that need it
@@ -259,7 +260,7 @@ def gateway_tables(frames: DataFrame, persist: bool = True) -> dict[str, DataFra
 
     keep = cut if persist else (lambda d: d)
     deduped = dedupe_frames(frames)
-    meta = frame_meta(deduped)
+    meta = dedupe_frames(frame_meta(frames))
     legs = keep(leg_table(frame_meta(frames)))
     cl = keep(call_legs(legs))
     return {"deduped": deduped, "meta": meta, "legs": legs, "call_legs": cl, "persist": persist}

@@ -174,7 +174,7 @@ def attach_speech(rows: DataFrame, frames_deduped: DataFrame) -> DataFrame:
 def speech_packets(frames: DataFrame) -> DataFrame:
     """Speech frames of legs with a valid start, with the leg's session and party."""
     deduped = dedupe_frames(frames)
-    meta = frame_meta(deduped)
+    meta = dedupe_frames(frame_meta(frames))
     legs = leg_table(frame_meta(frames))
     pk = packet_meta(meta, legs)
     return attach_speech(pk, deduped).select(
@@ -196,7 +196,7 @@ def with_running_counters(packets: DataFrame, length_col: str = "n_bytes") -> Da
 
 def running_counters(frames: DataFrame) -> DataFrame:
     """Packet number and cumulative bytes of every speech packet, per leg in seq order."""
-    meta = frame_meta(dedupe_frames(frames))
+    meta = dedupe_frames(frame_meta(frames))
     legs = leg_table(frame_meta(frames))
     return with_running_counters(packet_meta(meta, legs)).select(
         "conn_id", "seq", "fragment_no", "bytes_so_far"

@@ -225,9 +225,9 @@ def _mode_filter(mode: str) -> Column:
 def select_mode(replies: DataFrame, mode: str = "final") -> DataFrame:
     """Result mode over utterance and status rows: ``final`` drops interim utterances."""
     flow = reply_flow(classified_replies(replies))
-    return flow.filter(_mode_filter(mode)).select("conversation_id", "seq", *row_columns()).select(
-        "conversation_id", "seq", "utterance_no", "is_final", "text", "error", "completed"
-    )
+    rows = flow.filter(_mode_filter(mode)).select("conversation_id", "seq", *row_columns(), _is_result().alias("_utterance"))
+    own_error = F.when(~F.coalesce("_utterance", F.lit(False)), F.col("error")).alias("error")
+    return rows.select("conversation_id", "seq", "utterance_no", "is_final", "text", own_error, "completed")
 
 
 # ---- the results table -----------------------------------------------------------

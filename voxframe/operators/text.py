@@ -137,8 +137,8 @@ def _digit_runs(text):
 def mask_text(df: DataFrame, profanity: list[str], col: str = "text") -> DataFrame:
     """Digits in runs of three or more become X; listed words become stars; adds ``masked_words``."""
     masker = mask_matches(phrase_pattern([" ".join(p.split()) for p in profanity]))
-    out = df.withColumn("_m", masker(_digit_runs(F.col(col))))
-    return out.withColumn(col, F.col("_m.text")).withColumn("masked_words", F.col("_m.n").cast("int")).drop("_m")
+    out = df.withColumn("_m", masker(F.col(col)))  # before digits become letters, which would end a word elsewhere
+    return out.withColumn(col, _digit_runs(F.col("_m.text"))).withColumn("masked_words", F.col("_m.n").cast("int")).drop("_m")
 
 
 def profanity_list(terms: DataFrame) -> list[str]:

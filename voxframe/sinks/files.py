@@ -11,8 +11,9 @@ def write_transcript_files(lines: DataFrame, path: str) -> None:
 
     Each conversation goes to one task, sorted by ``seq`` and completion, so
     its file is complete and ordered; conversations are written in parallel.
+    Ids are URL-encoded in the folder name, so no two share a folder.
     """
-    key = F.regexp_replace(F.col("conversation_id"), "[^A-Za-z0-9._-]", "_").alias("conversation")
+    key = F.url_encode("conversation_id").alias("conversation")
     (
         lines.select(key, "conversation_id", "seq", "completed", "line")
         .repartition("conversation")
