@@ -15,14 +15,14 @@ WINDOW_WORDS = 10
 MAX_BROADCAST_WINDOWS = 2_000_000
 
 
-def windows(tokens: Column, length: int) -> Column:
-    """Hash of each run of ``length`` words, in order; none if there are fewer words.
+def windows(hashes: Column, length: int) -> Column:
+    """Hash of each run of ``length`` word hashes, in order; none if there are fewer words.
 
-    ``tokens`` must be a column that exists, not an expression, which would be
+    ``hashes`` must be a column that exists, not an expression, which would be
     computed again for every window.
     """
-    starts = F.when(F.size(tokens) >= length, F.sequence(F.lit(1), F.size(tokens) - length + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(tokens, at, length)))
+    starts = F.when(F.size(hashes) >= length, F.sequence(F.lit(1), F.size(hashes) - length + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, length)))
 
 
 def test_windows(benchmark: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def test_windows(benchmark: DataFrame) -> DataFrame:
     at = F.explode(F.sequence(F.lit(1), F.size("words") - length + 1))
     cut = items.select("item_id", "words", length.alias("n_words"), at.alias("at"))
     passage = F.slice("words", F.col("at"), F.col("n_words"))
-    return cut.select("item_id", F.xxhash64(passage).alias("window"), "n_words", F.array_join(passage, " ").alias("passage")).distinct()
+    return cut.select("item_id", F.xxhash64(F.transform(passage, lambda word: F.xxhash64(word))).alias("window"), "n_words", F.array_join(passage, " ").alias("passage")).distinct()
 
 
 def find_windows(docs: DataFrame, tests: DataFrame) -> DataFrame:
@@ -50,9 +50,10 @@ def find_windows(docs: DataFrame, tests: DataFrame) -> DataFrame:
         known = F.broadcast(known)
     lengths = [row.n_words for row in tests.select("n_words").distinct().collect()]  # at most WINDOW_WORDS values
     texts = docs.where("doc_id is not null").select("doc_id", words(F.col("text")).alias("words"))
+    texts = texts.select("*", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
     found = None
     for length in sorted(lengths):
-        placed = texts.select("doc_id", "words", F.posexplode(windows(F.col("words"), length)).alias("at", "window"))
+        placed = texts.select("doc_id", "words", F.posexplode(windows(F.col("hashes"), length)).alias("at", "window"))
         hits = placed.join(known.where(F.col("n_words") == length), "window")
         hits = hits.where(F.array_join(F.slice("words", F.col("at") + 1, length), " ") == F.col("passage"))
         hits = hits.select("doc_id", (F.col("at") + 1).alias("start"), "n_words", "passage")

@@ -7,7 +7,7 @@ import types
 from collections.abc import Callable, Iterable
 
 #: Entries that one table holds at most; words met again after a clean-up are computed again.
-MAX_ENTRIES = 300_000
+MAX_ENTRIES = 1_000_000
 
 
 def worker_table(name: str) -> dict:
