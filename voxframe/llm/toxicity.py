@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..runtime import materialize
 from .tokens import WORDS, Tokens, slices
 
 #: Words of one group can replace each other in a sentence without changing how toxic it is.
@@ -104,6 +105,7 @@ def fit(examples: DataFrame, swap_penalty: float = 10.0, shrinkage: float = 1e-5
     At most 8,000 examples are used, those with the smallest hashed ids.
     """
     sample = examples.where("text is not null and label is not null").orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES).select("id", "text", F.col("label").cast("long").alias("label"))
+    sample = materialize(sample.repartition(16), examples.sparkSession, "toxicity")
     n_toxic, n = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     if not 0 < n_toxic < n:
         return Model(np.zeros(0, np.uint64), np.zeros(0), np.log((n_toxic + 0.5) / (n - n_toxic + 0.5)))
