@@ -147,7 +147,7 @@ def _descend(x: np.ndarray, y: np.ndarray, changes: np.ndarray, swap_penalty: fl
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         weights = theta[:-1].astype(np.float32)
-        error = 1 / (1 + np.exp(-np.clip(x @ weights + theta[-1], -60, 60))) - y
+        error = 1 / (1 + np.exp(-np.clip(x @ weights + np.float32(theta[-1]), -60, 60))) - y  # all in single precision, or x is copied each time
         slope = np.append(x.T @ error / len(y) + 2 * swap_penalty * (changes.T @ (changes @ weights)) + 2 * shrinkage * weights, error.mean())
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
