@@ -11,7 +11,8 @@ import pyarrow as pa
 
 from .memo import learn, worker_table
 
-SPACE = r"\t-\r \x85\xa0  -     　"
+#: White space as the tokenizer sees it, for use inside a character class.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the characters after it, up to the next white space.
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Where a plain cut before each single blank would split white space that belongs together.
