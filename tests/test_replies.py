@@ -91,6 +91,16 @@ def test_classification(spark):
     assert got[("c2", 5)] == ("invalid", "bad_field")
 
 
+def test_word_lists_of_the_wrong_shape_are_bad_fields(spark):
+    lists = [
+        ({"timestamps": ["x"]}, "invalid"), ({"timestamps": "x"}, "invalid"), ({"timestamps": [["x", 1]]}, "invalid"), ({"timestamps": [None]}, "invalid"),
+        ({"word_confidence": ["x"]}, "invalid"), ({"timestamps": None}, "result"), ({"timestamps": []}, "result"), ({"timestamps": [["x", 0.1, 0.5]]}, "result"),
+    ]
+    rows = [("c", i, T0, json.dumps({"results": [{"final": True, "alternatives": [{"transcript": "x", **words}]}]}), None) for i, (words, _) in enumerate(lists)]
+    got = {r.seq: (r.kind, r.reason) for r in R.classify_responses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: (kind, "bad_field" if kind == "invalid" else None) for i, (_, kind) in enumerate(lists)}
+
+
 def test_utterances_and_words(spark):
     df = replies_df(spark)
     u = by_key(R.decode_utterances(df).collect(), "conversation_id", "seq")

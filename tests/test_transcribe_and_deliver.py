@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -41,6 +43,18 @@ def test_chunks_reach_the_recognizer_in_order_and_failures_become_errors(spark):
         assert text[path]["results"][0]["alternatives"][0]["transcript"] == content.hex()
 
 
+def test_reading_receipts_sends_nothing_again(spark, scratch_dir):
+    def noted(batch):
+        # Made-up receiver: leaves a file for each call.
+        open(os.path.join(scratch_dir, uuid.uuid4().hex), "w").close()
+        return [(200, None) for _ in batch]
+
+    rows = spark.createDataFrame([("c1", 1, False)], "conversation_id string, seq bigint, completed boolean")
+    receipts = deliver_results(rows, noted)
+    assert receipts.count() == receipts.count() == 1
+    assert len(os.listdir(scratch_dir)) == 1
+
+
 def test_delivery_survives_failures(spark):
     def flaky(batch):
         # Made-up receiver: accepts every document but one, which it always refuses.

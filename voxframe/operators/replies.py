@@ -48,20 +48,31 @@ def classify(replies: DataFrame) -> DataFrame:
     df = replies.withColumn("r", r).withColumn(
         "_shape", F.expr("schema_of_variant(try_parse_json(payload))")
     )
+    # Word lists as they were sent: a list of the wrong shape is null once parsed.
+    sent = F.expr(
+        "try_variant_get(try_parse_json(payload), '$.results', "
+        "'array<struct<alternatives:array<struct<timestamps:string,word_confidence:string>>>>')"
+    )
     has_state = F.col("r.state").isNotNull()
     has_error = F.col("r.error").isNotNull()
     has_results = _present(F.col("r.results"))
     has_labels = _present(F.col("r.speaker_labels"))
     n_present = sum(c.cast("int") for c in (has_state, has_error, has_results, has_labels))
-    bad_field = F.exists(
+    def unreadable(field: str) -> Column:
+        parsed = F.transform("r.results", lambda x: F.transform(x["alternatives"], lambda a: a[field].isNull()))
+        given = F.transform(sent, lambda x: F.transform(x["alternatives"], lambda a: a[field].isNotNull()))
+        both = F.zip_with(F.flatten(parsed), F.flatten(given), lambda lost, there: lost & there)
+        return F.coalesce(F.exists(both, lambda x: x), F.lit(False))
+
+    bad_field = unreadable("timestamps") | unreadable("word_confidence") | F.exists(
         F.col("r.results"),
         lambda x: x["final"].isNull()
         | ~_present(x["alternatives"])
         | F.exists(
             x["alternatives"],
             lambda a: a["transcript"].isNull()
-            | F.exists(F.coalesce(a["timestamps"], F.array()), lambda t: F.size(t) != 3)
-            | F.exists(F.coalesce(a["word_confidence"], F.array()), lambda t: F.size(t) != 2),
+            | F.exists(F.coalesce(a["timestamps"], F.array()), lambda t: F.coalesce(F.size(t) != 3, F.lit(True)))
+            | F.exists(F.coalesce(a["word_confidence"], F.array()), lambda t: F.coalesce(F.size(t) != 2, F.lit(True))),
         ),
     )
     malformed = F.col("_shape").isNull() | ~F.col("_shape").startswith("OBJECT")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timecols import utc_day
+from ..runtime import materialize
 
 
 def _flat_for(fmt: str, df: DataFrame) -> DataFrame:
@@ -95,7 +96,9 @@ def deliver_results(
     ``max_attempts`` tries, waits capped at ``max_delay_s``), and a row that
     still fails gets a ``failed`` receipt instead of failing the job.  The
     key columns travel in each document so the receiver can drop repeats
-    that a retried task sends again.
+    that a retried task sends again.  Rows are sent when this function is
+    called; the returned table is the written log of receipts, so reading it
+    sends nothing again.
     """
     doc = F.to_json(F.struct(*[F.col(c) for c in results.columns]))
     rows = results.select(*[F.col(c) for c in key], doc.alias("_doc"))
@@ -151,6 +154,6 @@ def deliver_results(
                 out["error"] = [r[1] for r in result]
                 yield out
 
-    return rows.mapInPandas(run, out_schema)
+    return materialize(rows.mapInPandas(run, out_schema), results.sparkSession, "receipts")
 
 
