@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 from .memo import learn, worker_table
 
@@ -18,6 +20,9 @@ UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Where a plain cut before each single blank would split white space that belongs together.
 RUN = re.compile(f"[{SPACE}] (?:[{SPACE}]|$)")
 
+#: New words that go to the tokenizer as one text.
+JOINED_WORDS = 500
+
 
 def default_tokenizer() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -37,7 +42,12 @@ def units(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes texts; each distinct word is given to the tokenizer once as long as the worker remembers it."""
+    """Encodes texts; each distinct word is given to the tokenizer once as long as the worker remembers it.
+
+    A call costs more than the encoding of a word, so new words go to the
+    tokenizer many at a time, as one text.  Every token stands for a known number
+    of bytes, which tells where the ids of each word end.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -46,12 +56,29 @@ class Encoder:
         self.known = worker_table(tokenizer_file)
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        found = []
-        for at in range(0, len(parts), 10_000):
-            found += [np.array(e.ids, dtype="<u4").astype("<u2").tobytes() for e in self.tokenizer.encode_batch_fast(parts[at : at + 10_000], add_special_tokens=False)]
-        return found
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _texts(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each part with its ids, in any order."""
+        plain, other = [], []
+        for part in parts:
+            word = part[1:]
+            (plain if word and part[0] == " " and word == word.strip() else other).append(part)
+        for at in range(0, len(other), 10_000):
+            here = other[at : at + 10_000]
+            yield from zip(here, (ids.astype("<u2").tobytes() for ids in self._texts(here)), strict=True)
+        groups = [plain[at : at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
+        for group in groups:
+            (ids,) = self._texts(["".join(group)])
+            word_ends = np.cumsum(pa.compute.binary_length(pa.array(group)).to_numpy())
+            ends = (np.searchsorted(np.cumsum(self.n_bytes[ids]), word_ends) * 2 + 2).tolist()
+            codes = ids.astype("<u2").tobytes()
+            yield from zip(group, map(codes.__getitem__, map(slice, [0, *ends], ends)), strict=True)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian 16-bit integers; none for null."""

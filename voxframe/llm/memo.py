@@ -20,11 +20,14 @@ def worker_table(name: str) -> dict:
     return holder.__dict__.setdefault(name, {})
 
 
-def learn(table: dict, keys: Iterable, compute: Callable[[list], Iterable]) -> None:
-    """Make sure that a table has all keys; the least it keeps is those keys."""
+def learn(table: dict, keys: Iterable, compute: Callable[[list], Iterable[tuple]]) -> None:
+    """Make sure that a table has all keys; the least it keeps is those keys.
+
+    ``compute`` gives pairs of key and value for the keys not met before.
+    """
     keys = set(keys)
     missing = list(keys - table.keys())
     if len(table) + len(missing) > MAX_ENTRIES:
         for key in table.keys() - keys:
             del table[key]
-    table.update(zip(missing, compute(missing), strict=True))
+    table.update(compute(missing))

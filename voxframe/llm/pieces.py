@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -43,17 +44,28 @@ class Pieces:
         texts = [model.id_to_piece(i) for i in range(n)]
         plain = [i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.ids = {texts[i]: i for i in plain}
-        self.rank = {texts[i]: (-model.get_score(i), i) if set(texts[i]) != {BLANK} else (float("inf"), 0) for i in plain}
+        blanks = [i for i in plain if set(texts[i]) == {BLANK}]
+        ordered = sorted(set(plain) - set(blanks), key=lambda i: (-model.get_score(i), i))
+        self.rank = {texts[i]: at for at, i in enumerate(ordered)} | {texts[i]: len(ordered) for i in blanks}
         self.bytes = {int(texts[i][1:-1], 16): i for i in range(n) if model.is_byte(i)}
         self.unknown = model.unk_id()
         self.longest = max(map(len, self.ids))
+        self.sizes = self._sizes()
         self.spelled = {i: texts[i].replace(BLANK, " ").encode() for i in plain} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.stable = worker_table(f"{model_file} stable pairs")
         self.known = worker_table(f"{model_file} words")
 
+    def _sizes(self) -> dict[str, tuple[int, ...]]:
+        """Lengths that a piece with the given last three characters can have, longest first."""
+        sizes: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 2:
+                sizes.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        return {end: tuple(sorted(found, reverse=True)) for end, found in sizes.items()}
+
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best-ranked neighbours, leftmost first, until none is left."""
-        parts, rank, never = list(text), self.rank, (float("inf"), 1)
+        parts, rank, never = list(text), self.rank, len(self.rank) + 1
         ranks = [rank.get(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
         while ranks and (best := min(ranks)) != never:
             at = ranks.index(best)
@@ -84,14 +96,14 @@ class Pieces:
         out and forgotten.
         """
         window, last, done = "", [None], 0  # characters after the last final position; the piece that ends at each
-        ids, longest, stable, follows = self.ids, self.longest, self.stable, self.follows
+        ids, longest, sizes, stable, follows = self.ids, self.longest, self.sizes, self.stable, self.follows
         for char in text:
             window += char
             end = len(window)
-            for start in range(end - longest if end > longest else 0, end):
-                piece = window[start:]
-                if piece in ids or end - start == 1:
-                    before = last[start]
+            for size in sizes.get(window[-3:], (2, 1)):
+                piece = window[-size:]
+                if size <= end and (piece in ids or size == 1):
+                    before = last[end - size]
                     if before is None or stable.get((before, piece)) or follows(before, piece):
                         last.append(piece)
                         break
@@ -117,13 +129,13 @@ class Pieces:
             end -= len(last[end])
         return path[::-1]
 
-    def _ids(self, units: list[str]) -> Iterator[bytes]:
+    def _ids(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
         for unit in units:
             ids: list[int] = []
             for piece in self.search(unit):
                 own = self.ids.get(piece)
                 ids += [own] if own is not None else [self.bytes.get(b, self.unknown) for b in piece.encode()]
-            yield np.array(ids, dtype="<i4").tobytes()
+            yield unit, struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; none for null and empty texts.
