@@ -87,8 +87,20 @@ class Pieces:
             found = self.stable[pair] = self.merge(left + right) == [left, right]
         return found
 
+    def _extend(self, text: str, last: list) -> None:
+        """Go on with the search to the end of a text; ``last`` holds the piece that ends at each position so far."""
+        ids, sizes, stable, follows = self.ids, self.sizes, self.stable, self.follows
+        for end in range(len(last), len(text) + 1):
+            for size in sizes.get(text[end - 3 : end], (2, 1)):
+                piece = text[end - size : end]
+                if size <= end and (piece in ids or size == 1):
+                    before = last[end - size]
+                    if before is None or stable.get((before, piece)) or follows(before, piece):
+                        last.append(piece)
+                        break
+
     def search(self, text: Iterable[str]) -> Iterator[str]:
-        """Yield the pieces of a stream of characters.
+        """Yield the pieces of a stream of strings.
 
         Only the last positions, as many as the longest piece has characters, can
         still be where a later piece begins.  Whenever the paths back from all of
@@ -96,19 +108,12 @@ class Pieces:
         out and forgotten.
         """
         window, last, done = "", [None], 0  # characters after the last final position; the piece that ends at each
-        ids, longest, sizes, stable, follows = self.ids, self.longest, self.sizes, self.stable, self.follows
-        for char in text:
-            window += char
+        for more in text:
+            window += more
+            self._extend(window, last)
             end = len(window)
-            for size in sizes.get(window[-3:], (2, 1)):
-                piece = window[-size:]
-                if size <= end and (piece in ids or size == 1):
-                    before = last[end - size]
-                    if before is None or stable.get((before, piece)) or follows(before, piece):
-                        last.append(piece)
-                        break
-            if end >= done + 4 * longest:
-                live = set(range(max(0, end + 1 - longest), end + 1))
+            if end >= done + 4 * self.longest:
+                live = set(range(max(0, end + 1 - self.longest), end + 1))
                 while len(live) > 1:
                     late = max(live)
                     live.remove(late)
@@ -130,11 +135,23 @@ class Pieces:
         return path[::-1]
 
     def _ids(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
-        for unit in units:
-            ids: list[int] = []
-            for piece in self.search(unit):
-                own = self.ids.get(piece)
-                ids += [own] if own is not None else [self.bytes.get(b, self.unknown) for b in piece.encode()]
+        """Each unit with its ids.  In alphabetical order, a word goes on where it first differs from the one before."""
+        word, last, longest = "", [None], 4 * self.longest
+        for unit in sorted(units):
+            if len(unit) > longest:
+                pieces = list(self.search(unit[at : at + longest] for at in range(0, len(unit), longest)))
+            else:
+                same = min(len(word), len(unit))
+                while word[:same] != unit[:same]:
+                    same -= 1
+                del last[same + 1 :]
+                word = unit
+                self._extend(word, last)
+                pieces = self._path(last, len(word))
+            ids = list(map(self.ids.get, pieces))
+            if None in ids:
+                spelled = ([i] if i is not None else [self.bytes.get(b, self.unknown) for b in piece.encode()] for i, piece in zip(ids, pieces, strict=True))
+                ids = list(chain.from_iterable(spelled))
             yield unit, struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
