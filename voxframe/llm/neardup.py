@@ -23,10 +23,16 @@ SMALL_BUCKET = 8
 BLOCK_TEXTS, BLOCK_CHARS = 1_000, 8_000_000
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, in ascending order, and where each text's begin."""
-    runs, first = Tokens(texts, BLANK_SEPARATED).runs(SHINGLE_WORDS)
-    sets = [np.unique(runs[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, in ascending order, and where each text's begin.
+
+    Texts are cut into words a few at a time, since that takes many times their size in memory.
+    """
+    sets: list[np.ndarray] = []
+    for batch in pa.table({"text": texts.cast(pa.large_string())}).to_batches():
+        for part in slices(batch, "text"):
+            runs, first = Tokens(part["text"], BLANK_SEPARATED).runs(SHINGLE_WORDS)
+            sets += [np.unique(runs[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.cumsum([0, *map(len, sets)])
 
 
