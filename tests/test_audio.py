@@ -139,3 +139,34 @@ def test_wav_header_of_any_length(spark):
         rows.append((f"/in/{size}.wav", len(wav), bytearray(wav)))
     got = screen_audio(spark.createDataFrame(rows, "path string, length long, content binary")).collect()
     assert [(r.status, r.audio_bytes) for r in got] == [("wav_mulaw", 800)] * 3
+
+def test_stereo_calls_of_any_rate_and_sample_size(spark):
+    """A 440 Hz and a 1 kHz tone come out as such at 8 kHz; a 6 kHz tone, which 8 kHz audio cannot carry, is removed."""
+    def tones(rate, high=0):
+        t = np.arange(rate) / rate
+        return np.stack([9000 * np.sin(2 * np.pi * 440 * t) + high * np.sin(2 * np.pi * 6000 * t), 9000 * np.sin(2 * np.pi * 1000 * t)], axis=1)
+
+    def pcm(samples, bits):
+        if bits == 8:
+            return (np.rint(samples / 256) + 128).astype(np.uint8).tobytes()
+        wide = (np.rint(samples).astype("<i4") << 16).reshape(-1, 1).view(np.uint8)
+        return wide[:, 4 - bits // 8 :].tobytes()
+
+    items = [(f"/a/{rate}.wav", wav_bytes(1, pcm(tones(rate, 9000 if rate > 12000 else 0), 16), 2, rate, 16)) for rate in (8000, 11025, 24000, 44100, 48000)]
+    items += [(f"/a/bits{bits}.wav", wav_bytes(1, pcm(tones(16000), bits), 2, 16000, bits)) for bits in (8, 24, 32)]
+    items += [("/a/none.wav", wav_bytes(7, b"", 2)), ("/a/mono.wav", wav_bytes(7, b"ab")), ("/a/float.wav", wav_bytes(3, b"abcdefgh", 2, bits=32)),
+              ("/a/bits12.wav", wav_bytes(1, b"abcdef", 2, bits=12)), ("/a/text.wav", b"hello"), ("/a/nothing.wav", b"")]
+    rows = A.import_stereo_calls(files_df(spark, items)).collect()
+    want = tones(8000)
+    legs = {(r.path, r.channel): r for r in rows if r.error is None}
+    for path, _ in items[:8]:
+        for channel in (1, 2):
+            row = legs.pop((path, channel))
+            got = MULAW_DECODE[np.frombuffer(row.speech, np.uint8)].astype(float)
+            assert row.n_bytes == len(got) == 8000 and row.is_customer == (channel == 2)
+            off = np.abs(got - want[:, channel - 1])[50:-50]
+            assert off.max() < 600, (path, channel, off.max())
+    assert {key: bytes(r.speech) for key, r in legs.items()} == {("/a/none.wav", 1): b"", ("/a/none.wav", 2): b""}
+    assert {r.path: r.error for r in rows if r.error} == {
+        "/a/mono.wav": "not stereo", "/a/float.wav": "no mu-law or PCM WAV file: wav_other", "/a/bits12.wav": "unsupported sample size: 12",
+        "/a/text.wav": "no mu-law or PCM WAV file: not_audio", "/a/nothing.wav": "no mu-law or PCM WAV file: empty"}

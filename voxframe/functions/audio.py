@@ -118,25 +118,58 @@ def slice_summary(chunk: pd.Series, codec: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"n": n, "total": tot, "lo": lo, "hi": hi})
 
 
-@F.pandas_udf(T.StructType([T.StructField("left", T.BinaryType()), T.StructField("right", T.BinaryType())]))
-def split_stereo_slice(chunk: pd.Series, codec: pd.Series, step: pd.Series) -> pd.DataFrame:
-    """De-interleave a stereo slice into two mono mu-law byte strings.
+def linear_frames(raw: bytes, codec: str, width: int) -> np.ndarray:
+    """Stereo frames as 16-bit values, one column per track; ``width`` is the bytes of one sample.
+
+    Of PCM samples with more than 16 bits the highest 16 are kept.
+    """
+    data = np.frombuffer(raw, dtype=np.uint8)
+    data = data[: len(data) - len(data) % (2 * width)].reshape(-1, 2, width)
+    if codec == "mulaw":
+        return MULAW_DECODE[data[:, :, 0]]
+    if width == 1:
+        return (data[:, :, 0].astype(np.int16) - 128) * 256
+    return np.ascontiguousarray(data[:, :, -2:]).view("<i2")[:, :, 0]
+
+
+def filter_reach(rate: int) -> int:
+    """Input frames on either side that one 8 kHz sample is computed from."""
+    return -(-8 * max(rate, 8000) // 8000)
+
+
+def resample_frames(frames: np.ndarray, rate: int, first_frame: int, first_sample: int, n: int) -> np.ndarray:
+    """``n`` samples at 8 kHz, from ``first_sample`` on, of audio whose ``first_frame`` is the first row given.
 
-    ``codec`` is ``pcm16`` or ``mulaw``; ``step`` keeps every n-th frame
-    (decimation from a multiple of 8 kHz).
+    A windowed-sinc low-pass filter removes what 8 kHz audio cannot carry.
+    Beyond the given rows the audio counts as silent.
     """
+    if rate == 8000:
+        at = first_sample - first_frame
+        return frames[at : at + n]
+    reach, cutoff = filter_reach(rate), min(1.0, 8000 / rate)
+    at = np.arange(first_sample, first_sample + n) * rate
+    place = at // 8000 - first_frame
+    taps = np.arange(1 - reach, reach + 1)
+    away = taps - (at % 8000 / 8000)[:, None]
+    weights = np.sinc(cutoff * away) * np.cos(np.pi / 2 * np.clip(away / reach, -1, 1)) ** 2
+    weights /= weights.sum(axis=1, keepdims=True)
+    rows = place[:, None] + taps
+    inside = (rows >= 0) & (rows < len(frames))
+    near = frames[np.where(inside, rows, 0)]
+    out = np.einsum("st,stc->sc", np.where(inside, weights, 0.0), near)
+    return np.clip(np.rint(out), -32768, 32767).astype(np.int16)
+
+
+@F.pandas_udf(T.StructType([T.StructField("left", T.BinaryType()), T.StructField("right", T.BinaryType())]))
+def split_stereo_slice(
+    chunk: pd.Series, codec: pd.Series, width: pd.Series, rate: pd.Series, first_frame: pd.Series, first_sample: pd.Series, n: pd.Series
+) -> pd.DataFrame:
+    """The two tracks of a stereo slice as 8 kHz mu-law bytes (see :func:`resample_frames`)."""
     left, right = [], []
-    for b, c, k in zip(chunk, codec, step):
-        raw = np.frombuffer(bytes(b) if b is not None else b"", dtype=np.uint8)
-        if c == "pcm16":
-            raw = raw[: len(raw) - (len(raw) % 4)]
-            s = raw.view("<i2").reshape(-1, 2)
-        else:
-            raw = raw[: len(raw) - (len(raw) % 2)]
-            s = MULAW_DECODE[raw].reshape(-1, 2)
-        s = s[:: int(k)]
-        left.append(mulaw_encode(s[:, 0]).tobytes())
-        right.append(mulaw_encode(s[:, 1]).tobytes())
+    for b, c, w, *place in zip(chunk, codec, width, rate, first_frame, first_sample, n):
+        samples = resample_frames(linear_frames(bytes(b), c, int(w)), *map(int, place))
+        left.append(mulaw_encode(samples[:, 0]).tobytes())
+        right.append(mulaw_encode(samples[:, 1]).tobytes())
     return pd.DataFrame({"left": left, "right": right})
 
 

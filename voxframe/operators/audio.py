@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.audio import (
-    SLICE_BYTES,
     WAV_MULAW,
     WAV_PCM,
     le_bytes,
@@ -25,6 +24,8 @@ from ..functions.paths import file_name, glob_regex
 
 #: Header bytes that hold the audio's start in nearly all WAV files; longer headers are read from the whole file.
 HEADER_BYTES = 4096
+#: Samples of one slice of a call that is brought to 8 kHz.
+SLICE_SAMPLES = 2048
 
 def matching_files(files: DataFrame, glob: str = "*.wav") -> DataFrame:
     """Files whose name matches ``glob`` (case-sensitive); names starting with '.' never match."""
@@ -246,22 +247,29 @@ def decode_audio(files: DataFrame, to: str = "int16") -> DataFrame:
 def import_stereo_calls(files: DataFrame) -> DataFrame:
     """Stereo WAV calls split into two 8 kHz mu-law legs: track 1 is the agent, track 2 the customer.
 
-    Accepts 16-bit PCM or mu-law stereo at 8 kHz or a whole multiple of it
-    (decimated).  Other files are skipped; :func:`screen_audio` says why.
-    Returns ``path, channel, is_customer, speech, n_bytes``.
+    Accepts mu-law and PCM with 8, 16, 24 or 32 bits at any sample rate.
+    Returns ``path, channel, is_customer, speech, n_bytes, error``.  A usable
+    file gives two rows; any other gives one without audio, whose ``error``
+    says what is wrong with it.
     """
-    region = _data_region(screened(files)).filter(
-        (F.col("wav.channels") == 2) & (F.col("wav.sample_rate") % 8000 == 0) & (F.col("wav.sample_rate") >= 8000)
-    )
-    frame = F.when(F.col("codec") == "pcm16", 4).otherwise(2)
-    step = (F.col("wav.sample_rate") / 8000).cast("int")
-    unit = frame * step
-    # Slices are a whole number of (decimated) frames: 8192 is a multiple of 4 and of 2 * 2**k.
-    region = region.withColumn("_step", step).filter(F.lit(SLICE_BYTES) % unit == 0)
-    parts = region.select(
-        "path", "codec", "_step", F.explode(slices(F.col("content"), F.col("data_off"), F.col("data_len"))).alias("s")
-    ).withColumn("m", split_stereo_slice(F.col("s.chunk"), F.col("codec"), F.col("_step")))
-    legs = parts.select("path", F.col("s.slice_no").alias("slice_no"),
+    checked = screened(files).withColumn("_error", _stereo_error())
+    rate, width = F.col("wav.sample_rate").cast("long"), (F.col("wav.bits") / 8).cast("int")
+    region = _data_region(checked.filter("_error is null")).select("*", rate.alias("_rate"), width.alias("_width"))
+    region = region.withColumn("_frames", F.floor(F.col("data_len") / (2 * F.col("_width"))))
+    region = region.withColumn("_samples", F.ceil(F.col("_frames") * 8000 / F.col("_rate")))
+
+    last = F.greatest(F.ceil(F.col("_samples") / SLICE_SAMPLES) - 1, F.lit(0))
+    margin = F.ceil(8 * F.greatest(F.col("_rate"), F.lit(8000)) / 8000) + 1
+    parts = region.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("slice_no"))
+    parts = parts.withColumn("_first", F.col("slice_no") * SLICE_SAMPLES)
+    parts = parts.withColumn("_n", F.least(F.lit(SLICE_SAMPLES), F.col("_samples") - F.col("_first")))
+    parts = parts.withColumn("_from", F.greatest(F.floor(F.col("_first") * F.col("_rate") / 8000) - margin, F.lit(0)))
+    parts = parts.withColumn("_to", F.least(F.ceil((F.col("_first") + F.col("_n")) * F.col("_rate") / 8000) + margin, F.col("_frames")))
+    frame = 2 * F.col("_width")
+    chunk = F.substring("content", (F.col("data_off") + F.col("_from") * frame + 1).cast("int"), ((F.col("_to") - F.col("_from")) * frame).cast("int"))
+    parts = parts.select("path", "slice_no", "codec", "_width", "_rate", "_from", "_first", "_n", chunk.alias("chunk"))
+    parts = parts.withColumn("m", split_stereo_slice("chunk", "codec", "_width", "_rate", "_from", "_first", "_n"))
+    legs = parts.select("path", "slice_no",
                         F.inline(F.array(
                             F.struct(F.lit(1).alias("channel"), F.col("m.left").alias("b")),
                             F.struct(F.lit(2).alias("channel"), F.col("m.right").alias("b")),
@@ -269,9 +277,23 @@ def import_stereo_calls(files: DataFrame) -> DataFrame:
     joined = legs.groupBy("path", "channel").agg(
         F.expr("listagg(b) within group (order by slice_no)").alias("speech")
     )
-    return joined.select(
+    found = joined.select(
         "path", F.col("channel").cast("int"), (F.col("channel") == 2).alias("is_customer"),
-        "speech", F.octet_length("speech").cast("long").alias("n_bytes"),
+        "speech", F.octet_length("speech").cast("long").alias("n_bytes"), F.lit(None).cast("string").alias("error"),
+    )
+    unusable = checked.filter("_error is not null").select("path", F.col("_error").alias("error"))
+    return found.unionByName(unusable, allowMissingColumns=True)
+
+
+def _stereo_error() -> F.Column:
+    """Why a screened file cannot be split into two legs; null for files that can."""
+    bits, status = F.col("wav.bits"), F.col("status")
+    return (
+        F.when(~status.isin("wav_mulaw", "wav_pcm"), F.concat(F.lit("no mu-law or PCM WAV file: "), status))
+        .when(F.col("wav.data_offset").isNull(), "no audio data")
+        .when(F.col("wav.channels") != 2, "not stereo")
+        .when(F.when(status == "wav_pcm", ~bits.isin(8, 16, 24, 32)).otherwise(bits != 8), F.concat(F.lit("unsupported sample size: "), bits.cast("string")))
+        .when(F.col("wav.sample_rate") <= 0, "no sample rate")
     )
 
 
