@@ -167,3 +167,19 @@ def test_masked_words_next_to_digits(spark):
 
     row = mask_text(spark.createDataFrame([("call 123darn 4567 darned",)], "text string"), ["darn"]).first()
     assert (row.text, row.masked_words) == ("call XXX**** XXXX darned", 1)
+
+
+def test_complete_mode_joins_the_final_results_of_a_reply(spark):
+    parts = [json.loads(x)["results"][0] for x in (
+        res(True, [("good", 0.5, 0.7), ("day", 0.8, 1.0)], [0.9, 0.8], extra_alts=("Good day",), keywords={"day": [{"start_time": 0.8, "end_time": 1.0, "confidence": 0.8}]}),
+        res(False, [("no", 1.1, 1.2)]),
+        res(True, [("sir", 1.5, 1.9)], keywords={"sir": [{"start_time": 1.5, "end_time": 1.9, "confidence": 0.7}]}),
+    )]
+    log = [LISTEN, res(False, [("goo", 0.5, 0.6)], idx=0), json.dumps({"result_index": 0, "results": parts}), json.dumps({"speaker_labels": [lab(0.5, 0, 0.9), lab(1.5, 1, 0.6)]}), LISTEN]
+    table = spark.createDataFrame([("c", i, T0, payload, None) for i, payload in enumerate(log)], SCHEMA)
+    utterance, done = S.decode_reply_log(table, "complete").orderBy("seq").collect()
+    assert (utterance.seq, utterance.utterance_no, utterance.is_final, utterance.text) == (2, 1, True, "good day sir ")
+    assert (utterance.confidence, utterance.start_s, utterance.end_s, utterance.alternatives) == (0.0, 0.5, 1.9, [])
+    assert [(w.word, w.confidence, w.speaker) for w in utterance.words] == [("good", 0.9, 0), ("day", 0.8, -1), ("sir", None, 1)]
+    assert set(utterance.keywords) == {"day", "sir"}
+    assert (done.seq, done.completed) == (4, True)

@@ -287,9 +287,37 @@ def results_from_flow(flow: DataFrame, mode: str = "final", k: int = 3) -> DataF
     return rows.select(*RESULT_COLUMNS)
 
 
+def joined_finals(classified: DataFrame) -> DataFrame:
+    """Make the final results of each reply one utterance: texts joined, words in order, no alternatives.
+
+    Replies without a final result stay as they are.
+    """
+    finals = F.filter(F.col("r.results"), lambda x: x["final"])
+    best = F.transform(finals, lambda x: F.get(x["alternatives"], 0))
+    times = F.flatten(F.transform(best, lambda a: F.coalesce(a["timestamps"], F.array())))
+    confidences = F.flatten(F.transform(best, lambda a: F.transform(F.coalesce(a["timestamps"], F.array()), lambda t, i: F.get(a["word_confidence"], i))))
+    utterance = (
+        F.get(best, 0)
+        .withField("transcript", F.array_join(F.transform(best, lambda a: a["transcript"]), ""))
+        .withField("timestamps", times)
+        .withField("word_confidence", confidences)
+        .withField("confidence", F.lit(0.0))
+    )
+    first = F.get(finals, 0).withField("alternatives", F.array(utterance))
+    results = F.concat(F.array(first), F.slice(finals, 2, F.greatest(F.size(finals), F.lit(1))))  # the others keep their keywords
+    return classified.withColumn("r", F.when(F.size(finals) > 0, F.col("r").withField("results", results)).otherwise(F.col("r")))
+
+
 def decode_reply_log(replies: DataFrame, mode: str = "final", k: int = 3) -> DataFrame:
-    """The full results table of a raw reply log (invalid replies excluded)."""
-    return results_from_flow(reply_flow(classified_replies(replies)), mode, k)
+    """The full results table of a raw reply log (invalid replies excluded).
+
+    ``partial`` keeps interim utterances and ``final`` drops them.  ``complete``
+    drops them too and joins all final results of a reply into one utterance.
+    """
+    classified = classified_replies(replies)
+    if mode == "complete":
+        classified, mode = joined_finals(classified), "final"
+    return results_from_flow(reply_flow(classified), mode, k)
 
 
 def invalid_replies(replies: DataFrame) -> DataFrame:

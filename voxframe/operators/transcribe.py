@@ -44,7 +44,11 @@ class RecognizerOptions:
     speech_sensitivity: float = 0.5
     background_suppression: float = 0.0
     character_insertion_bias: float = 0.0
+    model_version: str = ""
+    language_customization: str = ""
+    acoustic_customization: str = ""
     customization_weight: float | None = None
+    request_logging: bool = False
     max_retry_delay_s: float = 60.0
 
     def checked(self) -> "RecognizerOptions":
@@ -61,6 +65,8 @@ class RecognizerOptions:
                 raise ValueError(f"{name} must be in [0, 1]")
         if not -0.5 <= self.character_insertion_bias <= 1.0:
             raise ValueError("character_insertion_bias must be in [-0.5, 1]")
+        if self.customization_weight is not None and not 0.0 <= self.customization_weight <= 1.0:
+            raise ValueError("customization_weight must be in [0, 1]")
         if self.max_retry_delay_s < 1:
             raise ValueError("max_retry_delay_s must be at least 1")
         return self
@@ -72,6 +78,11 @@ class RecognizerOptions:
             return "final"
         return self.result_mode
 
+    @property
+    def effective_weight(self) -> float | None:
+        """The weight of the customized language model; none without such a model."""
+        return self.customization_weight if self.language_customization else None
+
 
 class ByteCountRecognizer:
     """A stand-in recognizer for dry runs: it recognizes nothing.

@@ -2,8 +2,9 @@
 
 Jobs that must write (packet tables, recordings, event logs, stream
 checkpoints) write below the cluster's shared checkpoint folder, named by the
-``spark.checkpoint.dir`` setting.  A session that names none (a local or test
-session) gets a fresh folder of its own, created once per session.
+``spark.checkpoint.dir`` setting.  A local session that names none gets a
+fresh folder of its own, created once per session; on a cluster, where executors
+would not see such a folder, the setting is required.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         key = id(spark.sparkContext)
         if key not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="voxframe-")
