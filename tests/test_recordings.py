@@ -83,3 +83,33 @@ def test_record_calls_streams_every_leg_whole(spark, data_dir, scratch_dir):
     for key, r in assembled.items():
         assert bytes(back[key].speech) == bytes(r.speech)
         assert (back[key].is_customer, back[key].call_seq) == (r.is_customer, r.call_seq)
+
+
+def test_every_leg_of_a_call_has_its_own_recording(spark):
+    at = [T0 + dt.timedelta(seconds=i) for i in range(3)]
+    call_legs = spark.createDataFrame(
+        [(30, "s#1", at[2]), (10, "s#1", at[0]), (20, "s#1", at[1])], "conn_id bigint, call_id string, first_speech_at timestamp"
+    )
+    packets = spark.createDataFrame(
+        [("s#1", 1, 10, 1, b"a1", False), ("s#1", 2, 20, 2, b"b2", False), ("s#1", 2, 20, 1, b"b1", False),
+         ("s#1", 2, 30, 1, b"c1", False), ("s#1", 2, 30, 1, b"", True)],
+        "call_id string, channel int, conn_id bigint, fragment_no bigint, speech binary, end_of_call boolean",
+    ).selectExpr("*", "conn_id = 30 as is_customer", "'c' as caller_number", "'a' as agent_number", "'g' as call_guid")
+    numbers = spark.createDataFrame([("s#1", 4)], "call_id string, call_seq bigint")
+    got = {r.channel: (bytes(r.speech), r.is_customer, r.call_seq) for r in R.assemble_recordings(packets, call_legs, numbers).collect()}
+    assert got == {1: (b"a1", False, 4), 2: (b"b1b2", False, 4), 3: (b"c1", True, 4)}
+
+
+def test_second_replay_run_adds_nothing_and_speech_is_kept(spark, data_dir, scratch_dir):
+    import os
+
+    from voxframe.plans import recordings as P
+
+    folder = os.path.join(data_dir, "sf0.001")
+    first = P.replay_recordings(spark, folder, out=scratch_dir).count()
+    rejected = spark.read.parquet(f"{scratch_dir}/rejected").count()
+    assert P.replay_recordings(spark, folder, out=scratch_dir).count() == first
+    assert spark.read.parquet(f"{scratch_dir}/rejected").count() == rejected
+    stored = spark.read.parquet(f"{scratch_dir}/packets").filter("source = 'replay'")
+    want = P.replay_packets(spark, folder).agg(F.sum(F.octet_length("speech"))).first()[0]
+    assert want > 0 and stored.agg(F.sum(F.octet_length("speech"))).first()[0] == want

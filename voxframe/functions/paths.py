@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def file_name(path) -> Column:
     return F.regexp_extract(c, r"[^/]*$", 0)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a full URI on the file system where Spark itself would look for it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def glob_regex(glob: str) -> str:
     """Anchored Java regex for a shell glob on a file name (``*``, ``?``, ``[...]``)."""
     out, i = [], 0

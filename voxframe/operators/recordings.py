@@ -7,7 +7,7 @@ hyphens, so names are parsed from the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import file_name
@@ -130,41 +130,35 @@ def replay_packets(files: DataFrame, block: int = 31_457_280) -> DataFrame:
     return data.unionByName(ends)
 
 
-def recorded_legs(packets: DataFrame, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def recorded_legs(packets: DataFrame, call_legs: DataFrame, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The legs to record and their packets, without assembling any bytes.
 
-    Returns ``(legs, audio)``: one row per call and channel with the metadata
-    of the channel's first packet (``call_seq`` from ``numbers``), and the
-    speech packets of that leg up to its end row (``call_id, channel,
-    fragment_no, speech``).  When a later leg shares a channel with an earlier
-    one (a third leg of a call), the recording is the leg of the channel's
-    first packet, so two legs' audio is never interleaved.
+    Returns ``(legs, audio)``: one row per speaking leg with the metadata of
+    its first packet (``call_seq`` from ``numbers``), and the leg's speech
+    packets (``call_id, channel, fragment_no, speech``).  ``channel`` numbers
+    the legs of a call from 1 in the order they began to speak, so a third leg
+    has a recording of its own and no recording mixes two legs.
     """
-    data = packets.filter(~F.col("end_of_call"))
-    first = F.struct("is_customer", "caller_number", "agent_number", "call_guid", "conn_id")
-    heads = data.groupBy("call_id", "channel").agg(F.min_by(first, F.struct("fragment_no", "conn_id")).alias("m"))
+    in_call = Window.partitionBy("call_id").orderBy("first_speech_at", "conn_id")
+    channels = call_legs.select("conn_id", F.row_number().over(in_call).alias("channel"))
+    data = packets.filter(~F.col("end_of_call")).drop("channel").join(channels, "conn_id")
+    first = F.struct("is_customer", "caller_number", "agent_number", "call_guid")
+    heads = data.groupBy("call_id", "channel").agg(F.min_by(first, "fragment_no").alias("m"))
     legs = heads.join(numbers.select("call_id", "call_seq"), "call_id", "left").select(
-        "call_id", "channel", "m.conn_id", "m.is_customer", "m.caller_number", "m.agent_number", "m.call_guid",
+        "call_id", "channel", "m.is_customer", "m.caller_number", "m.agent_number", "m.call_guid",
         F.col("call_seq").cast("long"),
     )
-    ends = packets.filter("end_of_call").groupBy("conn_id").agg(F.min("fragment_no").alias("_end_no"))
-    audio = (
-        data.join(legs.select("call_id", "channel", "conn_id"), ["call_id", "channel", "conn_id"], "left_semi")
-        .join(ends, "conn_id", "left")
-        .filter(F.col("_end_no").isNull() | (F.col("fragment_no") <= F.col("_end_no")))
-        .select("call_id", "channel", "fragment_no", "speech")
-    )
-    return legs, audio
+    return legs, data.select("call_id", "channel", "fragment_no", "speech")
 
 
-def assemble_recordings(packets: DataFrame, numbers: DataFrame) -> DataFrame:
-    """One recording per call and channel: the metadata and bytes of :func:`recorded_legs` as one row.
+def assemble_recordings(packets: DataFrame, call_legs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """One recording per speaking leg: the metadata and bytes of :func:`recorded_legs` as one row.
 
     The bytes of a leg are concatenated with an ordered ``listagg``, so a leg
-    must fit in one value; the recording job itself streams legs to files
+    must fit in one value; jobs that store recordings as files stream them
     instead (see :func:`voxframe.sinks.recordings.stream_recordings`).
     """
-    legs, audio = recorded_legs(packets, numbers)
+    legs, audio = recorded_legs(packets, call_legs, numbers)
     joined = audio.groupBy("call_id", "channel").agg(
         F.expr("listagg(speech) within group (order by fragment_no)").alias("speech")
     )

@@ -9,8 +9,10 @@ from ..operators import audio as A
 from ..operators import calls as C
 from ..operators import recordings as R
 from ..runtime import run_folder
+from ..sinks.recordings import stream_recordings
 from ..sinks.recordings import write_recordings as _write
-from ..sources.tables import read_table
+from ..sinks.tables import write_packets
+from ..sources.tables import read_table, stored_table
 from . import gateway
 
 MERGED_COLUMNS = ["call_id", "channel", "fragment_no", "end_of_call", "bytes_so_far", "source"]
@@ -62,15 +64,18 @@ def _replayed(spark: SparkSession, folder: str, block: int) -> DataFrame:
 
 
 def merge_packet_feeds(live: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Union all of live and replayed packets with a ``source`` column."""
-    return live.select(*MERGED_COLUMNS[:-1], F.lit("live").alias("source")).unionByName(
-        replayed.select(*MERGED_COLUMNS[:-1], F.lit("replay").alias("source"))
+    """Union all of live and replayed packets, speech included, with a ``source`` column.
+
+    Replayed packets have no connection, time or call start; those are null.
+    """
+    return live.select(*C.PACKET_COLUMNS, F.lit("live").alias("source")).unionByName(
+        replayed.drop("session_id", "call_seq").withColumn("source", F.lit("replay")), allowMissingColumns=True
     )
 
 
 def merge_feeds(spark: SparkSession, folder: str, block: int = 31_457_280) -> DataFrame:
     """Live and replayed packets in one feed."""
-    return merge_packet_feeds(_live_packets(spark, folder), _replayed(spark, folder, block))
+    return merge_packet_feeds(_live_packets(spark, folder), _replayed(spark, folder, block)).select(*MERGED_COLUMNS)
 
 
 def replay_recordings(
@@ -79,30 +84,51 @@ def replay_recordings(
     """The replay job: check requests, read and cut accepted recordings, merge into the feed.
 
     Rejected requests are written to ``<out>/rejected`` with what they miss;
-    the merged feed is appended to ``<out>/packets``.  Requests listed twice
-    are handled once.  Returns the appended feed.
+    the merged feed is appended to the packet table ``<out>/packets``.  Requests
+    already replayed there and packets already stored are left out, so running
+    again adds only what is new.  Returns the whole packet table's feed columns.
     """
     out = out or run_folder(spark, "replay")
-    files = _files(spark, folder)
-    R.replayable_calls(files).filter(~F.col("accepted")).write.mode("append").parquet(f"{out}/rejected")
-    merged = merge_packet_feeds(_live_packets(spark, folder), _replayed(spark, folder, block))
-    merged.write.mode("append").parquet(f"{out}/packets")
-    return spark.read.parquet(f"{out}/packets").select(*MERGED_COLUMNS)
+    rejected = R.replayable_calls(_files(spark, folder)).filter(~F.col("accepted"))
+    known = stored_table(spark, f"{out}/rejected", rejected.schema)
+    if known is not None:
+        rejected = rejected.join(known, ["session_id", "missing"], "left_anti").select(rejected.columns)
+    rejected.write.mode("append").parquet(f"{out}/rejected")
+
+    live, replayed = _live_packets(spark, folder), _replayed(spark, folder, block)
+    schema = merge_packet_feeds(live, replayed).schema
+    stored = stored_table(spark, f"{out}/packets", schema)
+    if stored is not None:
+        packet = ["conn_id", "fragment_no", "end_of_call"]
+        live = live.join(stored.filter("source = 'live'").select(packet), packet, "left_anti")
+        replayed = replayed.join(stored.filter("source = 'replay'").select("call_id"), "call_id", "left_anti")
+    write_packets(merge_packet_feeds(live, replayed), f"{out}/packets")
+    return spark.read.schema(schema).parquet(f"{out}/packets").select(*MERGED_COLUMNS)
+
+
+def _call_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Packets, speaking legs and call numbers of the live frame log."""
+    parts = C.call_packets(read_table(spark, folder, "gateway_frames"))
+    return parts["packets"], parts["call_legs"], C.numbered_calls(parts["call_legs"])
 
 
 def assemble_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    """One recording per live call leg."""
-    frames = read_table(spark, folder, "gateway_frames")
-    parts = C.call_packets(frames)
-    numbers = C.numbered_calls(parts["call_legs"])
-    return R.assemble_recordings(parts["packets"], numbers)
+    """One recording per speaking leg of the live calls."""
+    return R.assemble_recordings(*_call_tables(spark, folder))
 
 
 def write_recordings(
     spark: SparkSession, folder: str, out: str | None = None, layout: str = "files"
 ) -> DataFrame:
-    """Assembled recordings stored as metadata JSON and raw audio per leg."""
-    return _write(assemble_recordings(spark, folder), out or run_folder(spark, "recordings"), layout)
+    """Recordings of the live calls stored as metadata JSON and raw audio per leg.
+
+    Files are streamed, so a leg of any length can be written; the Parquet
+    layout holds a leg in one value.  Returns ``file_name, length``.
+    """
+    out = out or run_folder(spark, "recordings")
+    if layout == "files":
+        return stream_recordings(*R.recorded_legs(*_call_tables(spark, folder)), out).select("file_name", "length")
+    return _write(assemble_recordings(spark, folder), out, layout)
 
 
 def record_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -112,12 +138,10 @@ def record_calls(spark: SparkSession, folder: str, out: str | None = None) -> Da
     memory); the metadata files are written beside them.  Files go to ``out``
     (a fresh run folder by default); returns ``call_id, channel, n_bytes``.
     """
-    from ..sinks.recordings import stream_recordings
-
-    frames = read_table(spark, folder, "gateway_frames")
-    parts = C.call_packets(frames)
-    legs, audio = R.recorded_legs(parts["packets"], C.numbered_calls(parts["call_legs"]))
-    return stream_recordings(legs, audio, out or run_folder(spark, "recordings"))
+    written = stream_recordings(*R.recorded_legs(*_call_tables(spark, folder)), out or run_folder(spark, "recordings"))
+    return written.filter(F.col("file_name").endswith("-mulaw.bin")).select(
+        "call_id", "channel", F.col("length").alias("n_bytes")
+    )
 
 
 # Reference SQL (DuckDB dialect) over the raw ``recording_files`` (and
@@ -228,13 +252,17 @@ SELECT session_id || '#replay', channel, nb, true, n, 'replay' FROM chosen
 """
 
 #: Live packets (``live``), global call numbers and the assembled recording of
-#: each call and channel (``recs``): the leg of the channel's first packet, whole.
+#: each speaking leg (``recs``), the legs of a call numbered in the order they began to speak.
 RECORDED_LEGS_CTE = gateway.PACKET_TABLE_CTE + """,
 live AS (
-    SELECT cc.call_id, cc.channel, a.conn_id, cc.is_customer, a.speech, a.end_of_call, a.fragment_no,
+    SELECT cc.call_id, n.channel, a.conn_id, cc.is_customer, a.speech, a.end_of_call, a.fragment_no,
         pa.caller_number, pa.agent_number, cc.call_guid
     FROM allr a
     JOIN cc ON cc.conn_id = a.conn_id
+    JOIN (
+        SELECT conn_id, CAST(row_number() OVER (PARTITION BY call_id ORDER BY first_speech_at, conn_id) AS INTEGER) AS channel
+        FROM cc
+    ) n ON n.conn_id = a.conn_id
     LEFT JOIN parties pa ON pa.conn_id = a.conn_id AND pa.fragment_no = a.fragment_no
         AND pa.end_of_call = a.end_of_call
 ),
@@ -245,7 +273,7 @@ numbers AS (
 firsts AS (
     SELECT call_id, channel, conn_id, is_customer, caller_number, agent_number, call_guid FROM live
     WHERE NOT end_of_call
-    QUALIFY row_number() OVER (PARTITION BY call_id, channel ORDER BY fragment_no, conn_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY fragment_no) = 1
 ),
 joined AS (
     SELECT f.call_id, f.channel, unhex(string_agg(hex(l.speech), '' ORDER BY l.fragment_no)) AS speech

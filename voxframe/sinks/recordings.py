@@ -8,21 +8,35 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.paths import qualified
 from ..operators.recordings import recording_files
 
+#: One row per written file.
+LISTING_SCHEMA = "call_id string, channel int, file_name string, length bigint"
+_LISTING_COLUMNS = ["call_id", "channel", "file_name", "length"]
+
+
+def _open_folder(folder: str):
+    """The file system and path of a qualified folder, created if missing."""
+    from pyarrow import fs as pafs
+
+    if folder.startswith("file:"):
+        filesystem, base = pafs.LocalFileSystem(), folder.removeprefix("file:")
+    else:
+        filesystem, base = pafs.FileSystem.from_uri(folder)
+    filesystem.create_dir(base, recursive=True)
+    return filesystem, base
+
 
 def _write_files(folder: str):
-    """Partition function writing each ``(file_name, content)`` row as one file in ``folder``.
+    """Partition function writing the ``content`` of each row to its ``file_name`` in ``folder``.
 
     Each file is written under a unique temporary name and then moved into
     place, so a retried task (after a lost executor) rewrites the same bytes
     and a reader never sees a partial file.
     """
     def run(batches):
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
-        filesystem.create_dir(base, recursive=True)
+        filesystem, base = _open_folder(folder)
         for pdf in batches:
             lengths = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
@@ -33,7 +47,7 @@ def _write_files(folder: str):
                     out.write(data)
                 filesystem.move(tmp, final)
                 lengths.append(len(data))
-            yield pd.DataFrame({"file_name": pdf["file_name"], "length": pd.Series(lengths, dtype="int64")})
+            yield pdf.assign(length=pd.Series(lengths, dtype="int64", index=pdf.index))[_LISTING_COLUMNS]
 
     return run
 
@@ -48,10 +62,7 @@ def _stream_leg_files(folder: str, suffix: str = "-mulaw.bin"):
     place when the leg ends, so a retried task rewrites it whole.
     """
     def run(batches):
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
-        filesystem.create_dir(base, recursive=True)
+        filesystem, base = _open_folder(folder)
         state = {"key": None, "out": None, "tmp": None, "final": None, "n": 0}
 
         def finish():
@@ -75,28 +86,31 @@ def _stream_leg_files(folder: str, suffix: str = "-mulaw.bin"):
                     state["out"].write(data)
                     state["n"] += len(data)
             if done:
-                yield pd.DataFrame(done, columns=["call_id", "channel", "file_name", "length"])
+                yield pd.DataFrame(done, columns=_LISTING_COLUMNS)
         if state["key"] is not None:
-            yield pd.DataFrame([finish()], columns=["call_id", "channel", "file_name", "length"])
+            yield pd.DataFrame([finish()], columns=_LISTING_COLUMNS)
 
     return run
 
 
+def _listed(written: DataFrame, folder: str) -> DataFrame:
+    """Run the writing tasks once, keep their listing beside the files, and return this run's listing."""
+    path = f"{folder.rstrip('/')}/_listing/{uuid.uuid4().hex}"
+    written.write.parquet(path)
+    return written.sparkSession.read.parquet(path)
+
+
 def stream_recordings(legs: DataFrame, audio: DataFrame, folder: str) -> DataFrame:
     """Store recordings in the four-file layout without assembling any leg in memory.
 
     ``legs`` has one row per leg with the metadata columns of
     :func:`voxframe.operators.recordings.recording_files`; ``audio`` has
     ``call_id, channel, fragment_no, speech`` for the packets of each leg.
-    Returns one row per leg: ``call_id, channel, n_bytes`` (bytes written),
-    from the written listing.
+    Returns one row per written file: ``call_id, channel, file_name, length``.
     """
+    target = qualified(legs.sparkSession, folder)
     meta = recording_files(legs.withColumn("speech", F.lit(None).cast("binary"))).filter(
         F.col("file_name").endswith("-metadata.json")
-    ).select("file_name", "content")
-    listing_path = folder.rstrip("/") + "/_listing"
-    meta.mapInPandas(_write_files(folder), "file_name string, length bigint").write.mode("append").parquet(
-        listing_path + "/metadata"
     )
     ordered = (
         audio.select("call_id", "channel", "fragment_no", "speech")
@@ -104,13 +118,10 @@ def stream_recordings(legs: DataFrame, audio: DataFrame, folder: str) -> DataFra
         .sortWithinPartitions("call_id", "channel", "fragment_no")
         .select("call_id", "channel", "speech")
     )
-    written = ordered.mapInPandas(
-        _stream_leg_files(folder), "call_id string, channel int, file_name string, length bigint"
-    )
-    written.write.mode("append").parquet(listing_path + "/audio")
-    return legs.sparkSession.read.parquet(listing_path + "/audio").select(
-        "call_id", "channel", F.col("length").alias("n_bytes")
+    written = meta.mapInPandas(_write_files(target), LISTING_SCHEMA).unionByName(
+        ordered.mapInPandas(_stream_leg_files(target), LISTING_SCHEMA)
     )
+    return _listed(written, folder)
 
 
 def write_recordings(recordings: DataFrame, folder: str, layout: str = "files") -> DataFrame:
@@ -122,17 +133,15 @@ def write_recordings(recordings: DataFrame, folder: str, layout: str = "files")
     ``layout='parquet'`` writes one Parquet table with the same two rows per leg.
     The returned DataFrame is the written listing, read back.
     """
-    files = recording_files(recordings).select("file_name", "content")
+    files = recording_files(recordings)
     if layout == "parquet":
-        files.write.mode("append").parquet(folder)
+        files.select("file_name", "content").write.mode("append").parquet(folder)
         listing = recordings.sparkSession.read.parquet(folder)
         return listing.select("file_name", F.octet_length("content").cast("long").alias("length"))
     if layout != "files":
         raise ValueError("layout must be 'files' or 'parquet'")
-    written = files.mapInPandas(_write_files(folder), "file_name string, length bigint")
-    listing_path = folder.rstrip("/") + "/_listing"
-    written.write.mode("append").parquet(listing_path)
-    return recordings.sparkSession.read.parquet(listing_path)
+    target = qualified(recordings.sparkSession, folder)
+    return _listed(files.mapInPandas(_write_files(target), LISTING_SCHEMA), folder).select("file_name", "length")
 
 
 def read_written_recordings(spark, folder: str) -> DataFrame:
@@ -150,5 +159,3 @@ def read_written_recordings(spark, folder: str) -> DataFrame:
         )
         .withColumnRenamed("modificationTime", "modification_time")
     )
-
-
