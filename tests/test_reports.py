@@ -102,3 +102,17 @@ def test_mask_text(spark):
     df = spark.createDataFrame([("call 12 or 5551234, damn it", ), ("Damnation DAMN 123",), (None,)], "text string")
     got = [tuple(r) for r in X.mask_text(df, ["damn", "oh my"]).collect()]
     assert got == [("call 12 or XXXXXXX, **** it", 1), ("Damnation **** XXX", 1), (None, 0)]
+
+
+def test_mask_transcripts_takes_a_list_of_any_length(spark):
+    """The replies and phrases are made up for the test."""
+    import json
+
+    said = "oh my DARN 1234 darned word99999 !?x"
+    reply = json.dumps({"result_index": 0, "results": [{"final": True, "alternatives": [{"transcript": said, "confidence": 0.9}]}]})
+    replies = spark.sql("select 'c' as conversation_id, 1L as seq, timestamp'2026-03-02' as ts, cast(null as string) as diagnostic").withColumn("payload", F.lit(reply))
+    terms = spark.range(150_000).selectExpr("id as term_id", "'profanity' as list_name", "concat('word', id) as phrase").unionByName(
+        spark.createDataFrame([(-1, "profanity", " oh my "), (-2, "profanity", "darn"), (-3, "keyword", "darned"), (-4, "profanity", "!?")],
+                              "term_id bigint, list_name string, phrase string"))
+    assert [(r.text, r.masked_words) for r in X.mask_transcripts(replies, terms).collect()] == [
+        ("***** **** 1234 darned ********* !?x".replace("1234", "XXXX"), 3)]

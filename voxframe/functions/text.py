@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -39,30 +40,17 @@ def phrase_pattern(phrases: list[str]) -> str | None:
     return r"(?<![^\W\d_])(?:" + "|".join(parts) + r")(?![^\W\d_])"
 
 
-def mask_matches(pattern: str | None):
-    """A vectorized function masking every character of each match with ``*``.
+@lru_cache(maxsize=1000)
+def _compiled(phrases: tuple[str, ...]) -> re.Pattern | None:
+    pattern = phrase_pattern(list(phrases))
+    return re.compile(pattern, re.IGNORECASE) if pattern else None
 
-    Returns a pandas UDF of ``text -> struct<text, n>``, ``n`` counting matches.
-    """
-    rx = re.compile(pattern, re.IGNORECASE) if pattern else None
-
-    @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n", T.IntegerType())]))
-    def run(texts: pd.Series) -> pd.DataFrame:
-        out, counts = [], []
-        for t in texts:
-            if t is None or rx is None:
-                out.append(t)
-                counts.append(0)
-                continue
-            n = 0
-
-            def star(m):
-                nonlocal n
-                n += 1
-                return "*" * len(m.group(0))
-
-            out.append(rx.sub(star, t))
-            counts.append(n)
-        return pd.DataFrame({"text": out, "n": counts})
-
-    return run
+
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n", T.IntegerType())]))
+def mask_phrases(texts: pd.Series, phrases: pd.Series) -> pd.DataFrame:
+    """Each text with every character of a listed phrase as ``*``, and the number of phrases found."""
+    rows = []
+    for text, listed in zip(texts, phrases):
+        rx = _compiled(tuple(sorted(listed))) if text is not None and listed is not None else None
+        rows.append(rx.subn(lambda m: "*" * len(m[0]), text) if rx else (text, 0))
+    return pd.DataFrame(rows, columns=["text", "n"])

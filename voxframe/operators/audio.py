@@ -336,12 +336,10 @@ def silence_spans(legs: DataFrame, spans: DataFrame) -> DataFrame:
     ``spans`` has ``session_id, channel, start_s, end_s``.  Every leg is
     returned, changed or not; ``n_silenced`` counts positions inside the spans.
     """
-    from ..functions.joins import broadcast_if_small
-
     per_leg = spans.groupBy("session_id", "channel").agg(
         F.array_sort(F.collect_list(F.struct("start_s", "end_s"))).alias("spans")
     )
-    j = legs.join(broadcast_if_small(per_leg), ["session_id", "channel"], "left")
+    j = legs.join(per_leg, ["session_id", "channel"], "left")
     n = F.octet_length("speech").cast("long")
     bounds = F.transform(
         F.coalesce(F.col("spans"), F.array().cast("array<struct<start_s:double,end_s:double>>")),

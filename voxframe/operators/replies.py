@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.reply_schema import (
     KIND_ERROR,
     KIND_IGNORED,
@@ -250,7 +249,7 @@ def keyword_hits(replies: DataFrame, requested: DataFrame) -> DataFrame:
     """Recognizer keyword hits for the requested keywords (one ``keyword`` column), exact match."""
     hits = keyword_hit_rows(result_replies(replies))
     wanted = requested.select(F.col("keyword")).distinct()
-    return hits.join(broadcast_if_small(wanted), "keyword", "left_semi").select(
+    return hits.join(wanted, "keyword", "left_semi").select(
         "conversation_id", "seq", "result_no", "keyword", "hit_no", "start_s", "end_s", "confidence"
     )
 

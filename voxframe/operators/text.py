@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.ordering import global_row_number
-from ..functions.text import fold_text, fold_words, mask_matches, phrase_pattern
+from ..functions.text import fold_text, fold_words, mask_phrases
 from ..functions.timecols import utc_day
 from .replies import ALT0, RES0, _d, result_replies
 
-#: Largest watch list collected to build a masking pattern.
-MAX_LIST_TERMS = 100_000
-
-
 def final_word_arrays(replies: DataFrame) -> DataFrame:
     """Per final result reply: folded words, confidences, starts and ends as parallel arrays."""
     res = result_replies(replies).filter(F.coalesce(RES0()["final"], F.lit(False)))
@@ -42,12 +37,12 @@ def spot_hits(replies: DataFrame, terms: DataFrame, threshold: float = 0.3) -> D
     """Runs of consecutive final words equal to a watch phrase, scored by their weakest word.
 
     Candidate positions come from an equi-join of each word with the phrases
-    starting with it (the watch list is a small checked broadcast); the rest
-    of the phrase is compared in-row against the reply's word array.
+    starting with it; the rest of the phrase is compared in-row against the
+    reply's word array.
     """
     arr = final_word_arrays(replies)
     pos = arr.select("*", F.posexplode("words").alias("i", "w"))
-    ph = broadcast_if_small(watch_phrases(terms))
+    ph = watch_phrases(terms)
     cand = pos.join(ph, pos["w"] == ph["first"], "inner")
     n = F.size("tokens")
     run = F.slice("words", F.col("i") + 1, n)
@@ -134,31 +129,40 @@ def _digit_runs(text):
     return F.regexp_replace(text, run3, "X")
 
 
-def mask_text(df: DataFrame, profanity: list[str], col: str = "text") -> DataFrame:
-    """Digits in runs of three or more become X; listed words become stars; adds ``masked_words``."""
-    masker = mask_matches(phrase_pattern([" ".join(p.split()) for p in profanity]))
-    out = df.withColumn("_m", masker(F.col(col)))  # before digits become letters, which would end a word elsewhere
+def mask_text(df: DataFrame, phrases: Column | list[str], col: str = "text") -> DataFrame:
+    """Digits in runs of three or more become X; listed phrases become stars; adds ``masked_words``.
+
+    ``phrases`` is one list for all rows, or an array column with each row's own.
+    """
+    if isinstance(phrases, list):
+        phrases = F.array(*[F.lit(p) for p in phrases]).cast("array<string>")
+    # Phrases first: a masked digit is a letter, which would end a word elsewhere.
+    out = df.withColumn("_m", mask_phrases(F.col(col), phrases))
     return out.withColumn(col, _digit_runs(F.col("_m.text"))).withColumn("masked_words", F.col("_m.n").cast("int")).drop("_m")
 
 
-def profanity_list(terms: DataFrame) -> list[str]:
-    """The trimmed profanity phrases of a watch list (a small reference table, size checked)."""
-    rows = (
-        terms.filter(F.col("list_name") == "profanity")
-        .select(F.trim("phrase").alias("p"))
-        .distinct()
-        .limit(MAX_LIST_TERMS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LIST_TERMS:
-        raise ValueError("profanity list too large to compile into one pattern")
-    return [r.p for r in rows if r.p]
+def _first_tokens(text: Column) -> Column:
+    """The letter runs and single other characters of a text, in one case, each once."""
+    return F.array_distinct(F.regexp_extract_all(F.upper(F.lower(text)), F.lit(r"\p{L}+|[^\p{L}\s]"), F.lit(0)))
 
 
-def mask_transcripts(replies: DataFrame, terms: DataFrame) -> DataFrame:
-    from .replies import decode_utterances
+def phrases_by_text(texts: DataFrame, phrases: DataFrame, keys: list[str], col: str = "text") -> DataFrame:
+    """Per row of ``texts`` the phrases that may occur in it: ``keys`` and an array ``phrases``.
+
+    A phrase can only match where its first letter run or character stands, so
+    an equi-join on that finds every candidate and the list may have any length.
+    """
+    starts = phrases.select("phrase", F.get(_first_tokens(F.col("phrase")), 0).alias("token"))
+    tokens = texts.select(*keys, F.explode(_first_tokens(F.col(col))).alias("token"))
+    return tokens.join(starts, "token").groupBy(*keys).agg(F.collect_set("phrase").alias("phrases"))
 
-    utt = decode_utterances(replies)
-    return mask_text(utt, profanity_list(terms)).select("conversation_id", "seq", "text", "masked_words")
 
+def mask_transcripts(replies: DataFrame, terms: DataFrame) -> DataFrame:
+    """Utterances with digit runs and the phrases of the ``profanity`` list masked."""
+    from .replies import decode_utterances
 
+    keys = ["conversation_id", "seq"]
+    utterances = decode_utterances(replies).select(*keys, "text")
+    listed = terms.filter(F.col("list_name") == "profanity").select(F.trim("phrase").alias("phrase")).distinct()
+    found = phrases_by_text(utterances, listed, keys)
+    return mask_text(utterances.join(found, keys, "left"), F.col("phrases")).select(*keys, "text", "masked_words")
