@@ -40,6 +40,48 @@ FORMS = (
     (r"(?:{name}) licen[cs]e version v?\d+(?: \d+)*", 0.8),
     (r"(?:{name}) licen[cs]e", 0.6),
 )
+#: A version and what may follow it in a short name.
+VERSION = r"(?: version)?(?: ?v? ?\d+(?: \d+)*)?(?: only| or later| international| unported| generic)?(?: public)?(?: licen[cs]e)?"
+#: Short names that stand for a licence by themselves.
+CLEAR_NAMES = (
+    ("gpl", "(?:gnu )?gpl"), ("lgpl", "(?:gnu )?lgpl"), ("agpl", "(?:gnu )?agpl"), ("gfdl", "(?:gnu )?gfdl"), ("cddl", "cddl"), ("eupl", "eupl"),
+    ("wtfpl", "wtfpl"), ("sspl", "sspl"), ("odbl", "odbl"), ("cc0", "cc0"), ("0bsd", "0bsd"), ("bsd", "bsd [234] clause"), ("bsd", "(?:[234]|two|three|four) clause bsd"),
+    ("cc-by-sa", "cc by sa"), ("cc-by-nc", "cc by nc"), ("cc-by-nd", "cc by nd"), ("cc-by-nc-sa", "cc by nc sa"), ("cc-by-nc-nd", "cc by nc nd"),
+    ("cc-by", "creative commons attribution"), ("cc-by-sa", "creative commons attribution share ?alike"),
+    ("cc-by-nc", "creative commons attribution non ?commercial"), ("cc-by-nd", "creative commons attribution no ?deriv(?:ative)?s?(?: works)?"),
+    ("cc-by-nc-sa", "creative commons attribution non ?commercial share ?alike"), ("cc-by-nc-nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?"),
+)
+#: Short names that mean a licence only where a licence is stated, or with a version such as 2.0 if so marked.
+CONTEXT_NAMES = (
+    ("mit", "mit(?! (?:press|university|media|lab))"), ("apache", "apache(?! (?:software|foundation|spark|hadoop|kafka))"), ("bsd", "bsd"), ("isc", "isc"), ("zlib", "zlib"),
+    ("cpl", "cpl"), ("ms-pl", "ms pl"), ("ms-rl", "ms rl"), ("boost", "bsl 1 0"), ("unlicense", "unlicense"), ("ofl", "(?:sil )?ofl"), ("upl", "upl"), ("busl", "busl"), ("python", "psf"), ("mulan", "mulanpsl"),
+)
+VERSIONED_NAMES = (("mpl", "mpl"), ("epl", "epl"), ("cc-by", "cc by"))
+#: Ways to state a licence by its short name, as in FORMS.
+SHORT_FORMS = (
+    (r"(?:released|licen[cs]ed|distributed|available|provided|published) under (?:an? |the )?(?:terms of )?(?:the )?(?:{name})" + VERSION, 1.0),
+    (r"licen[cs]e[ds]? (?:is |type |name )?(?:the )?(?:{name})" + VERSION, 0.9),
+    (r"(?:{name})(?: ?v? ?\d+(?: \d+)*)? licen[cs]ed?", 0.6),
+)
+#: Sentences that the texts of common licences open with: label, the words they must hold, pattern.
+BODIES = (
+    ("mit", "hereby granted", "permission is hereby granted free of charge(?: to any person obtaining a copy of this software and associated documentation files)?(?! to any person (?:or organization|obtaining a copy))"),
+    ("boost", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("upl", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software associated documentation"),
+    ("ofl", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("hpnd", "hereby granted", "permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose (?:and without fee |is hereby granted without fee|is hereby granted)(?:is hereby granted)?"),
+    ("postgresql", "hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms(?: with or without modification are permitted)?"),
+    ("zlib", "express or implied warranty", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("gpl", "free software", "is free software you can redistribute it and or modify it under the terms of (?:version [0-9] of )?the gnu general public licen[cs]e"),
+    ("lgpl", "free software", "is free software you can redistribute it and or modify it under the terms of (?:version [0-9] of )?the gnu (?:lesser|library) general public licen[cs]e"),
+    ("agpl", "free software", "is free software you can redistribute it and or modify it under the terms of (?:version [0-9] of )?the gnu affero general public licen[cs]e"),
+    ("unlicense", "public domain", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "public domain", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("wtfpl", "verbatim or modified", "everyone is permitted to copy and distribute verbatim or modified copies of this licen[cs]e document"),
+    ("artistic", "conditions under which", "the intent of this document is to state the conditions under which a package may be copied"),
+)
 #: Statements that name no licence: label, the words they must hold, pattern.
 NOTICES = (
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d"),
@@ -47,18 +89,40 @@ NOTICES = (
     ("public-domain", "public domain", "(?:in|into|to) the public domain"),
 )
 #: No rule can match a text that has none of these.
-KEYWORDS = ("licen", "copyright", "rights reserved", "public domain")
+KEYWORDS = (
+    "licen", "copyright", "rights reserved", "public domain", "ed under", "able under", "hereby granted", "redistribution and use", "express or implied warranty", "conditions under which",
+    "gpl", "gfdl", "cddl", "eupl", "wtfpl", "sspl", "odbl", "cc0", "0bsd", "clause", "cc by", "creative commons", "mpl 1", "mpl 2", "mplv", "mpl v", "epl 1", "epl 2", "eplv", "epl v",
+)
 RULE_TYPE = "array<struct<priority int, label string, keyword string, confidence double, pattern string>>"
 
 
+def _identifier_rules() -> list[tuple]:
+    """Rules for SPDX tags: one for the first identifier of an expression, one for those after ``OR`` and ``AND``."""
+    short = (*CLEAR_NAMES, *CONTEXT_NAMES, *VERSIONED_NAMES)
+    known = " ".join(name for _, name in short)
+    names = [*short, *((label, label.replace("-", " ")) for label in FAMILIES if label.replace("-", " ") not in known)]
+    parts = {part for label, _ in names for part in label.split("-")} | {"bsl", "psf", "mulanpsl", "clause", "only", "or", "later", "and", "with", "classpath", "exception", r"\d{1,2}"}
+    word = f"(?:(?:{'|'.join(sorted(parts))}) )"
+    before = f"(?<=spdx license identifier {word}{(word + '?') * 9}(?:or|and) )"  # Java allows no repeated group when looking back
+    tag = "spdx license identifier"
+    return [(label, tag, 1.0, f"{tag} (?:{name}){VERSION}") for label, name in names] + [(label, tag, 1.0, f"(?={name}){before}(?:{name}){VERSION}") for label, name in names]
+
+
 def signature_rules() -> list[dict]:
-    """All rules, first the most specific: every family in every form, then the notices.
+    """All rules, first the most specific: every family in every form, short names, licence texts, then the notices.
 
     A rule's keyword is text that every match holds, so the pattern is tried only where it occurs.
     """
+    short = (*CLEAR_NAMES, *CONTEXT_NAMES, *VERSIONED_NAMES)
     rules = [
-        (label, _keyword(name), confidence, form.replace("{name}", name)) for form, confidence in FORMS for label, name in FAMILIES.items()
-    ] + [(label, keyword, 0.3, pattern) for label, keyword, pattern in NOTICES]
+        *((label, _keyword(name), confidence, form.replace("{name}", name)) for form, confidence in FORMS for label, name in FAMILIES.items()),
+        *_identifier_rules(),
+        *((label, _keyword(name), confidence, form.replace("{name}", name)) for form, confidence in SHORT_FORMS for label, name in short),
+        *((label, keyword, 1.0, pattern) for label, keyword, pattern in BODIES),
+        *((label, _keyword(name), 0.5, f"(?:{name}){VERSION}") for label, name in CLEAR_NAMES),
+        *((label, _keyword(name), 0.5, rf"{name}(?: ?v?[1-4] \d| ?v[1-4])(?: licen[cs]e)?") for label, name in VERSIONED_NAMES),
+        *((label, keyword, 0.3, pattern) for label, keyword, pattern in NOTICES),
+    ]
     names = ("label", "keyword", "confidence", "pattern")
     return [{"priority": i, **dict(zip(names, rule, strict=True))} | {"pattern": whole_words(rule[3])} for i, rule in enumerate(rules)]
 
