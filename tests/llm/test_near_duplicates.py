@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from voxframe.functions.links import connected_groups
@@ -66,6 +67,23 @@ def test_vectors_match_brute_force(spark, groups_of, monkeypatch):
     assert {i: r.n_links for i, r in got.items()} == {i: sum(i in link for link in links) for i in want}
 
 
+@pytest.mark.parametrize("min_cosine", [0.8, 0.93])
+def test_similar_vectors_always_share_a_cell(min_cosine):
+    rng = np.random.default_rng(4)
+    plane = np.linalg.qr(rng.normal(size=(64, 8)))[0].T  # the vectors vary in 8 of 64 directions
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    a, other = unit(rng.normal(size=(4000, 8))), rng.normal(size=(4000, 8))
+    b = min_cosine * a + math.sqrt(1 - min_cosine**2) * unit(other - (other * a).sum(axis=1, keepdims=True) * a)
+    both = np.concatenate([a, b]) @ plane
+    frame = pd.DataFrame({"id": range(8000), "copies": 1, "vector": list(both), "label": 1})
+    placed = pd.concat(vectors._placed({(1, 64): vectors.spherical_kmeans(both, 100)}, min_cosine)([frame]))
+    home, reached = (placed.drop_duplicates("id").set_index("id")[c] for c in ("home", "reached"))
+    assert all(home[i] in reached[i + 4000] or home[i + 4000] in reached[i] for i in range(4000))
+
+
 def test_links_form_groups_in_chains_and_stars(spark, groups_of):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 5000), (None, 1), (7, 6)]
     got = {r.id: r.component_id for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -16,8 +16,6 @@ from ..runtime import materialize
 MAX_SAMPLE = 50_000
 #: Vectors of a cell on average, and of one block of a large cell at most (about).
 CELL_SIZE, BLOCK_SIZE = 2_000, 2_000
-#: A vector is also compared in the cells whose centre is less similar to it than its own by no more than this.
-MARGIN = 0.15
 
 
 def spherical_kmeans(unit: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -54,8 +52,15 @@ def fit_cells(classes: DataFrame) -> dict[tuple, np.ndarray]:
     return {(row.label, row.dim): np.array(row.centres) for row in rows}
 
 
-def _placed(cells: dict[tuple, np.ndarray]):
-    """Give each vector a row for its own cell and for every other cell that it reaches."""
+def _placed(cells: dict[tuple, np.ndarray], min_cosine: float):
+    """Give each vector a row for its own cell and for every other cell that it reaches.
+
+    Vectors at this cosine are at most ``sqrt(2 - 2 * min_cosine)`` apart.  So, for
+    two of them at home in different cells, what each is more similar to its own
+    centre than to the other's adds up to at most that times the distance of the
+    centres.  One of them has no more than half of it, and reaches the other's cell.
+    """
+    half = np.sqrt(max(2 - 2 * min_cosine, 0)) / 2
 
     def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -66,7 +71,8 @@ def _placed(cells: dict[tuple, np.ndarray]):
                 if centres is not None:
                     near = _unit(group["vector"]) @ centres.T
                     home = np.argmax(near, axis=1)
-                    reached = [np.flatnonzero(row >= row.max() - MARGIN).tolist() for row in near]
+                    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+                    reached = [np.flatnonzero(row >= row[own] - half * apart[own] - 1e-6).tolist() for row, own in zip(near, home, strict=True)]
                 rows = group.drop(columns="dim").assign(dim=dim, home=home, reached=reached, cell=reached)
                 yield rows.explode("cell")[["id", "copies", "vector", "label", "dim", "home", "reached", "cell"]]
 
@@ -121,7 +127,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
 
     Equal vectors are one from the start.  The rest are assigned to spherical
     k-means cells; a vector near the border of its cell is also compared in the
-    cells beyond it.  Large cells are cut into blocks, and each pair of blocks is
+    cells beyond it, far enough that no link is lost.  Large cells are cut into blocks, and each pair of blocks is
     one product of two matrices in double precision.  A pair of blocks gives
     counts and one link per vector, never its pairs.
     """
@@ -134,7 +140,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
     classes = materialize(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), spark, "vectors")
 
     kinds = "id long, copies long, vector array<double>, label long, dim int, home int, reached array<int>, cell int"
-    placed = materialize(classes.select("id", "copies", "vector", "label").mapInPandas(_placed(fit_cells(classes)), kinds), spark, "vectors")
+    placed = materialize(classes.select("id", "copies", "vector", "label").mapInPandas(_placed(fit_cells(classes), min_cosine), kinds), spark, "vectors")
     cell = ["label", "dim", "cell"]
     blocks = placed.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("n_blocks"))
     placed = placed.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
