@@ -51,6 +51,19 @@ def test_sample_prefers_target_like_text(spark, make_docs):
     assert sampling.resample(make_docs([]), target).count() == 0
 
 
+def test_long_and_copied_clean_texts_stay(spark, make_docs):
+    # Made up for the test: good prose, each text with names of its own, next to shouted junk.
+    rnd = random.Random(6)
+
+    def prose(n, i):
+        return " ".join(rnd.choice(NEUTRAL) if rnd.random() < 0.9 else f"name{i}x{rnd.randrange(40)}" for _ in range(n))
+
+    good, long, copied = [prose(60, i) for i in range(600)], [prose(6000, 1000 + i) for i in range(5)], [prose(300, 2000)] * 100
+    bad = [text.upper().replace(" ", "!! ") for text in sentences(100, seed=3)]
+    kept = {r.doc_id for r in sampling.resample(make_docs([*good, *long, *copied, *bad]), spark.range(0, 300)).where("kept").collect()}
+    assert set(range(600, 705)) <= kept and not kept & set(range(705, 805))
+
+
 def test_top_k_threshold(spark):
     values = [-(2**40), -5, -5, 0, 3, 3, 3, 2**50]
     table = spark.createDataFrame([(v,) for v in values], "v long")

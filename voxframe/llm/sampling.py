@@ -18,6 +18,8 @@ BUCKETS = 10_000
 REPEAT = BUCKETS - 1
 #: Features of the corpus at large that the target model starts from, so that few target texts say little.
 PRIOR = 100_000
+#: Features from which on a text's length no longer adds to its weight in the draw, so that the floor is one per feature.
+SPAN = 100
 #: Bits of a score that one pass of the top-k search settles.
 DIGIT_BITS = 16
 
@@ -34,46 +36,62 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Feature counts of one partition: of its target texts and of all its texts."""
-    counts = np.zeros((2, BUCKETS), dtype=np.int64)
+    """Feature counts of one partition, each text by its share."""
+    counts = np.zeros(BUCKETS)
     for batch in batches:
         for part in slices(batch, "text"):
             bucket, owner = features(part["text"])
-            target = part["is_target"].to_numpy(zero_copy_only=False).astype(bool)
-            counts[0] += np.bincount(bucket[target[owner]], minlength=BUCKETS)
-            counts[1] += np.bincount(bucket, minlength=BUCKETS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), *map(pa.array, counts)], names=["bucket", "target", "raw"])
+            counts += np.bincount(bucket, weights=part["share"].to_numpy(zero_copy_only=False)[owner], minlength=BUCKETS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], names=["bucket", "n"])
 
 
-def fit_ratio(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
-    """Log ratio of each feature's probability in the target texts to that in all texts.
+def fit_counts(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Feature counts of the target texts and of all texts, where each distinct text counts once.
 
-    Every document is counted; ``target_ids`` (one column of ids) names those of the target.
+    ``target_ids`` (one column of ids) names the documents of the target.
+    """
+    spark = docs.sparkSession
+    ids = target_ids.toDF("id").distinct()
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    keys = materialize(texts.select("id", F.xxhash64("text").alias("key")), spark, "resample")
+
+    def count(some: DataFrame, some_keys: DataFrame) -> np.ndarray:
+        repeated = materialize(some_keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"), spark, "resample")
+        shares = some.withColumn("key", F.xxhash64("text")).join(repeated, "key", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+        counts = np.zeros(BUCKETS)
+        for row in shares.mapInArrow(_count, "bucket long, n double").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+            counts[row.bucket] = round(row.n, 3)  # the same in whatever order the shares are added
+        return counts
+
+    return count(texts.join(ids, "id"), keys.join(ids, "id")), count(texts, keys)
+
+
+def importance(docs: DataFrame, counts: tuple[np.ndarray, np.ndarray] | None, text_column: str = "text") -> DataFrame:
+    """The counted documents with ``log_weight``: how much likelier each whole text is under the target model.
+
+    It is 0 without tokens or counts.  A text's own features are taken out of the
+    counts of all texts first, or a long text would be likely there for holding
+    itself.  ``_draw_weight`` is the same for a text cut to ``SPAN`` features of its kind.
     """
-    ids = target_ids.toDF("id").distinct().withColumn("is_target", F.lit(True))
-    marked = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    raw = marked.select("text", F.lit(False).alias("is_target")).mapInArrow(_count, "bucket long, target long, raw long")
-    target = marked.join(ids, "id").select("text", "is_target").mapInArrow(_count, "bucket long, target long, raw long")
-    sums = raw.select("bucket", F.lit(0).alias("target"), "raw").union(target.select("bucket", "target", F.lit(0)))
-    target_counts, raw_counts = np.zeros(BUCKETS), np.ones(BUCKETS)
-    for row in sums.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).collect():
-        target_counts[row.bucket] += row.target
-        raw_counts[row.bucket] += row.raw
-    share = raw_counts / raw_counts.sum()
-    return np.log((target_counts + PRIOR * share) / (target_counts.sum() + PRIOR)) - np.log(share)
-
-
-def importance(docs: DataFrame, ratio: np.ndarray, text_column: str = "text") -> DataFrame:
-    """The documents with ``log_weight``: how much likelier each whole text is under the target model; 0 without tokens."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_column):
-                bucket, owner = features(part[text_column])
-                total = np.bincount(owner, weights=ratio[bucket], minlength=part.num_rows)
-                yield part.append_column("log_weight", pa.array(total))
-
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("log_weight", T.DoubleType())]))
+                total, size = np.zeros(part.num_rows), np.ones(part.num_rows)
+                if counts:
+                    target, everything = counts
+                    bucket, owner = features(part[text_column])
+                    pair, own = np.unique(owner * BUCKETS + bucket, return_counts=True)
+                    owner, bucket = pair // BUCKETS, pair % BUCKETS
+                    size = np.bincount(owner, weights=own, minlength=part.num_rows)
+                    share = np.maximum(everything[bucket] - own, 0) + 1
+                    share /= np.maximum(everything.sum() - size, 0)[owner] + BUCKETS
+                    ratio = np.log((target[bucket] + PRIOR * share) / (target.sum() + PRIOR)) - np.log(share)
+                    total = np.bincount(owner, weights=own * ratio, minlength=part.num_rows)
+                yield part.append_column("log_weight", pa.array(total)).append_column("_draw_weight", pa.array(total * SPAN / np.maximum(size, SPAN)))
+
+    added = [T.StructField(name, T.DoubleType()) for name in ("log_weight", "_draw_weight")]
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, *added]))
 
 
 def top_k_threshold(scores: DataFrame, column: str, k: int) -> int | None:
@@ -97,31 +115,30 @@ def top_k_threshold(scores: DataFrame, column: str, k: int) -> int | None:
 
 
 def _sample_score(id_column: str, seed: int) -> Column:
-    """Log weight plus Gumbel noise that depends on the id alone, as an integer of equal order."""
+    """Draw weight plus Gumbel noise that depends on the id alone, as an integer of equal order."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_column).cast("string"), F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    return ((F.col("log_weight") - F.log(-F.log(uniform))) * float(1 << 32)).cast("long")
+    return ((F.col("_draw_weight") - F.log(-F.log(uniform))) * float(1 << 32)).cast("long")
 
 
-def draw(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text", floor: float = -8.0, seed: int = 17) -> tuple[np.ndarray, int | None]:
+def draw(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text", floor: float = -8.0, seed: int = 17) -> tuple[tuple[np.ndarray, np.ndarray] | None, int | None]:
     """Fit both models and find the score from which documents are in the sample (None: no document is)."""
-    if target_ids.isEmpty():
-        ratio = np.zeros(BUCKETS)
-    else:
-        ratio = fit_ratio(docs, target_ids, id_column, text_column)
-    scored = importance(docs.select(id_column, text_column), ratio, text_column).select("log_weight", _sample_score(id_column, seed).alias("rank"))
+    counts = None if target_ids.isEmpty() else fit_counts(docs, target_ids, id_column, text_column)
+    scored = importance(docs.select(id_column, text_column), counts, text_column).select("_draw_weight", _sample_score(id_column, seed).alias("rank"))
     scored = materialize(scored, docs.sparkSession, "resample")
-    k = scored.where(F.col("log_weight") >= floor).count()
-    return ratio, top_k_threshold(scored, "rank", k) if k else None
+    k = scored.where(F.col("_draw_weight") >= floor).count()
+    return counts, top_k_threshold(scored, "rank", k) if k else None
 
 
 def resample(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text", floor: float = -8.0, seed: int = 17) -> DataFrame:
     """Mark the documents of a sample that reads like the target texts, drawn without replacement.
 
     Each document's log weight is the log ratio of two hashed n-gram models of
-    its whole text, one of the target texts and one of the whole corpus.  Adding
+    its whole text, one of the target texts and one of the rest of the corpus,
+    where copies count once.  For the draw, the weight of a text of over 100
+    features is scaled to 100, so that long texts are not judged by their length.  Adding
     Gumbel noise and keeping the ``k`` largest sums draws ``k`` documents with
     chances in proportion to their weights.  ``k`` is the number of documents
-    whose log weight is at least ``floor``, so the sample follows the share of
+    whose scaled weight is at least ``floor``, so the sample follows the share of
     fitting text in the corpus instead of a fixed size.
 
     Returns the documents with ``log_weight`` and ``kept``, in place of columns of
@@ -129,7 +146,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id",
     (repeated rows) are kept or dropped together.  Without target texts the two
     models say nothing, and all documents are kept.
     """
-    docs = docs.drop("log_weight", "kept")
-    ratio, least = draw(docs, target_ids, id_column, text_column, floor, seed)
+    docs = docs.drop("log_weight", "_draw_weight", "kept")
+    counts, least = draw(docs, target_ids, id_column, text_column, floor, seed)
     kept = F.lit(False) if least is None else _sample_score(id_column, seed) >= least
-    return importance(docs, ratio, text_column).withColumn("kept", kept)
+    return importance(docs, counts, text_column).withColumn("kept", kept).drop("_draw_weight")
