@@ -40,6 +40,13 @@ def test_documents_match_brute_force(spark, make_docs, groups_of, monkeypatch, s
     assert {i: (row.n_shingles, row.component_id, row.kept) for i, row in got.items()} == {i: (len(sets[i]), want[i], want[i] == i) for i in want}
 
 
+@pytest.mark.parametrize(("size", "shared"), [(5, 4), (10, 8), (200, 160)])
+def test_pairs_at_the_threshold_share_a_band(size, shared):
+    union = np.random.default_rng(8).integers(0, 2**64, (5000, size), dtype=np.uint64)
+    keys = [neardup.band_keys(part.ravel(), np.arange(5001) * part.shape[1], neardup.bands_for(0.8)) for part in (union, union[:, :shared])]
+    assert np.count_nonzero(~(keys[0] == keys[1]).any(axis=1)) <= 2
+
+
 def test_one_document_of_each_group_stays(make_docs):
     text = " ".join(f"w{i}" for i in range(50))
     kept = neardup.drop_near_duplicates(make_docs([text, text + " more", None, "other", text]))

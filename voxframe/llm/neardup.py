@@ -14,8 +14,8 @@ from ..runtime import materialize
 from .tokens import BLANK_SEPARATED, STEP, Tokens, mix, powers, slices
 
 SHINGLE_WORDS = 5
-#: Bands and signature values per band: a pair at similarity 0.85 shares no band once in 20,000 times.
-BANDS, ROWS = 21, 6
+#: Signature values per band, and how seldom a pair at the least similarity may share no band: once in so many times.
+ROWS, MISS_ONCE_IN = 6, 20_000
 
 #: Remaining members of a bucket up to which they are compared pair by pair.
 SMALL_BUCKET = 8
@@ -36,15 +36,30 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.cumsum([0, *map(len, sets)])
 
 
-def band_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+def bands_for(min_similarity: float) -> int:
+    """Bands that let pairs of at least this similarity meet, however few shingles they have.
+
+    A permutation gives both texts the same smallest and largest shingle if both of
+    these, out of ``n`` in either text, are among the shared ones; with few
+    shingles that is less likely than with many.
+    """
+    percent = round(min_similarity * 100)
+    if percent <= 50:
+        raise ValueError("min_similarity must be above 0.5")
+    shared = [(n, -(-percent * n // 100)) for n in range(2, 1000)]
+    same = min([(percent / 100) ** 2, *(k * (k - 1) / (n * (n - 1)) for n, k in shared if k < n)])
+    return int(np.ceil(np.log(MISS_ONCE_IN) / -np.log1p(-(same ** (ROWS // 2))))) if same < 1 else 1
+
+
+def band_keys(shingles: np.ndarray, first: np.ndarray, bands: int) -> np.ndarray:
     """A row of band keys for each set of shingles; no set may be empty.
 
     Each permutation of the hash space gives two signature values, the
     smallest and the largest shingle under it, so half as many permutations
     are evaluated as in plain minwise hashing.
     """
-    factors = mix(np.arange(1, BANDS * ROWS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
-    keys = np.zeros((len(first) - 1, BANDS), dtype=np.uint64)
+    factors = mix(np.arange(1, bands * ROWS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
+    keys = np.zeros((len(first) - 1, bands), dtype=np.uint64)
     for k, factor in enumerate(factors):
         order = shingles * factor
         band = k * 2 // ROWS
@@ -53,23 +68,28 @@ def band_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            shingles, first = shingle_sets(part["text"])
-            sizes = np.diff(first)
-            some = np.flatnonzero(sizes)
-            keys = np.zeros((0, BANDS), np.uint64)
-            digests = np.zeros((2, part.num_rows), np.uint64)
-            if len(some):
-                keys = band_keys(shingles, np.append(first[some], first[-1]))
-                for row, salt in zip(digests, powers(STEP, 3)[1:], strict=True):
-                    row[some] = np.add.reduceat(mix(shingles + salt), first[some])
-            bounds = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part["id"], pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests), pa.ListArray.from_arrays(bounds, keys.ravel().view(np.int64))],
-                names=["id", "n_shingles", "digest_a", "digest_b", "bands"],
-            )
+def _signatures(n_bands: int):
+    """Size, digests and band keys of each text's shingles."""
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                shingles, first = shingle_sets(part["text"])
+                sizes = np.diff(first)
+                some = np.flatnonzero(sizes)
+                keys = np.zeros((0, n_bands), np.uint64)
+                digests = np.zeros((2, part.num_rows), np.uint64)
+                if len(some):
+                    keys = band_keys(shingles, np.append(first[some], first[-1]), n_bands)
+                    for row, salt in zip(digests, powers(STEP, 3)[1:], strict=True):
+                        row[some] = np.add.reduceat(mix(shingles + salt), first[some])
+                bounds = np.concatenate([[0], np.cumsum(np.where(sizes > 0, n_bands, 0))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests), pa.ListArray.from_arrays(bounds, keys.ravel().view(np.int64))],
+                    names=["id", "n_shingles", "digest_a", "digest_b", "bands"],
+                )
+
+    return sign
 
 
 def _similar(min_similarity: float):
@@ -112,7 +132,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = texts.mapInArrow(_signatures, "id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
+    signed = texts.mapInArrow(_signatures(bands_for(min_similarity)), "id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
     signed = materialize(signed, spark, "neardup")
     same = ["digest_a", "digest_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 and id is not null").groupBy(same).agg(F.min("id").alias("class_id"), F.first("bands").alias("bands"))
