@@ -26,6 +26,14 @@ def test_insults_count_and_groups_do_not(spark):
     assert insult > 0.5 > group and abs(group - other) < 0.1 and plain < 0.5
 
 
+def test_examples_are_chosen_before_their_texts_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_EXAMPLES", 5)
+    examples = spark.range(100).select("id", F.lit("word").alias("text"), F.lit(1).alias("label"))
+    got = toxicity.first_examples(examples)
+    assert [r.id for r in got.collect()] == [r.id for r in examples.orderBy(F.xxhash64("id"), "id").limit(5).collect()]
+    assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_toxicity_of_odd_tables(spark, make_docs):
     docs = make_docs([None, "", "word"])
     for labels in ([], [(0, 1)], [(1, None), (2, 0)]):

@@ -95,6 +95,14 @@ def identity_swaps() -> list[tuple[np.ndarray, np.ndarray]]:
     return swaps
 
 
+def first_examples(examples: DataFrame) -> DataFrame:
+    """The examples with the smallest hashed ids, chosen by id so that only their texts are moved."""
+    usable = examples.where("text is not null and label is not null").select("id", "text", F.col("label").cast("long").alias("label"))
+    order = (F.xxhash64("id"), F.col("id"))
+    chosen = usable.select("id").orderBy(*order).limit(MAX_EXAMPLES).distinct()
+    return usable.join(F.broadcast(chosen), "id", "left_semi").orderBy(*order).limit(MAX_EXAMPLES)
+
+
 def fit(examples: DataFrame, swap_penalty: float = 10.0, shrinkage: float = 1e-5, steps: int = 600) -> Model:
     """Learn from ``(id, text, label)`` rows, label 1 meaning toxic.
 
@@ -104,8 +112,7 @@ def fit(examples: DataFrame, swap_penalty: float = 10.0, shrinkage: float = 1e-5
     loss, so the weight goes to the insult, not to the group it is aimed at.
     At most 8,000 examples are used, those with the smallest hashed ids.
     """
-    sample = examples.where("text is not null and label is not null").orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES).select("id", "text", F.col("label").cast("long").alias("label"))
-    sample = materialize(sample.repartition(16), examples.sparkSession, "toxicity")
+    sample = materialize(first_examples(examples).repartition(16), examples.sparkSession, "toxicity")
     n_toxic, n = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     if not 0 < n_toxic < n:
         return Model(np.zeros(0, np.uint64), np.zeros(0), np.log((n_toxic + 0.5) / (n - n_toxic + 0.5)))
