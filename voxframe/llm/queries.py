@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import decontaminate, licenses, neardup, pages, pieces, sampling, token_files, token_store, toxicity, vectors
+from . import (
+    decontaminate,
+    licenses,
+    neardup,
+    pages,
+    pieces,
+    repeats,
+    sampling,
+    spelling,
+    token_files,
+    token_store,
+    toxicity,
+    vectors,
+    whitening,
+)
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +72,18 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by shared word shingles, and which one of each group stays."""
     return neardup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with the spelling that it is probably a slip of."""
+    return spelling.document_spelling(read_table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, and which one of each group stays."""
+    return repeats.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on its strongest principal components, each with unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
