@@ -25,6 +25,7 @@ TABLES = (
     "blob_feed",
     "capacity_limits",
     "watch_terms",
+    "live_replies",
 )
 
 

@@ -177,7 +177,8 @@ def test_complete_mode_joins_the_final_results_of_a_reply(spark):
     )]
     log = [LISTEN, res(False, [("goo", 0.5, 0.6)], idx=0), json.dumps({"result_index": 0, "results": parts}), json.dumps({"speaker_labels": [lab(0.5, 0, 0.9), lab(1.5, 1, 0.6)]}), LISTEN]
     table = spark.createDataFrame([("c", i, T0, payload, None) for i, payload in enumerate(log)], SCHEMA)
-    utterance, done = S.decode_reply_log(table, "complete").orderBy("seq").collect()
+    interim, utterance, done = S.decode_reply_log(table, "complete").orderBy("seq").collect()
+    assert (interim.seq, interim.text, interim.words, interim.is_final) == (1, "", [], True)
     assert (utterance.seq, utterance.utterance_no, utterance.is_final, utterance.text) == (2, 1, True, "good day sir ")
     assert (utterance.confidence, utterance.start_s, utterance.end_s, utterance.alternatives) == (0.0, 0.5, 1.9, [])
     assert [(w.word, w.confidence, w.speaker) for w in utterance.words] == [("good", 0.9, 0), ("day", 0.8, -1), ("sir", None, 1)]

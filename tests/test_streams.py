@@ -13,6 +13,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from voxframe.operators.calls import build_call_packets, complete_calls
+from voxframe.operators.live import cleaned_results, leg_conversations, match_results
 from voxframe.operators.results import decode_reply_log, suppress_false_completions_rows
 from voxframe.plans import gateway, replies, reports, streams
 
@@ -159,3 +160,41 @@ def test_replies_after_pauses_give_the_batch_rows(spark, scratch_dir):
     expected = suppress_false_completions_rows(decode_reply_log(log)).select(*found.columns)
     assert expected.count() == 4  # the completion after an error is a false one
     _same(found, expected)
+
+
+def test_rows_that_land_after_later_ones_were_handled_are_not_lost(spark, scratch_dir):
+    """Made-up replies and frames: a missing row lands, on time, long after the rows behind it were handled."""
+
+    def reply(conversation, seq, minute, **content):
+        return (conversation, seq, START + timedelta(minutes=minute), json.dumps(content), None)
+
+    said = [{"final": True, "alternatives": [{"transcript": "one"}]}]
+    replies_in = [
+        [reply("s-1-1-0", 0, 0, state="listening"), reply("s-1-1-0", 2, 3, error="lost"), reply("x", 0, 10, state="listening")],
+        [reply("x", 1, 30, state="listening")],
+        [reply("x", 2, 50, state="listening")],
+        [reply("s-1-1-0", 1, 52, results=said, result_index=0), reply("s-1-1-0", 3, 53, state="listening"), reply("s-1-1-0", 4, 54, state="listening")],
+    ]
+    frames_in = [
+        [_frame(1, 0, 0, "open"), _frame(1, 1, 0, "text"), _frame(1, 3, 3, "binary"), _frame(7, 0, 10, "open")],
+        [_frame(7, 1, 30, "text", "y"), _frame(7, 2, 30, "binary", "y")],
+        [_frame(7, 3, 50, "binary", "y")],
+        [_frame(1, 2, 52, "binary"), _frame(1, 4, 53, "binary"), _frame(1, 5, 54, "close")],
+    ]
+    frame_schema, reply_schema = "conn_id long, seq long, ts timestamp, kind string, text string, payload binary", "conversation_id string, seq long, ts timestamp, payload string, diagnostic string"
+    frames = spark.createDataFrame([row for batch in frames_in for row in batch], frame_schema)
+    log = spark.createDataFrame([row for batch in replies_in for row in batch], reply_schema)
+    for number, (some_frames, some_replies) in enumerate(zip(frames_in, replies_in, strict=True)):
+        _land(spark, os.path.join(scratch_dir, "frames"), "gateway_frames", some_frames, frame_schema, number)
+        _land(spark, os.path.join(scratch_dir, "replies"), "live_replies", some_replies, reply_schema, number)
+        landed = os.path.join(scratch_dir, "landed")
+        for kind, name in (("frames", "gateway_frames"), ("replies", "live_replies")):
+            os.makedirs(os.path.join(landed, str(number)), exist_ok=True)
+            shutil.copy(os.path.join(scratch_dir, kind, "tables", str(number), f"{name}.parquet"), os.path.join(landed, str(number)))
+        packets = streams.stream_packets(spark, landed, "1 minute", out=os.path.join(scratch_dir, "packets"))
+        calls = streams.stream_calls(spark, landed, "1 minute", out=os.path.join(scratch_dir, "calls"))
+        results = streams.stream_call_results(spark, landed, "1 minute", out=os.path.join(scratch_dir, "results"))
+    _same(packets.drop("seq"), build_call_packets(frames).drop("call_id", "channel", "call_start"))
+    _same(calls, complete_calls(frames))
+    _same(results, match_results(cleaned_results(log), leg_conversations(frames)))
+    assert {(row.seq, row.error, row.completed) for row in results.collect()} == {(1, "lost", False), (4, None, True)}

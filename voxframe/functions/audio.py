@@ -191,3 +191,16 @@ def slices(content: Column, start: Column, length: Column, size: int = SLICE_BYT
             F.substring(content, start + 1 + i * size, F.least(F.lit(size), length - i * size)).alias("chunk"),
         ),
     )
+
+
+@F.pandas_udf(T.BinaryType())
+def mix_slices(first: pd.Series, second: pd.Series) -> pd.Series:
+    """Half the sum of two mu-law slices as 16-bit samples; the shorter one goes on silently."""
+
+    def mix(a: bytes, b: bytes) -> bytes:
+        total = np.zeros(max(len(a), len(b)), dtype=np.int32)
+        for leg in (a, b):
+            total[: len(leg)] += MULAW_DECODE[np.frombuffer(leg, dtype=np.uint8)]
+        return (total // 2).astype("<i2").tobytes()
+
+    return pd.Series([mix(a, b) for a, b in zip(first, second, strict=True)])

@@ -14,6 +14,7 @@ from ..functions.audio import (
     WAV_MULAW,
     WAV_PCM,
     le_bytes,
+    mix_slices,
     slice_summary,
     slices,
     split_stereo_slice,
@@ -318,7 +319,7 @@ def export_call_audio(legs: DataFrame) -> DataFrame:
     )
 
 
-def _span_bounds(start, end, n):
+def span_bounds(start, end, n):
     """0-based [lo, hi) byte positions with ``start <= i/8000 < end``, clipped to [0, n]."""
     def first_at_or_after(t):
         c = F.ceil(t * 8000).cast("long")
@@ -343,7 +344,7 @@ def silence_spans(legs: DataFrame, spans: DataFrame) -> DataFrame:
     n = F.octet_length("speech").cast("long")
     bounds = F.transform(
         F.coalesce(F.col("spans"), F.array().cast("array<struct<start_s:double,end_s:double>>")),
-        lambda s: F.struct(*[c.alias(a) for c, a in zip(_span_bounds(s["start_s"], s["end_s"], n), ("lo", "hi"))]),
+        lambda s: F.struct(*[c.alias(a) for c, a in zip(span_bounds(s["start_s"], s["end_s"], n), ("lo", "hi"))]),
     )
     j = j.withColumn("_b", F.array_sort(F.filter(bounds, lambda b: b["hi"] > b["lo"])))
     silenced = F.aggregate(
@@ -365,3 +366,23 @@ def silence_spans(legs: DataFrame, spans: DataFrame) -> DataFrame:
     return j.select(
         "session_id", "channel", silenced.alias("speech"), covered["n"].cast("long").alias("n_silenced")
     )
+
+
+#: Samples of both legs that are added at once.
+MIX_SLICE = 80_000
+
+
+def mix_call_audio(legs: DataFrame) -> DataFrame:
+    """One playable WAV file per session that has both channel 1 and channel 2, with the two legs mixed."""
+    one, two = (legs.where(F.col("channel") == c).select("session_id", F.col("speech").alias(f"leg_{c}")) for c in (1, 2))
+    length = F.greatest(F.octet_length("leg_1"), F.octet_length("leg_2"))
+    slices = one.join(two, "session_id").select("*", F.explode(F.sequence(F.lit(0), F.floor(length / MIX_SLICE).cast("int"))).alias("slice"))
+    pieces = slices.select("session_id", "slice", *(F.substring(F.col(leg), F.col("slice") * MIX_SLICE + 1, F.lit(MIX_SLICE)).alias(leg) for leg in ("leg_1", "leg_2")))
+    mixed = pieces.select("session_id", "slice", mix_slices("leg_1", "leg_2").alias("samples"))
+    whole = mixed.groupBy("session_id").agg(F.expr("listagg(samples) within group (order by slice)").alias("samples"))
+    n = F.octet_length("samples")
+    header = F.concat(
+        F.lit(b"RIFF"), le_bytes(n + 36, 4), F.lit(b"WAVE"), F.lit(b"fmt "), le_bytes(F.lit(16), 4), le_bytes(F.lit(WAV_PCM), 2), le_bytes(F.lit(1), 2),
+        le_bytes(F.lit(8000), 4), le_bytes(F.lit(16000), 4), le_bytes(F.lit(2), 2), le_bytes(F.lit(16), 2), F.lit(b"data"), le_bytes(n, 4),
+    )
+    return whole.select("session_id", F.concat("session_id", F.lit(".wav")).alias("file_name"), F.concat(header, "samples").alias("wav"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import file_name
+from ..functions.timecols import add_seconds
 
 _META_RE = r"^(.*)-([^-]+)-metadata\.json$"
 _BIN_RE = r"^(.*)-([^-]+)-mulaw\.bin$"
@@ -193,3 +194,50 @@ def recording_files(recordings: DataFrame) -> DataFrame:
             F.struct(F.concat(base, F.lit("-mulaw.bin")).alias("file_name"), F.col("speech").alias("content")),
         )),
     )
+
+
+def silence_request_spans(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each request to silence a part of a call with the recorded legs it names, its times cut to the leg.
+
+    ``reason`` says why a leg's part is rejected (``no_recording``, ``not_a_number``,
+    ``reversed`` or ``outside``); it is null on accepted ones.
+    """
+    legs = read_recordings(files).select("session_id", "channel", (F.octet_length("speech") / 8000.0).alias("lasts"))
+    asked = requests.select("request_id", "session_id", F.col("channel").alias("asked"), "start_s", "end_s")
+    found = asked.join(legs, (asked["session_id"] == legs["session_id"]) & F.coalesce(asked["asked"] == legs["channel"], F.lit(True)), "left").drop(legs["session_id"])
+    start, end = F.coalesce("start_s", F.lit(0.0)), F.coalesce("end_s", "lasts")
+    low, high = F.greatest(start, F.lit(0.0)), F.least(end, F.col("lasts"))
+    reason = (
+        F.when(F.col("lasts").isNull(), "no_recording")
+        .when(F.isnan(start) | F.isnan(end), "not_a_number")
+        .when(start >= end, F.when(F.col("start_s").isNotNull() & F.col("end_s").isNotNull(), "reversed").otherwise("outside"))
+        .when(low >= high, "outside")
+    )
+    return found.select("request_id", "session_id", F.coalesce("channel", "asked").alias("channel"), low.alias("start_s"), high.alias("end_s"), reason.alias("reason"))
+
+
+def stuck_replays(files: DataFrame, max_age: float = 3600, as_of=None) -> DataFrame:
+    """Accepted replays that wait for a leg nobody can read, once they are ``max_age`` seconds old at ``as_of``.
+
+    ``ended_channels`` are the readable legs with audio: these were sent, and need an
+    end signal.  ``as_of`` is the time of the newest file by default.
+    """
+    name = file_name("path")
+    accepted = replayable_calls(files).where("accepted").select("session_id")
+    asked = files.where(name.endswith(_REQ_SUFFIX)).select(F.expr(f"left({_name_sql()}, length({_name_sql()}) - {len(_REQ_SUFFIX)})").alias("session_id"), "modification_time")
+    started = asked.groupBy("session_id").agg(F.min("modification_time").alias("started_at"))
+    legs = read_recordings(files).select("session_id", "channel", (F.octet_length("speech") > 0).alias("sent"))
+    readable = legs.groupBy("session_id").agg(
+        F.count_distinct(F.when(F.col("channel").isin(1, 2), F.col("channel"))).alias("n_readable"),
+        F.array_sort(F.collect_set(F.when(F.col("sent"), F.col("channel")))).alias("ended_channels"),
+    )
+    waiting = accepted.join(started, "session_id").join(readable, "session_id", "left").where(F.coalesce("n_readable", F.lit(0)) < 2)
+    if as_of is None:
+        as_of = files.agg(F.max("modification_time")).first()[0]
+    due = waiting.select("session_id", add_seconds("started_at", float(max_age)).alias("cancelled_at"), F.coalesce("ended_channels", F.array().cast("array<int>")).alias("ended_channels"))
+    return due.where(F.col("cancelled_at") <= F.lit(as_of).cast("timestamp"))
+
+
+def cancelled_ends(cancelled: DataFrame) -> DataFrame:
+    """The end row of every channel that a cancelled replay has already sent."""
+    return cancelled.select("session_id", F.explode("ended_channels").alias("channel"), F.col("cancelled_at").alias("ts"), F.lit(True).alias("end_of_call"))

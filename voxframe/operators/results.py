@@ -288,24 +288,44 @@ def results_from_flow(flow: DataFrame, mode: str = "final", k: int = 3) -> DataF
 
 
 def joined_finals(classified: DataFrame) -> DataFrame:
-    """Make the final results of each reply one utterance: texts joined, words in order, no alternatives.
+    """Make every result reply one final utterance: texts of its final results joined, words in order, no alternatives.
 
-    Replies without a final result stay as they are.
+    A reply with interim results only gives an empty utterance.
     """
     finals = F.filter(F.col("r.results"), lambda x: x["final"])
     best = F.transform(finals, lambda x: F.get(x["alternatives"], 0))
     times = F.flatten(F.transform(best, lambda a: F.coalesce(a["timestamps"], F.array())))
     confidences = F.flatten(F.transform(best, lambda a: F.transform(F.coalesce(a["timestamps"], F.array()), lambda t, i: F.get(a["word_confidence"], i))))
     utterance = (
-        F.get(best, 0)
+        F.coalesce(F.get(best, 0), ALT0())
         .withField("transcript", F.array_join(F.transform(best, lambda a: a["transcript"]), ""))
         .withField("timestamps", times)
         .withField("word_confidence", confidences)
         .withField("confidence", F.lit(0.0))
     )
-    first = F.get(finals, 0).withField("alternatives", F.array(utterance))
+    interim = RES0().withField("final", F.lit(True)).withField("keywords_result", F.when(F.size(finals) > 0, RES0()["keywords_result"]))
+    first = F.coalesce(F.get(finals, 0), interim).withField("alternatives", F.array(utterance))
     results = F.concat(F.array(first), F.slice(finals, 2, F.greatest(F.size(finals), F.lit(1))))  # the others keep their keywords
-    return classified.withColumn("r", F.when(F.size(finals) > 0, F.col("r").withField("results", results)).otherwise(F.col("r")))
+    is_result = F.col("kind").isin(*RESULT_KINDS)
+    return classified.withColumn("r", F.when(is_result, F.col("r").withField("results", results)).otherwise(F.col("r")))
+
+
+COMPLETE_WORDS = "array<struct<word:string,start_s:double,end_s:double,confidence:double,speaker:int,speaker_confidence:double>>"
+
+
+def complete_reply_log(replies: DataFrame) -> DataFrame:
+    """The reply log in complete mode: one joined utterance per result reply, errors and completions.
+
+    Each utterance waits for its speaker labels like any final one.  Its ``start_s`` is
+    known only if the reply's first result is final.
+    """
+    known_start = F.when(RES0()["final"], _d(F.get(F.get(ALT0()["timestamps"], 0), 1)))
+    flow = reply_flow(joined_finals(classified_replies(replies).withColumn("known_start", known_start)))
+    words = F.transform(aligned_words(F.lit(True), F.col("paired_labels")), lambda w: F.struct(*[w[c].alias(c) for c in ("word", "start_s", "end_s", "confidence", "speaker", "speaker_confidence")]))
+    return flow.where(_is_status() | _is_result()).select(
+        "conversation_id", "seq", "ts", *row_columns(), F.coalesce("known_start", F.lit(0.0)).alias("first_start"),
+        F.when(_is_result(), words).otherwise(F.array().cast(COMPLETE_WORDS)).alias("words"),
+    ).select("conversation_id", "seq", "completed", "ts", "utterance_no", "text", F.col("first_start").alias("start_s"), "end_s", "confidence", "error", "words")
 
 
 def decode_reply_log(replies: DataFrame, mode: str = "final", k: int = 3) -> DataFrame:

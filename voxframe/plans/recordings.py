@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.spans import merged_spans
 from ..operators import audio as A
 from ..operators import calls as C
 from ..operators import recordings as R
-from ..runtime import run_folder
-from ..sinks.recordings import stream_recordings
+from ..runtime import materialize, run_folder
+from ..sinks.recordings import stream_recordings, write_named_files
 from ..sinks.recordings import write_recordings as _write
 from ..sinks.tables import write_packets
 from ..sources.tables import read_table, stored_table
@@ -53,6 +54,42 @@ def silence_spans(spark: SparkSession, folder: str, spans=None) -> DataFrame:
     return A.silence_spans(R.read_recordings(_files(spark, folder)), spans)
 
 
+def silence_spans_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The spans to silence in recorded legs, from the requests: cut to the leg, merged where they overlap or touch.
+
+    Rejected requests are stored with their reason below ``out`` (a fresh run folder by default).
+    """
+    spans = materialize(R.silence_request_spans(read_table(spark, folder, "silence_requests"), _files(spark, folder)), spark, "silence_requests")
+    rejected = spans.where("reason is not null").select("request_id", "session_id", "channel", "reason")
+    rejected.write.mode("append").parquet(f"{out or run_folder(spark, 'silence_spans')}/rejected")
+    return merged_spans(spans.where("reason is null"), ["session_id", "channel"], "start_s", "end_s")
+
+
+def mix_call_audio(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One WAV file per recorded call with both legs mixed.
+
+    Writes the files below ``out`` (a fresh run folder by default), and beside them
+    ``single_legs``: calls of which only one leg is readable.  Returns the files.
+    """
+    out = out or run_folder(spark, "mixed_calls")
+    legs = R.read_recordings(_files(spark, folder))
+    mixed = materialize(A.mix_call_audio(legs), spark, "mixed_calls")
+    write_named_files(mixed.select(F.col("session_id").alias("call_id"), F.lit(0).alias("channel"), "file_name", F.col("wav").alias("content")), f"{out}/files")
+    channels = legs.where("channel in (1, 2)").groupBy("session_id").agg(F.min("channel").alias("channel"), F.count("*").alias("n"))
+    channels.where("n = 1").select("session_id", "channel").write.mode("append").parquet(f"{out}/single_legs")
+    return mixed
+
+
+def cancel_stuck_replays(spark: SparkSession, folder: str, max_age: float = 3600, as_of=None, out: str | None = None) -> DataFrame:
+    """Replays cancelled because a leg of theirs can't be read, and the channels that this ends.
+
+    Writes an end row for every such channel below ``out`` (a fresh run folder by default).
+    """
+    cancelled = materialize(R.stuck_replays(_files(spark, folder), max_age, as_of), spark, "stuck_replays")
+    R.cancelled_ends(cancelled).write.mode("append").parquet(f"{out or run_folder(spark, 'cancelled_replays')}/ends")
+    return cancelled
+
+
 def _live_packets(spark: SparkSession, folder: str) -> DataFrame:
     return C.build_call_packets(read_table(spark, folder, "gateway_frames"))
 
@@ -324,3 +361,16 @@ SELECT session_id, channel, session_id || '-' || CAST(channel AS VARCHAR) || '.w
           || hex(speech)) AS wav
 FROM h
 """
+
+#: Accepted replays with a leg that cannot be read, an hour after their request.
+STUCK_REPLAYS_SQL = RECORDINGS_CTE + """,
+asked AS (
+    SELECT left(regexp_extract(path, '[^/]*$'), -14) AS session_id, min(modification_time) + INTERVAL 1 HOUR AS cancelled_at
+    FROM recording_files WHERE ends_with(path, '.process-mulaw') GROUP BY ALL
+)
+SELECT chk.session_id, cancelled_at,
+    coalesce((SELECT list(channel ORDER BY channel) FROM rec WHERE rec.session_id = chk.session_id AND octet_length(speech) > 0), []) AS ended_channels
+FROM chk JOIN asked ON asked.session_id = chk.session_id
+WHERE len(missing) = 0 AND cancelled_at <= (SELECT max(modification_time) FROM recording_files)
+    AND (SELECT count(*) FROM rec WHERE rec.session_id = chk.session_id AND channel IN (1, 2)) < 2
+"""

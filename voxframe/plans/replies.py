@@ -101,6 +101,19 @@ def decode_reply_log(
     return spark.read.parquet(f"{out}/results").select(*S.RESULT_COLUMNS)
 
 
+def complete_reply_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The reply log in complete mode: joined utterances with words and speakers, errors and completions.
+
+    Appends the results and, with a reason, the invalid replies below ``out`` (a
+    fresh run folder by default); returns the results as written.
+    """
+    out = out or run_folder(spark, "complete_results")
+    results = S.complete_reply_log(_replies(spark, folder))
+    results.write.mode("append").parquet(f"{out}/results")
+    S.invalid_replies(_replies(spark, folder)).write.mode("append").parquet(f"{out}/invalid")
+    return spark.read.schema(results.schema).parquet(f"{out}/results")
+
+
 def suppress_false_completions(spark: SparkSession, folder: str) -> DataFrame:
     """Result rows kept after dropping error-caused completions."""
     return S.suppress_false_completions(_replies(spark, folder))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import audio as A
 from ..operators import calls as C
 from ..operators import results as S
+from ..operators.live import with_conversation
 from ..operators.transcribe import ByteCountRecognizer, RecognizerOptions, transcribe
 from ..runtime import run_folder
 from ..sinks.results import write_results
@@ -60,18 +61,16 @@ def transcribe_live_calls(
 ) -> DataFrame:
     """Frames to packets, each leg's audio to the recognizer, final utterances written per call.
 
-    A leg's conversation id is ``<session>-<occurrence>-<channel>-0``.  Replies
-    and per-call results are appended below ``out`` (a fresh run folder by
+    Every leg has a conversation of its own (see :mod:`voxframe.operators.live`).
+    Replies and per-call results are appended below ``out`` (a fresh run folder by
     default); returns the final utterances as written.
     """
     target = out or run_folder(spark, "live_calls")
-    packets = C.build_call_packets(read_table(spark, folder, "gateway_frames"))
-    conv = F.concat_ws(
-        "-", F.regexp_extract("call_id", r"^(.*)#([^#]*)$", 1), F.regexp_extract("call_id", r"^(.*)#([^#]*)$", 2),
-        F.col("channel").cast("string"), F.lit("0"),
-    )
+    tables = C.gateway_tables(read_table(spark, folder, "gateway_frames"))
+    conversations = with_conversation(tables["call_legs"]).select("conn_id", "conversation_id")
+    packets = C.call_packets(None, tables)["packets"].join(conversations, "conn_id")
     chunks = packets.select(
-        conv.alias("conversation_id"),
+        "conversation_id",
         (F.col("fragment_no") * 2 + F.col("end_of_call").cast("int")).alias("chunk_no"),
         F.when(~F.col("end_of_call"), F.col("speech")).alias("chunk"),
         "ts",

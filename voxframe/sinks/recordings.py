@@ -100,6 +100,11 @@ def _listed(written: DataFrame, folder: str) -> DataFrame:
     return written.sparkSession.read.parquet(path)
 
 
+def write_named_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write the ``content`` of each row to its ``file_name`` in ``folder``; returns the listing."""
+    return _listed(files.mapInPandas(_write_files(qualified(files.sparkSession, folder)), LISTING_SCHEMA), folder)
+
+
 def stream_recordings(legs: DataFrame, audio: DataFrame, folder: str) -> DataFrame:
     """Store recordings in the four-file layout without assembling any leg in memory.
 
