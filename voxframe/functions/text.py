@@ -6,6 +6,7 @@ import re
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,3 +55,29 @@ def mask_phrases(texts: pd.Series, phrases: pd.Series) -> pd.DataFrame:
         rx = _compiled(tuple(sorted(listed))) if text is not None and listed is not None else None
         rows.append(rx.subn(lambda m: "*" * len(m[0]), text) if rx else (text, 0))
     return pd.DataFrame(rows, columns=["text", "n"])
+
+
+def count_edits(before: list[str], after: list[str]) -> tuple[int, int, int]:
+    """Inserted, dropped and changed words of a shortest way from one word list to another.
+
+    Of several shortest ways, one with the fewest changed words counts.  Memory grows
+    with the length of one list only.
+    """
+    step = len(before) + len(after) + 1  # an edit, against which a changed word weighs one more
+    numbers = {word: number for number, word in enumerate(dict.fromkeys([*before, *after]))}
+    target = np.array([numbers[word] for word in after], dtype=np.int64)
+    ahead = np.arange(len(after) + 1) * step
+    cost = ahead.copy()
+    for word in before:
+        new = cost + step
+        new[1:] = np.minimum(new[1:], cost[:-1] + np.where(target == numbers[word], 0, step + 1))
+        cost = np.minimum.accumulate(new - ahead) + ahead
+    edits, changed = divmod(int(cost[-1]), step)
+    inserted = (edits - changed + len(after) - len(before)) // 2
+    return inserted, edits - changed - inserted, changed
+
+
+@F.pandas_udf(T.StructType([T.StructField(c, T.LongType()) for c in ("inserted", "dropped", "changed")]))
+def word_edits(before: pd.Series, after: pd.Series) -> pd.DataFrame:
+    """:func:`count_edits` of each pair of word lists."""
+    return pd.DataFrame([count_edits(list(a), list(b)) for a, b in zip(before, after, strict=True)], columns=["inserted", "dropped", "changed"], dtype="int64")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import word_edits
 from ..operators import audio as A
 from ..operators import calls as C
 from ..operators import results as S
@@ -52,6 +53,44 @@ def transcribe_audio_folder(
     return spark.read.parquet(target)
 
 
+def _transcripts(replies: DataFrame, side: str) -> DataFrame:
+    """Words of the final utterances of each conversation in order, and its first error."""
+    rows = S.decode_reply_log(replies)
+    said = F.array_sort(F.collect_list(F.struct("seq", F.transform("words", lambda w: w["word"]).alias("words"))))
+    whole = rows.groupBy("conversation_id").agg(F.flatten(F.transform(said, lambda x: x["words"])).alias(f"words_{side}"), F.min_by("error", F.when(F.col("error").isNotNull(), F.col("seq"))).alias(f"error_{side}"))
+    return whole
+
+
+def compare_recognizer_options(
+    spark: SparkSession,
+    folder: str,
+    recognizer: Callable = ByteCountRecognizer,
+    before: RecognizerOptions | None = None,
+    after: RecognizerOptions | None = None,
+    glob: str = "*.wav",
+    out: str | None = None,
+) -> DataFrame:
+    """Transcribe the audio files of a folder under two sets of options and compare the words.
+
+    Use it to see what another model version or a customization changes before it goes
+    live.  One row per file: ``path``, the number of words under either set, how many
+    words were ``inserted``, ``dropped`` and ``changed`` between them, the first error
+    under either set, and ``changed_share`` (edits by words of the first set, null without
+    words).  Replies are kept below ``out`` in ``before`` and ``after``.
+    """
+    out = out or run_folder(spark, "compared_options")
+    first, second = (
+        _transcripts(transcribe_audio_folder(spark, folder, recognizer, options, glob, out=f"{out}/{side}"), side) for side, options in (("before", before), ("after", after))
+    )
+    both = first.join(second, "conversation_id", "full").withColumn("edits", word_edits(*(F.coalesce(f"words_{side}", F.array().cast("array<string>")) for side in ("before", "after"))))
+    n_edits = F.col("edits.inserted") + F.col("edits.dropped") + F.col("edits.changed")
+    n_before = F.coalesce(F.size("words_before"), F.lit(0)).cast("long")
+    return both.select(
+        F.col("conversation_id").alias("path"), n_before.alias("n_before"), F.coalesce(F.size("words_after"), F.lit(0)).cast("long").alias("n_after"),
+        "edits.*", "error_before", "error_after", (n_edits / F.nullif(n_before, F.lit(0))).alias("changed_share"),
+    )
+
+
 def transcribe_live_calls(
     spark: SparkSession,
     folder: str,

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """The Parquet table that earlier runs wrote to ``path``, or None before the first one."""
     try:
         return spark.read.schema(schema).parquet(path)
