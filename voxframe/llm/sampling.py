@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..runtime import materialize
-from .tokens import STEP, WORDS_AND_MARKS, Tokens, mix, slices
+from .idfilter import id_filter
+from .tokens import WORDS_AND_MARKS, Tokens, mix, slices
 
 #: Hashed one- and two-token features; the last bucket counts tokens that repeat the one before.
 BUCKETS = 10_000
 REPEAT = BUCKETS - 1
+#: Target documents that the target model is fitted on at most (about).
+MAX_TARGETS = 100_000
 #: Features of the corpus at large that the target model starts from, so that few target texts say little.
 PRIOR = 100_000
 #: Features from which on a text's length no longer adds to its weight in the draw, so that the floor is one per feature.
@@ -36,34 +39,47 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Feature counts of one partition, each text by its share."""
-    counts = np.zeros(BUCKETS)
+    """Feature counts of one partition, each text by its weight."""
+    counts = np.zeros(BUCKETS, dtype=np.int64)
     for batch in batches:
         for part in slices(batch, "text"):
             bucket, owner = features(part["text"])
-            counts += np.bincount(bucket, weights=part["share"].to_numpy(zero_copy_only=False)[owner], minlength=BUCKETS)
+            np.add.at(counts, bucket, part["weight"].to_numpy()[owner])
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], names=["bucket", "n"])
 
 
+def count_features(texts: DataFrame) -> np.ndarray:
+    """How often each feature occurs in a table of ``text`` and ``weight``."""
+    counts = np.zeros(BUCKETS)
+    for row in texts.mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        counts[row.bucket] = row.n
+    return counts
+
+
 def fit_counts(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> tuple[np.ndarray, np.ndarray]:
     """Feature counts of the target texts and of all texts, where each distinct text counts once.
 
-    ``target_ids`` (one column of ids) names the documents of the target.
+    ``target_ids`` (one column of ids) names the documents of the target, of which
+    about ``MAX_TARGETS`` are learned from, chosen by their hashed ids.  All texts are
+    counted where they lie; then one text of each group of copies is counted again
+    and its surplus taken off, so only those texts are moved.  Copies without any
+    id count one by one.
     """
     spark = docs.sparkSession
-    ids = target_ids.toDF("id").distinct()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     keys = materialize(texts.select("id", F.xxhash64("text").alias("key")), spark, "resample")
+    targets = target_ids.toDF("id").distinct()
+    share = min(MAX_TARGETS / max(targets.count(), 1), 1)
+    targets = targets.where(F.shiftrightunsigned(F.xxhash64(F.col("id").cast("string"), F.lit(5)), 11) <= share * 2**53)
 
     def count(some: DataFrame, some_keys: DataFrame) -> np.ndarray:
-        repeated = materialize(some_keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"), spark, "resample")
-        shares = some.withColumn("key", F.xxhash64("text")).join(repeated, "key", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
-        counts = np.zeros(BUCKETS)
-        for row in shares.mapInArrow(_count, "bucket long, n double").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-            counts[row.bucket] = round(row.n, 3)  # the same in whatever order the shares are added
-        return counts
-
-    return count(texts.join(ids, "id"), keys.join(ids, "id")), count(texts, keys)
+        copied = some_keys.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies")).where("copies > 1 and id is not null")
+        copied = materialize(copied, spark, "resample")
+        one_of_each = some.withColumn("key", F.xxhash64("text")).where(id_filter(copied)("id")).join(copied, ["id", "key"]).dropDuplicates(["id", "key"])
+        every = count_features(some.select("text", F.lit(1).cast("long").alias("weight")))
+        return every - count_features(one_of_each.select("text", (F.col("copies") - 1).alias("weight")))
+
+    return count(texts.join(F.broadcast(targets), "id"), keys.join(F.broadcast(targets), "id")), count(texts, keys)
 
 
 def importance(docs: DataFrame, counts: tuple[np.ndarray, np.ndarray] | None, text_column: str = "text") -> DataFrame:
