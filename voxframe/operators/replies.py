@@ -38,18 +38,23 @@ def dedupe_replies(replies: DataFrame) -> DataFrame:
     return replies.repartition("conversation_id").dropDuplicates(["conversation_id", "seq"])
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once a row, however often later steps name them.
+
+    A plain column would be computed again in every filter and projection that uses it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def classify(replies: DataFrame) -> DataFrame:
     """Parsed replies with ``kind``, ``reason`` and the parsed struct ``r``.
 
     Input must be de-duplicated.  Keys are case-sensitive.
     """
-    r = F.from_json("payload", REPLY_SCHEMA)
-    df = replies.withColumn("r", r).withColumn(
-        "_shape", F.expr("schema_of_variant(try_parse_json(payload))")
-    )
+    df = _once(replies, r=F.from_json("payload", REPLY_SCHEMA), _sent=F.expr("try_parse_json(payload)"))
     # Word lists as they were sent: a list of the wrong shape is null once parsed.
     sent = F.expr(
-        "try_variant_get(try_parse_json(payload), '$.results', "
+        "try_variant_get(_sent, '$.results', "
         "'array<struct<alternatives:array<struct<timestamps:string,word_confidence:string>>>>')"
     )
     has_state = F.col("r.state").isNotNull()
@@ -74,7 +79,8 @@ def classify(replies: DataFrame) -> DataFrame:
             | F.exists(F.coalesce(a["word_confidence"], F.array()), lambda t: F.coalesce(F.size(t) != 2, F.lit(True))),
         ),
     )
-    malformed = F.col("_shape").isNull() | ~F.col("_shape").startswith("OBJECT")
+    shape = F.expr("schema_of_variant(_sent)")
+    malformed = shape.isNull() | ~shape.startswith("OBJECT")
     kind = (
         F.when(F.col("payload").isNull(), KIND_IGNORED)
         .when(malformed, KIND_INVALID)
@@ -96,7 +102,7 @@ def classify(replies: DataFrame) -> DataFrame:
         .when(has_labels & (n_present == 1), None)
         .otherwise("mixed")
     )
-    return df.withColumn("kind", kind).withColumn("reason", reason).drop("_shape")
+    return _once(df, kind=kind, reason=reason).drop("_sent")
 
 
 def classified_replies(replies: DataFrame) -> DataFrame:
