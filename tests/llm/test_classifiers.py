@@ -34,6 +34,25 @@ def test_examples_are_chosen_before_their_texts_are_sorted(spark, monkeypatch):
     assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_texts_stay_where_they_are_while_examples_are_chosen(spark, make_docs):
+    docs, labels = make_docs(["word"] * 50), spark.range(50).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        plan = toxicity.labelled_examples(docs, labels)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    joined = plan[plan.index("BroadcastHashJoin"):plan.index("BroadcastExchange")]
+    assert "Exchange" not in joined and "text" in joined
+
+
+def test_each_distinct_text_counts_once(spark, make_docs):
+    texts = ["a b c", "a b c", "a b c", "d e", None, "", "d e", "f"]
+    target, every = sampling.fit_counts(make_docs(texts), spark.range(0, 4))
+    one = {text: np.bincount(sampling.features(pa.array([text]))[0], minlength=sampling.BUCKETS) for text in ("a b c", "d e", "f")}
+    assert (every == sum(one.values())).all() and (target == one["a b c"] + one["d e"]).all()
+
+
 def test_toxicity_of_odd_tables(spark, make_docs):
     docs = make_docs([None, "", "word"])
     for labels in ([], [(0, 1)], [(1, None), (2, 0)]):

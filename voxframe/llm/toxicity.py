@@ -183,9 +183,14 @@ def held_out(id_column: str = "doc_id"):
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, text, label)`` of the labelled documents outside the held-out fifth."""
-    known = labels.select("doc_id", F.col("toxic").alias("label")).where("label is not null").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").join(known.where(~held_out()), "doc_id").select(F.col("doc_id").alias("id"), "text", "label")
+    """``(id, text, label)`` of labelled documents outside the held-out fifth, 8,000 ids at most.
+
+    They are chosen from ids alone, so no text is moved to find them.
+    """
+    known = labels.select("doc_id", F.col("toxic").alias("label")).where("label is not null").dropDuplicates(["doc_id"]).where(~held_out())
+    usable = known.join(docs.where("text is not null").select("doc_id").distinct(), "doc_id")
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").alias("id"), "text", "label")
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
