@@ -32,16 +32,18 @@ FAMILIES = {
     "busl": "business source", "elastic": "elastic", "ipl": "ibm public", "lppl": "latex project public", "qpl": "q public",
     "cecill": "cecill(?: free software)?", "vim": "vim", "json": "json", "curl": "curl", "hpnd": "historical permission notice and disclaimer",
 }
+#: Further numbers of a version, each a whole word.  The match never gives one back, so that a text may hold any number of them.
+NUMBERS = r"(?: \d++(?![^ ]))*+"
 #: Ways to state a licence, strongest first: a pattern around the family's name, and how sure the statement is.
 FORMS = (
-    (r"(?:released|licensed|distributed|available|provided|published) under (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[cs]e(?: version)?(?: v?\d+(?: \d+)*)?", 1.0),
-    (r"subject to (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[cs]e(?: version)?(?: v?\d+(?: \d+)*)?", 0.95),
+    (r"(?:released|licensed|distributed|available|provided|published) under (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[cs]e(?: version)?(?: v?\d+" + NUMBERS + ")?", 1.0),
+    (r"subject to (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[cs]e(?: version)?(?: v?\d+" + NUMBERS + ")?", 0.95),
     (r"licen[cs]e[ds]? (?:is )?(?:the )?(?:{name})(?: licen[cs]e)?", 0.9),
-    (r"(?:{name}) licen[cs]e version v?\d+(?: \d+)*", 0.8),
+    (r"(?:{name}) licen[cs]e version v?\d+" + NUMBERS, 0.8),
     (r"(?:{name}) licen[cs]e", 0.6),
 )
 #: A version and what may follow it in a short name.
-VERSION = r"(?: version)?(?: ?v? ?\d+(?: \d+)*)?(?: only| or later| international| unported| generic)?(?: public)?(?: licen[cs]e)?"
+VERSION = r"(?: version)?(?: ?v? ?\d+" + NUMBERS + r")?(?: only| or later| international| unported| generic)?(?: public)?(?: licen[cs]e)?"
 #: Short names that stand for a licence by themselves.
 CLEAR_NAMES = (
     ("gpl", "(?:gnu )?gpl"), ("lgpl", "(?:gnu )?lgpl"), ("agpl", "(?:gnu )?agpl"), ("gfdl", "(?:gnu )?gfdl"), ("cddl", "cddl"), ("eupl", "eupl"),
@@ -61,7 +63,7 @@ VERSIONED_NAMES = (("mpl", "mpl"), ("epl", "epl"), ("cc-by", "cc by"))
 SHORT_FORMS = (
     (r"(?:released|licen[cs]ed|distributed|available|provided|published) under (?:an? |the )?(?:terms of )?(?:the )?(?:{name})" + VERSION, 1.0),
     (r"licen[cs]e[ds]? (?:is |type |name )?(?:the )?(?:{name})" + VERSION, 0.9),
-    (r"(?:{name})(?: ?v? ?\d+(?: \d+)*)? licen[cs]ed?", 0.6),
+    (r"(?:{name})(?: ?v? ?\d+" + NUMBERS + r")? licen[cs]ed?", 0.6),
 )
 #: Sentences that the texts of common licences open with: label, the words they must hold, pattern.
 BODIES = (
