@@ -4,12 +4,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from voxframe.llm import encode, pieces, token_files, token_store
 
-ODD = [None, "", " ", "a", "  two  blanks ", "line\n\n next\n \n x", "end \t", "<|endoftext|>", "x" * 5000, "中文字 😀 é", "\x1c!\x1c a", "a b", "don't  stop 12 + 3", "\x00", "   ", "!"]
+ODD = [None, "", " ", "a", "  two  blanks ", "line\n\n next\n \n x", "end \t", "<|endoftext|>", "one <|endoftext|> two  <|endoftext|>x", "x" * 5000, "中文字 😀 é", "\x1c!\x1c a", "a b", "don't  stop 12 + 3", "\x00", "   ", "!"]
 
 
 def texts():
@@ -18,9 +19,9 @@ def texts():
     return ODD + ["".join(rnd.choice(parts) for _ in range(rnd.randrange(60))) for _ in range(300)]
 
 
-def library_ids(rows):
+def library_ids(rows, plain):
     tokenizer = Tokenizer.from_file(encode.default_tokenizer())
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in rows]
 
 
@@ -36,7 +37,7 @@ def test_stored_documents_equal_the_library(make_docs, monkeypatch):
     monkeypatch.setattr(token_store, "BLOCK_TOKENS", 700)
     rows, start = texts(), 0
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_store.stored_documents(make_docs(rows).repartition(5)).collect()}
-    for i, ids in enumerate(library_ids(rows)):
+    for i, ids in enumerate(library_ids(rows, plain=False)):
         ids = np.array([*ids, 0], dtype="<u4")
         assert got[i] == (start, len(ids), zlib.crc32(ids.tobytes())), rows[i]
         start += len(ids)
@@ -47,7 +48,7 @@ def test_token_counts_over_block_borders(spark, make_docs, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 64)
     rows = texts()
     got = {r.doc_id: r.n_tokens for r in token_files.document_token_counts(make_docs(rows).repartition(3)).collect()}
-    assert got == {i: len(ids) for i, ids in enumerate(library_ids(rows))}
+    assert got == {i: len(ids) for i, ids in enumerate(library_ids(rows, plain=True))}
     blocks = [(0, 0, [1, 2]), (0, 1, [9, 9, 3]), (0, 2, [4]), (0, 3, [5, 6]), (1, 0, [9])]
     table = spark.createDataFrame([(f, b, np.array(t, "<u2").tobytes()) for f, b, t in blocks], "file int, block int, tokens binary")
     assert sorted(map(tuple, token_files.count_tokens(table, separator=9).collect())) == [(0, 0, 2), (0, 1, 0), (0, 2, 4), (1, 0, 0)]
@@ -60,3 +61,10 @@ def test_pieces_equal_the_library_and_decode(make_docs):
     got = {r.doc_id: r for r in encoded.collect()}
     assert all(got[i].pieces == library.encode(text or "") and got[i].restored for i, text in enumerate(rows))
     assert {r.doc_id: r.text for r in pieces.decode_pieces(encoded).collect()} == {i: text or "" for i, text in enumerate(rows)}
+
+
+def test_long_words_are_not_remembered():
+    encoder = encode.Encoder(encode.default_tokenizer(), plain=True)
+    before = dict(encoder.known)
+    encoder.encode(pa.array(["中文" * 150, "short"]))
+    assert set(encoder.known) - set(before) <= {"short"}

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 
-from .memo import learn, worker_table
+from .memo import forget, learn, worker_table
 
 #: White space as the tokenizer sees it, for use inside a character class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -46,16 +46,17 @@ class Encoder:
 
     A call costs more than the encoding of a word, so new words go to the
     tokenizer many at a time, as one text.  Every token stands for a known number
-    of bytes, which tells where the ids of each word end.
+    of bytes, which tells where the ids of each word end.  With ``plain``, the
+    strings of special tokens are ordinary text; otherwise they get their own ids.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, plain: bool):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.known = worker_table(tokenizer_file)
+        self.known = worker_table(f"{tokenizer_file} {plain}")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -83,5 +84,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian 16-bit integers; none for null."""
         cut = [units(text) if text else [] for text in texts.to_pylist()]
-        learn(self.known, chain.from_iterable(cut), self._ids)
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        passing = learn(self.known, chain.from_iterable(cut), self._ids)
+        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        forget(self.known, passing)
+        return ids

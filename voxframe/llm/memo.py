@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterable
 
 #: Entries that one table holds at most; words met again after a clean-up are computed again.
 MAX_ENTRIES = 1_000_000
+#: Characters of a key that is worth remembering; longer ones, such as text without blanks, seldom come again.
+MAX_KEY = 40
 
 
 def worker_table(name: str) -> dict:
@@ -20,10 +22,11 @@ def worker_table(name: str) -> dict:
     return holder.__dict__.setdefault(name, {})
 
 
-def learn(table: dict, keys: Iterable, compute: Callable[[list], Iterable[tuple]]) -> None:
+def learn(table: dict, keys: Iterable, compute: Callable[[list], Iterable[tuple]]) -> list:
     """Make sure that a table has all keys; the least it keeps is those keys.
 
-    ``compute`` gives pairs of key and value for the keys not met before.
+    ``compute`` gives pairs of key and value for the keys not met before.  Returns
+    the long keys, which the caller gives to :func:`forget` once it has used them.
     """
     keys = set(keys)
     missing = list(keys - table.keys())
@@ -31,3 +34,10 @@ def learn(table: dict, keys: Iterable, compute: Callable[[list], Iterable[tuple]
         for key in table.keys() - keys:
             del table[key]
     table.update(compute(missing))
+    return [key for key in missing if len(key) > MAX_KEY]
+
+
+def forget(table: dict, keys: Iterable) -> None:
+    """Take keys out of a table."""
+    for key in keys:
+        del table[key]

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .memo import learn, worker_table
+from .memo import forget, learn, worker_table
 from .tokens import slices
 
 BLANK = "▁"
@@ -167,8 +167,10 @@ class Pieces:
                 cut.append(UNIT.findall(line))
             else:
                 cut.append([BLANK + word for word in line.split(BLANK)[1:]])
-        learn(self.known, chain.from_iterable(cut), self._ids)
-        return [b"".join(map(self.known.__getitem__, units)) for units in cut]
+        passing = learn(self.known, chain.from_iterable(cut), self._ids)
+        ids = [b"".join(map(self.known.__getitem__, units)) for units in cut]
+        forget(self.known, passing)
+        return ids
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a list of ids, without the blank that encoding puts first."""

@@ -30,7 +30,7 @@ def write_flat(docs: DataFrame, path: str, tokenizer_file: str | None = None) ->
     tokenizer_file = tokenizer_file or default_tokenizer()
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, block = Encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, file, block = Encoder(tokenizer_file, plain=True), TaskContext.get().partitionId(), 0
         rest, ended = bytearray(), []
 
         def row(tokens: bytes, doc_ids: list) -> pa.RecordBatch:

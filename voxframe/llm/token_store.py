@@ -97,7 +97,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str | None = None) -
     tokenizer_file = tokenizer_file or default_tokenizer()
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = Encoder(tokenizer_file, plain=False)
         part, start = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         found: list[bytes] = []
