@@ -51,7 +51,8 @@ def _pairs_of_blocks(words: DataFrame) -> DataFrame:
     rows = words.select("word", "n", F.explode(F.array(F.length("word"), F.length("word") - 1)).alias("span"))
     rows = rows.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("by_start"))
     sizes = rows.groupBy("span").agg(F.ceil(F.count("*") / (2 * CELL_WORDS)).alias("n_cells"))
-    rows = rows.join(sizes, "span").withColumn("cell", F.pmod(F.xxhash64(_half(F.col("word"), F.col("span"), F.col("by_start"))), "n_cells"))
+    # Few rows: a word for each of k lengths takes k * k / 2 letters, so even 100 TB of text have under 15 million lengths.
+    rows = rows.join(F.broadcast(sizes), "span").withColumn("cell", F.pmod(F.xxhash64(_half(F.col("word"), F.col("span"), F.col("by_start"))), "n_cells"))
     cell = ["span", "by_start", "cell"]
     blocks = rows.groupBy(cell).agg(F.ceil(F.greatest(F.count("*") / BLOCK_WORDS, F.count("*") * F.col("span") / BLOCK_LETTERS)).cast("int").alias("n_blocks"))
     rows = rows.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("word", F.lit(1)), "n_blocks").cast("int"))
