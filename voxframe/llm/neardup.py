@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.links import connected_groups
 from ..runtime import materialize
+from .idfilter import id_filter
 from .tokens import BLANK_SEPARATED, STEP, Tokens, mix, powers, slices
 
 SHINGLE_WORDS = 5
@@ -141,7 +142,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = classes.select(F.explode("bands").alias("bucket"), F.col("class_id").alias("id"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(placed.join(shared, "bucket"), spark, "neardup")
-    candidates = materialize(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), spark, "neardup")
+    ids = members.select("id").distinct()
+    candidates = materialize(texts.where(id_filter(ids)("id")).join(ids, "id", "left_semi").dropDuplicates(["id"]), spark, "neardup")
 
     groups = _link(members, candidates, min_similarity)
     classes = classes.select(*same, "class_id").join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
@@ -223,6 +225,10 @@ def _block_links(min_similarity: float):
 
 
 def drop_near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """One document of each group of near duplicates, unchanged."""
-    repeated = near_duplicates(docs, min_similarity=min_similarity).where("not kept").select("doc_id")
-    return docs.join(materialize(repeated, docs.sparkSession, "neardup"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, unchanged.
+
+    Most documents are known to stay without a join, so they are not moved.
+    """
+    repeated = materialize(near_duplicates(docs, min_similarity=min_similarity).where("not kept").select("doc_id"), docs.sparkSession, "neardup")
+    may_go = F.coalesce(id_filter(repeated, "doc_id")("doc_id"), F.lit(False))
+    return docs.where(~may_go).union(docs.where(may_go).join(repeated, "doc_id", "left_anti").select(docs.columns))
