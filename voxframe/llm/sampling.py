@@ -104,7 +104,7 @@ def importance(docs: DataFrame, counts: tuple[np.ndarray, np.ndarray] | None, te
                     share /= np.maximum(everything.sum() - size, 0)[owner] + BUCKETS
                     ratio = np.log((target[bucket] + PRIOR * share) / (target.sum() + PRIOR)) - np.log(share)
                     total = np.bincount(owner, weights=own * ratio, minlength=part.num_rows)
-                yield part.append_column("log_weight", pa.array(total)).append_column("_draw_weight", pa.array(total * SPAN / np.maximum(size, SPAN)))
+                yield part.append_column("log_weight", pa.array(total, pa.float64())).append_column("_draw_weight", pa.array(total * SPAN / np.maximum(size, SPAN)))
 
     added = [T.StructField(name, T.DoubleType()) for name in ("log_weight", "_draw_weight")]
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, *added]))
