@@ -8,6 +8,7 @@ no earlier stage.  All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxframe.llm import decontaminate, neardup, pieces, sampling, toxicity
 from voxframe.runtime import materialize
@@ -23,7 +24,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep a sample that reads like the documents labelled as good."""
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return sampling.resample(docs, good).where("kept").select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]  # out of the way of the columns that sampling adds
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *others).alias("others"))
+    kept = sampling.resample(packed, good).where("kept")
+    return kept.select(*[F.col("others")[c].alias(c) if c in others else c for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
