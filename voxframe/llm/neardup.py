@@ -180,11 +180,13 @@ def _link(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFr
     other = small.select("bucket", F.col("id").alias("b"), F.col("component_id").alias("b_component"))
     links = links.union(similar(small.join(other, "bucket").where("component_id < b_component").select(F.col("id").alias("a"), "b")))
 
-    large = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "id").join(texts, "id")
-    sizes = large.groupBy("bucket").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("n_blocks"))
+    lengths = texts.select("id", F.length("text").alias("chars"))
+    large = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "id").join(lengths, "id")
+    sizes = large.groupBy("bucket").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("n_blocks"))
     large = large.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
     fanned = large.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    fanned = fanned.select("bucket", "id", "text", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    fanned = fanned.select("bucket", "id", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    fanned = fanned.join(texts, "id")  # after the joins by bucket, so that the blocks of one bucket are dealt to many tasks
     blocks = fanned.groupBy("bucket", "low", "high").applyInArrow(_block_links(min_similarity), "a long, b long")
     return connected_groups(links.union(materialize(blocks, spark, "neardup")))
 

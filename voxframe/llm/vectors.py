@@ -146,6 +146,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
     placed = placed.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
     partner = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"))
     pairs = partner.withColumn("low", F.least("block", "partner")).withColumn("high", F.greatest("block", "partner"))
+    pairs = pairs.repartition(*cell, "low", "high")  # else all blocks of a cell stay where the join by cell dealt them
     found = pairs.groupBy(*cell, "low", "high").applyInPandas(_compare(min_cosine), "id long, n_links long, other long")
     found = materialize(found, spark, "vectors")
 
