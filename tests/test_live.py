@@ -45,6 +45,26 @@ def test_spoken_numbers_are_silenced(spark, data_dir, folder):
     assert any(row.transcribed for row in found) and all(row.conversation_id in done for row in found if row.transcribed)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_utterance_clips(spark, data_dir, tmp_path, folder):
+    folder = os.path.join(data_dir, folder)
+    frames, said = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("gateway_frames", "live_replies"))
+    audio = collections.defaultdict(dict)
+    for row in speech_packets(frames).collect():
+        audio[row.conn_id][row.seq] = bytes(row.speech)
+    legs = {row.conversation_id: row.conn_id for row in L.leg_conversations(frames).collect()}
+    want = {}
+    for row in replies.decode_utterances(said).where("is_final").collect():
+        if row.conversation_id in legs:
+            packets = audio[legs[row.conversation_id]]
+            whole = np.frombuffer(b"".join(packets[seq] for seq in sorted(packets)), np.uint8)
+            at = np.arange(len(whole)) / 8000
+            want[row.conversation_id, row.seq] = whole[(row.start_s <= at) & (at < row.end_s)].tobytes()
+    found = live.utterance_clips(spark, folder, str(tmp_path)).collect()
+    assert len(found) == len(want) and {(row.conversation_id, row.seq): bytes(row.speech) for row in found} == want
+    assert any(want.values()) and len(list(tmp_path.glob("files/*.wav"))) == sum(map(bool, want.values()))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_complete_mode(spark, data_dir, folder):
     folder = os.path.join(data_dir, folder)

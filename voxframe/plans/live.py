@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import live as L
+from ..operators.audio import wav_from_mulaw
 from ..operators.results import invalid_replies
 from ..runtime import cut, materialize, run_folder
+from ..sinks.recordings import write_named_files
 from ..sources.tables import read_table
 from .gateway import GATEWAY_LEGS_CTE
 from .replies import REPLY_FLOW_CTE
@@ -57,6 +59,23 @@ def redact_call_audio(spark: SparkSession, folder: str, out: str | None = None)
     return L.redacted_legs(packets, legs, transcribed)
 
 
+def utterance_clips(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One audio clip per final utterance of a live call, so that reviewers can compare sound and text.
+
+    Writes a WAV file per clip below ``out`` (a fresh run folder by default), and beside
+    them ``silent``: the utterances without audio.  Returns the clips.
+    """
+    frames, replies = _tables(spark, folder)
+    out = out or run_folder(spark, "clips")
+    clips = materialize(L.utterance_clips(frames, replies, cut(L.leg_conversations(frames))), spark, "utterance_clips")
+    heard = F.octet_length("speech") > 0
+    name = F.concat(F.url_encode("conversation_id"), F.lit("-"), F.col("seq").cast("string"), F.lit(".wav"))
+    files = clips.where(heard).select(F.col("conversation_id").alias("call_id"), F.lit(0).alias("channel"), name.alias("file_name"), wav_from_mulaw("speech").alias("content"))
+    write_named_files(files, f"{out}/files")
+    clips.where(~heard).drop("speech").write.mode("append").parquet(f"{out}/silent")
+    return clips
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 #: Legs with their conversation (``lc``) beside the reply flow over ``live_replies``.
