@@ -12,6 +12,8 @@ import shutil
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from voxframe.operators.calls import build_call_packets, complete_calls
 from voxframe.operators.live import cleaned_results, leg_conversations, match_results
 from voxframe.operators.results import decode_reply_log, suppress_false_completions_rows
@@ -49,6 +51,24 @@ def test_stream_arrival_rate_equals_batch_windows(spark, data_dir):
     _same(streams.stream_arrival_rate(spark, folder).select(*batch.columns), batch)
 
 
+@pytest.mark.parametrize("job", [
+    "stream_arrival_rate",
+])
+def test_tables_of_several_files_give_the_same_rows(spark, data_dir, scratch_dir, job):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in ("gateway_frames", "stt_replies", "live_replies", "audio_files", "recording_files"):
+        table = pq.read_table(os.path.join(folder, f"{name}.parquet"))
+        half = table.num_rows // 2
+        os.makedirs(os.path.join(scratch_dir, f"{name}.parquet"))
+        for number, part in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(part, os.path.join(scratch_dir, f"{name}.parquet", f"part-{number}.parquet"))
+    expected = getattr(streams, job)(spark, folder)
+    assert expected.count()
+    _same(getattr(streams, job)(spark, scratch_dir), expected)
+
+
 def test_stream_packets_restart_from_checkpoint(spark, data_dir, scratch_dir):
     import pyarrow.parquet as pq
 
