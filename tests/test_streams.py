@@ -54,6 +54,7 @@ def test_stream_arrival_rate_equals_batch_windows(spark, data_dir):
 @pytest.mark.parametrize("job", [
     "stream_arrival_rate",
     "stream_call_results",
+    "stream_calls",
 ])
 def test_tables_of_several_files_give_the_same_rows(spark, data_dir, scratch_dir, job):
     import pyarrow.parquet as pq
