@@ -56,6 +56,7 @@ def test_stream_arrival_rate_equals_batch_windows(spark, data_dir):
     "stream_call_results",
     "stream_calls",
     "stream_packets",
+    "stream_utterances",
 ])
 def test_tables_of_several_files_give_the_same_rows(spark, data_dir, scratch_dir, job):
     import pyarrow.parquet as pq
