@@ -58,6 +58,7 @@ def test_stream_arrival_rate_equals_batch_windows(spark, data_dir):
     "stream_packets",
     "stream_utterances",
     "transcribe_live_stream",
+    "watch_files",
 ])
 def test_tables_of_several_files_give_the_same_rows(spark, data_dir, scratch_dir, job):
     import pyarrow.parquet as pq
