@@ -58,7 +58,9 @@ def test_empty_tables(spark, make_docs):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
-def test_vectors_match_brute_force(spark, groups_of, monkeypatch):
+@pytest.mark.parametrize("region_numbers", [1 << 22, 60 * 16, 10 * 16])
+def test_vectors_match_brute_force(spark, groups_of, monkeypatch, region_numbers):
+    monkeypatch.setattr(vectors, "REGION_NUMBERS", region_numbers)
     monkeypatch.setattr(vectors, "CELL_SIZE", 40)
     monkeypatch.setattr(vectors, "BLOCK_SIZE", 25)
     rng = np.random.default_rng(3)
@@ -91,6 +93,13 @@ def test_similar_vectors_always_share_a_cell(min_cosine):
     assert all(home[i] in reached[i + 4000] or home[i + 4000] in reached[i] for i in range(4000))
 
 
+def test_vectors_move_once_for_each_region(spark):
+    points = np.random.default_rng(6).normal(size=(3000, 8))
+    placed = spark.createDataFrame([(i, 1, x.tolist(), 1, 8, i % 30, 0.0) for i, x in enumerate(points)], "id long, copies long, vector array<double>, label long, dim int, home int, near double")
+    cells = {(1, 8): vectors.spherical_kmeans(points / np.linalg.norm(points, axis=1, keepdims=True), 30)}
+    assert vectors._dealt(placed, cells, 0.93).count() == 3000
+
+
 def test_links_form_groups_in_chains_and_stars(spark, groups_of):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 5000), (None, 1), (7, 6)]
     got = {r.id: r.component_id for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}

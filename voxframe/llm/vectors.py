@@ -14,8 +14,10 @@ from ..runtime import materialize
 
 #: Vectors that the cell centres are fitted on at most, over all labels.
 MAX_SAMPLE = 50_000
-#: Vectors of a cell on average, and of one block of a large cell at most (about).
+#: Vectors of a cell on average, and rows of one matrix product at most.
 CELL_SIZE, BLOCK_SIZE = 2_000, 2_000
+#: Numbers in all vectors of one region at most, about: 65,536 vectors of 64 numbers.
+REGION_NUMBERS = 1 << 22
 
 
 def spherical_kmeans(unit: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -52,8 +54,87 @@ def fit_cells(classes: DataFrame) -> dict[tuple, np.ndarray]:
     return {(row.label, row.dim): np.array(row.centres) for row in rows}
 
 
+def _at_home(cells: dict[tuple, np.ndarray]):
+    """Give each vector the number of its cell, and its cosine with the centre of that cell."""
+
+    def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for (label, dim), group in frame.assign(dim=frame["vector"].map(len)).groupby(["label", "dim"]):
+                centres = cells.get((label, dim))
+                if centres is None:
+                    yield group.assign(home=0, near=1.0)
+                else:
+                    near = _unit(group["vector"]) @ centres.T
+                    yield group.assign(home=np.argmax(near, axis=1), near=near.max(axis=1))
+
+    return place
+
+
+def _regions(centres: np.ndarray, counts: np.ndarray, nearest: np.ndarray, room: int, min_cosine: float) -> tuple[list, list]:
+    """Share the cells of a label out to regions of about ``room`` vectors.
+
+    ``nearest`` is each cell's least cosine of a vector with its centre.  Returns
+    ``(first region, number of regions)`` of each cell, and every ``(region, partner)``
+    that can hold the two ends of a link: those with cells whose centres are no
+    further apart than both cells reach plus the length of a link.
+    """
+    groups = spherical_kmeans(centres, min(len(centres), -(-int(counts.sum()) // room)))
+    places, region, filled = [(0, 1)] * len(centres), 0, 0
+    for cell in np.argsort(np.argmax(centres @ groups.T, axis=1), kind="stable"):  # cells near each other share a region
+        n_parts = max(-(-int(counts[cell]) // room), 1)
+        if filled and filled + counts[cell] > room:
+            region, filled = region + 1, 0
+        places[cell] = (region, n_parts)
+        region, filled = (region + n_parts, 0) if n_parts > 1 else (region, filled + counts[cell])
+    cell_of = np.repeat(np.arange(len(places)), [n for _, n in places])
+    region_of = np.concatenate([np.arange(first, first + n) for first, n in places])
+    reach = np.sqrt(np.maximum(2 - 2 * nearest, 0))
+    link = np.sqrt(max(2 - 2 * min_cosine, 0)) + 1e-6
+    partners = []
+    for own in np.unique(region_of):
+        mine = cell_of[region_of == own]
+        apart = np.sqrt(np.maximum(2 - 2 * centres[mine] @ centres.T, 0))
+        close = (apart <= reach[mine][:, None] + reach + link).any(axis=0)
+        partners += [(int(own), int(other)) for other in np.unique(region_of[close[cell_of]])]
+    return places, partners
+
+
+def _dealt(placed: DataFrame, cells: dict[tuple, np.ndarray], min_cosine: float) -> DataFrame:
+    """Vectors with their ``region``, once for each ``partner`` region that they are compared with."""
+    spark = placed.sparkSession
+    sizes = placed.groupBy("label", "dim", "home").agg(F.count("*").alias("n"), F.min("near").alias("near"))
+    large = sizes.where(F.col("n") * F.col("dim") > REGION_NUMBERS)
+    several = spark.createDataFrame([(int(label), int(dim)) for (label, dim), centres in cells.items() if len(centres) > 1], "label long, dim int")
+    wanted = sizes.join(F.broadcast(several), ["label", "dim"], "left_semi").union(large).distinct().toPandas()
+    places, partners = [], []
+    for (label, dim), group in wanted.groupby(["label", "dim"]):
+        centres = cells.get((label, dim), np.eye(1, dim))
+        counts, nearest = np.zeros(len(centres)), np.ones(len(centres))
+        counts[group["home"]], nearest[group["home"]] = group["n"], group["near"]
+        firsts, pairs = _regions(centres, counts, nearest, max(REGION_NUMBERS // int(dim), 1), min_cosine)
+        places += [(int(label), int(dim), home, *place) for home, place in enumerate(firsts)]
+        partners += [(int(label), int(dim), *pair) for pair in pairs]
+    places = spark.createDataFrame(places, "label long, dim int, home int, first int, n_parts int")
+    partners = spark.createDataFrame(partners, "label long, dim int, region int, partner int")
+    part = F.pmod(F.xxhash64("id"), F.coalesce("n_parts", F.lit(1)))
+    dealt = placed.join(F.broadcast(places), ["label", "dim", "home"], "left").withColumn("region", (F.coalesce("first", F.lit(0)) + part).cast("int"))
+    dealt = dealt.join(F.broadcast(partners), ["label", "dim", "region"], "left").withColumn("partner", F.coalesce("partner", "region"))
+    return dealt.select("label", "dim", F.least("region", "partner").alias("low"), F.greatest("region", "partner").alias("high"), "region", "home", "id", "copies", "vector")
+
+
+def _merge(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join groups, each named by its smallest member, along the links from ``a`` to ``b``."""
+    while (group[a] != group[b]).any():
+        ends = group[a], group[b]
+        for end in ends:
+            np.minimum.at(group, end, np.minimum(*ends))
+        while (group[group] != group).any():
+            group = group[group]
+    return group
+
+
 def _placed(cells: dict[tuple, np.ndarray], min_cosine: float):
-    """Give each vector a row for its own cell and for every other cell that it reaches.
+    """Give each vector its own cell and every cell that it reaches.
 
     Vectors at this cosine are at most ``sqrt(2 - 2 * min_cosine)`` apart.  So, for
     two of them at home in different cells, what each is more similar to its own
@@ -65,53 +146,60 @@ def _placed(cells: dict[tuple, np.ndarray], min_cosine: float):
     def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for (label, dim), group in frame.assign(dim=frame["vector"].map(len)).groupby(["label", "dim"]):
-                centres = cells.get((label, dim))
-                home = np.zeros(len(group), dtype=int)
-                reached = [[0]] * len(group)
-                if centres is not None:
-                    near = _unit(group["vector"]) @ centres.T
-                    home = np.argmax(near, axis=1)
-                    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-                    reached = [np.flatnonzero(row >= row[own] - half * apart[own] - 1e-6).tolist() for row, own in zip(near, home, strict=True)]
-                rows = group.drop(columns="dim").assign(dim=dim, home=home, reached=reached, cell=reached)
-                yield rows.explode("cell")[["id", "copies", "vector", "label", "dim", "home", "reached", "cell"]]
+                centres = cells[label, dim]
+                near = _unit(group["vector"]) @ centres.T
+                home = np.argmax(near, axis=1)
+                apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+                reached = [np.flatnonzero(row >= row[own] - half * apart[own] - 1e-6) for row, own in zip(near, home, strict=True)]
+                yield group.assign(home=home, reached=reached)
 
     return place
 
 
-def _compare(min_cosine: float):
-    """Links between two blocks of one cell: per vector how many copies it links to, and one link to its group."""
+def _candidates(members: pd.DataFrame, sides: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lists of rows that hold every link between two regions (or within one), each pair of rows once."""
+    home = members["home"].to_numpy()
+    reaches = np.zeros((len(members), home.max() + 1), dtype=bool)
+    for row, reached in enumerate(members["reached"]):
+        reaches[row, reached[reached <= home.max()]] = True
+    rows = [{cell: side[home[side] == cell] for cell in np.unique(home[side])} for side in sides]
+    for cell, left in rows[0].items():
+        for other, right in rows[-1].items():
+            if cell == other:
+                yield left, left if len(sides) == 1 else right
+            elif len(sides) > 1 or cell < other:
+                goes = reaches[left, other]
+                yield left[goes], right
+                yield left[~goes], right[reaches[right, cell]]
+
+
+def _compare(cells: dict[tuple, np.ndarray], min_cosine: float):
+    """Links between two regions, or within one: per vector how many copies it links to, and one link to its group."""
 
     def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        cell, low, high = key[2:]
-        same = low == high
-        left, right = members[members["block"] == low], members[members["block"] == high]
-        if left.empty or right.empty:
-            return pd.DataFrame({"id": [], "n_links": [], "other": []})
-        linked = _unit(left["vector"]) @ _unit(right["vector"]).T >= min_cosine
-        # Two vectors can meet in both their own cells; they count in the one with the lower number.
-        left_home, right_home = left["home"].to_numpy(), right["home"].to_numpy()
-        linked &= (left_home == cell)[:, None] | (right_home == cell)[None, :]
-        for mine, theirs, flip in ((left, right_home, False), (right, left_home, True)):
-            own = mine["home"].to_numpy() == cell
-            for other in np.unique(theirs[theirs < cell]):
-                twice = own & np.array([other in cells for cells in mine["reached"]])
-                linked &= ~(np.outer(theirs == other, twice) if flip else np.outer(twice, theirs == other))
-        if same:
-            np.fill_diagonal(linked, False)
-        ids = [left["id"].to_numpy(), right["id"].to_numpy()]
-        counts = [linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked]
-        group = [ids[0].copy(), ids[1].copy()]
-        far = np.iinfo(np.int64).max
-        while True:  # the smallest id reachable inside this pair of blocks
-            down = np.minimum(group[1], np.where(linked, group[0][:, None], far).min(axis=0))
-            up = np.minimum(group[0], np.where(linked, down[None, :], far).min(axis=1))
-            if (down == group[1]).all() and (up == group[0]).all():
-                break
-            group = [up, down]
-        sides = (0,) if same else (0, 1)
-        found = pd.DataFrame({"id": np.concatenate([ids[s] for s in sides]), "n_links": np.concatenate([counts[s] for s in sides]), "other": np.concatenate([group[s] for s in sides])})
-        return found[found["n_links"] > 0]
+        label, dim, low, high = key
+        members = members.sort_values("id", ignore_index=True)
+        present = np.unique(members["home"])
+        centres = cells[label, dim][present] if (label, dim) in cells else np.eye(1, dim)
+        members = pd.concat(_placed({(label, dim): centres}, min_cosine)([members]))
+        unit, copies, region = _unit(members["vector"]), members["copies"].to_numpy(), members["region"].to_numpy()
+        counts, group = np.zeros(len(members), dtype=np.int64), np.arange(len(members))
+        sides = [np.flatnonzero(region == side) for side in sorted({low, high})]
+        for left, right in _candidates(members, sides):
+            within = left is right
+            for i in range(0, len(left), BLOCK_SIZE):
+                for j in range(i if within else 0, len(right), BLOCK_SIZE):
+                    a, b = left[i : i + BLOCK_SIZE], right[j : j + BLOCK_SIZE]
+                    linked = unit[a] @ unit[b].T >= min_cosine
+                    if within and i == j:
+                        linked = np.triu(linked, 1)
+                    if linked.any():
+                        counts[a] += linked @ copies[b]
+                        counts[b] += copies[a] @ linked
+                        x, y = np.nonzero(linked)
+                        group = _merge(group, a[x], b[y])
+        ids = members["id"].to_numpy()
+        return pd.DataFrame({"id": ids, "n_links": counts, "other": ids[group]})[counts > 0]
 
     return compare
 
@@ -126,34 +214,32 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
     with nothing, nor do vectors of different lengths with each other.
 
     Equal vectors are one from the start.  The rest are assigned to spherical
-    k-means cells; a vector near the border of its cell is also compared in the
-    cells beyond it, far enough that no link is lost.  Large cells are cut into blocks, and each pair of blocks is
-    one product of two matrices in double precision.  A pair of blocks gives
-    counts and one link per vector, never its pairs.
+    k-means cells; a vector near the border of its cell is also compared with the
+    cells beyond it, far enough that no link is lost.  Neighbouring cells form large
+    regions, so that a vector moves once for each region that may hold a link of it,
+    not for each cell.  Two regions are compared by products of blocks in double
+    precision; they give counts and one link per vector, never their pairs.
     """
     spark = vectors.sparkSession
-    exact = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))  # -0.0 becomes 0.0
+    number = "float" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "double"
+    exact = F.transform("embedding", lambda x: x.cast(number) + F.lit(0.0).cast(number))  # -0.0 becomes 0.0
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("label").cast("long").alias("label"), exact.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("usable", F.coalesce(F.col("id").isNotNull() & F.col("label").isNotNull() & finite, F.lit(False)))
     usable = rows.where("usable")
     classes = materialize(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), spark, "vectors")
 
-    kinds = "id long, copies long, vector array<double>, label long, dim int, home int, reached array<int>, cell int"
-    placed = materialize(classes.select("id", "copies", "vector", "label").mapInPandas(_placed(fit_cells(classes), min_cosine), kinds), spark, "vectors")
-    cell = ["label", "dim", "cell"]
-    blocks = placed.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("n_blocks"))
-    placed = placed.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
-    partner = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"))
-    pairs = partner.withColumn("low", F.least("block", "partner")).withColumn("high", F.greatest("block", "partner"))
-    pairs = pairs.repartition(*cell, "low", "high")  # else all blocks of a cell stay where the join by cell dealt them
-    found = pairs.groupBy(*cell, "low", "high").applyInPandas(_compare(min_cosine), "id long, n_links long, other long")
-    found = materialize(found, spark, "vectors")
+    cells = fit_cells(classes)
+    kinds = f"id long, copies long, vector array<{number}>, label long, dim int, home int, near double"
+    placed = classes.select("id", "copies", "vector", "label").mapInPandas(_at_home(cells), kinds)
+    pairs = _dealt(placed, cells, min_cosine).groupBy("label", "dim", "low", "high")
+    found = materialize(pairs.applyInPandas(_compare(cells, min_cosine), "id long, n_links long, other long"), spark, "vectors")
 
     groups = connected_groups(found.select("id", "other"))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    classes = classes.join(counts, "id", "left").join(groups, "id", "left")
-    classes = classes.select("label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
-    linked = usable.join(classes, ["label", "vector"]).select(F.col("id").alias("vec_id"), "n_links", "component_id")
+    digest = F.unhex(F.sha2(F.array_join(F.col("vector").cast("array<string>"), " "), 256)).alias("digest")  # moves instead of the vector
+    classes = classes.select("label", digest, "id", "copies").join(counts, "id", "left").join(groups, "id", "left")
+    classes = classes.select("label", "digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    linked = usable.select("id", "label", digest).join(classes, ["label", "digest"]).select(F.col("id").alias("vec_id"), "n_links", "component_id")
     alone = rows.where("not usable").select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
