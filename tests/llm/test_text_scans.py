@@ -100,6 +100,13 @@ def test_lines_shared_with_the_nearest_page_are_deleted(spark):
     assert pages.shared_lines(list("abcxbd"), list("zbxcd")) in ({1, 2, 5}, {1, 3, 5})
 
 
+def test_articles_that_the_neighbour_shows_as_well_are_deleted(spark):
+    page = "<article><h1>Story {0}</h1><p>A shared quotation</p></article><article><p>Read our guide</p></article>"
+    rows = [(i, f"http://www.example.org/news/{i}", page.format(i)) for i in range(3)] + [(3, "http://www.example.org/news/3", "<article><p>Read our guide</p></article>")]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {**{i: f"Story {i}\n\nA shared quotation" for i in range(3)}, 3: "Read our guide"}
+
+
 def test_licence_versions_of_any_length(make_docs):
     numbers = " 1" * 100_000
     texts = [f"MIT License version{numbers}", f"licensed under MIT{numbers}", f"GPL{numbers}x", f"licensed under the Apache License version{numbers} 2b"]

@@ -28,25 +28,23 @@ FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header login menu nav navbar navigation "
     "newsletter notice notices pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-ARTICLE, OTHER = 1, 0
-
 
 class _Reader(HTMLParser):
-    """Collects the text blocks of a page as (text, whether it is inside an article)."""
+    """Collects the text blocks of a page as (text, number of the article that it is inside, or 0)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int]] = []
         self.open: list[tuple[str, bool]] = []  # open elements, and whether each is page furniture
         self.hidden = 0
-        self.inside = 0
+        self.inside = self.articles = 0
         self.text: list[str] = []
 
     def flush(self) -> None:
         line = " ".join("".join(self.text).split())
         self.text = []
         if line:
-            self.blocks.append((line, ARTICLE if self.inside else OTHER))
+            self.blocks.append((line, self.articles if self.inside else 0))
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -62,7 +60,9 @@ class _Reader(HTMLParser):
         hidden = hidden and tag not in ("html", "body")
         self.open.append((tag, hidden))
         self.hidden += hidden
-        self.inside += tag in ("article", "main")
+        if tag in ("article", "main"):
+            self.articles += self.inside == 0
+            self.inside += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -133,14 +133,16 @@ def shared_lines(mine: list[str], theirs: list[str]) -> set[int]:
 def main_text(blocks: list[tuple[str, int]], neighbour: list[tuple[str, int]] | None) -> str:
     """Join what is left of a page after the lines that its neighbour shares are deleted.
 
-    Text marked as article is the page's own even where another page repeats it.
+    Where the markup names articles, those with a line left are the page's own, and are
+    put back whole, with the lines that another page repeats.  An article without such a
+    line, like a teaser shown on every page, stays deleted, unless the page has no other.
     """
-    if any(kind == ARTICLE for _, kind in blocks):
-        own = [line for line, kind in blocks if kind == ARTICLE]
-    else:
-        shared = shared_lines([line for line, _ in blocks], [line for line, _ in neighbour or []])
-        own = [line for i, (line, _) in enumerate(blocks) if i not in shared]
-    return "\n\n".join(own)
+    shared = shared_lines([line for line, _ in blocks], [line for line, _ in neighbour or []])
+    own = [block for i, block in enumerate(blocks) if i not in shared]
+    articles = {article for _, article in own if article} or {article for _, article in blocks if article}
+    if articles:
+        own = [block for block in blocks if block[1] in articles]
+    return "\n\n".join(line for line, _ in own)
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +204,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Pages are sorted by host and path, and each is aligned with the page of its
     host, of other text, whose path begins most like its own: text lines that both share, in the
     same order, are menus, notices and other furniture, and are deleted.  What
-    the markup itself names as furniture goes as well, and where it names an
-    article, that is the text.  Blocks have single spaces and are joined by an
+    the markup itself names as furniture goes as well, and an article of which
+    lines are left is the text, as a whole.  Blocks have single spaces and are joined by an
     empty line.  Null and empty pages give an empty text.  A page at the border of
     a task's stretch of URLs is compared with its neighbour inside it.
     """
