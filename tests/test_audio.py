@@ -5,11 +5,13 @@ Audio bytes here are made up for the test.
 
 import datetime as dt
 import io
+import random
 import struct
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from voxframe.functions.audio import MULAW_DECODE, mulaw_encode
+from voxframe.functions.audio import MULAW_DECODE, mulaw_encode, wav_header
 from voxframe.operators import audio as A
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -170,3 +172,45 @@ def test_stereo_calls_of_any_rate_and_sample_size(spark):
     assert {r.path: r.error for r in rows if r.error} == {
         "/a/mono.wav": "not stereo", "/a/float.wav": "no mu-law or PCM WAV file: wav_other", "/a/bits12.wav": "unsupported sample size: 12",
         "/a/text.wav": "no mu-law or PCM WAV file: not_audio", "/a/nothing.wav": "no mu-law or PCM WAV file: empty"}
+
+
+def wav_info(head: bytes | None) -> dict | None:
+    """A plain walk over the RIFF chunks of a WAV header."""
+    if head is None or len(head) < 12 or head[:4] != b"RIFF" or head[8:12] != b"WAVE":
+        return None
+    info = {"format_code": None, "channels": None, "sample_rate": None, "bits": None,
+            "block_align": None, "data_offset": None, "data_size": None}
+    off = 12
+    while off + 8 <= len(head):
+        cid = head[off:off + 4]
+        size = int.from_bytes(head[off + 4:off + 8], "little")
+        body = off + 8
+        if cid == b"fmt " and body + 16 <= len(head):
+            info["format_code"] = int.from_bytes(head[body:body + 2], "little")
+            info["channels"] = int.from_bytes(head[body + 2:body + 4], "little")
+            info["sample_rate"] = int.from_bytes(head[body + 4:body + 8], "little")
+            info["block_align"] = int.from_bytes(head[body + 12:body + 14], "little")
+            info["bits"] = int.from_bytes(head[body + 14:body + 16], "little")
+        elif cid == b"data":
+            info["data_offset"] = body
+            info["data_size"] = size
+            break
+        off = body + size + (size & 1)
+    return info
+
+
+def test_wav_headers_match_a_plain_walk(spark):
+    draw = random.Random(2)
+    heads = [None, b"", b"RIFF", b"RIFF\0\0\0\0WAVE", b"RIFF\0\0\0\0WAVEdata\xff\xff\xff\xffabc"]
+    for n in [*range(4), 15, 16, 17, 40] * 6:
+        chunks = [(draw.choice([b"LIST", b"fmt ", b"junk"]), draw.randbytes(draw.choice([0, 1, 16, 18, 5000]))) for _ in range(n)]
+        whole = b"RIFF\0\0\0\0WAVE" + b"".join(kind + struct.pack("<I", len(body)) + body + b"\0" * (len(body) % 2) for kind, body in chunks)
+        whole += draw.choice([b"", b"data\x05\0\0\0hello"])
+        heads.append(whole[: draw.choice([len(whole), draw.randrange(len(whole) + 1)])])
+    rows = spark.createDataFrame(list(enumerate(heads)), "id int, content binary").select("id", wav_header(F.col("content")).alias("wav"))
+    for row in rows.collect():
+        expected = wav_info(heads[row.id])
+        for name in ("channels", "sample_rate", "bits", "format_code", "block_align"):
+            if expected and (expected[name] or 0) >= 2**31:
+                expected[name] = None
+        assert (row.wav and row.wav.asDict()) == expected, heads[row.id][:80]
