@@ -11,7 +11,7 @@ import struct
 import numpy as np
 from pyspark.sql import functions as F
 
-from voxframe.functions.audio import MULAW_DECODE, mulaw_encode, wav_header
+from voxframe.functions.audio import MULAW_DECODE, SLICE_BYTES, mulaw_encode, wav_header
 from voxframe.operators import audio as A
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -214,3 +214,8 @@ def test_wav_headers_match_a_plain_walk(spark):
             if expected and (expected[name] or 0) >= 2**31:
                 expected[name] = None
         assert (row.wav and row.wav.asDict()) == expected, heads[row.id][:80]
+
+
+def test_a_batch_of_slices_takes_little_memory(spark):
+    rows_at_once = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert rows_at_once * SLICE_BYTES <= 16_000_000
