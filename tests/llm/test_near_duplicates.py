@@ -105,3 +105,21 @@ def test_links_form_groups_in_chains_and_stars(spark, groups_of):
     got = {r.id: r.component_id for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}
     ids = [*range(301), *range(1000, 1300)]
     assert got == groups_of(ids, [x for x in links if None not in x and x[0] != x[1]])
+
+
+def test_long_texts_reach_workers_a_few_at_a_time(spark, monkeypatch):
+    sign = neardup._signatures
+
+    def watched(n_bands):
+        def small(batches):
+            for batch in batches:
+                assert batch.nbytes < 6_000_000
+                yield batch
+
+        return lambda batches: sign(n_bands)(small(batches))
+
+    monkeypatch.setattr(neardup, "_signatures", watched)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat(' ', 5000) AS text").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert neardup.near_duplicates(docs).where("kept").count() == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.links import connected_groups
-from ..runtime import materialize
+from ..runtime import batch_bytes, materialize
 from .idfilter import id_filter
 from .tokens import BLANK_SEPARATED, STEP, Tokens, mix, powers, slices
 
@@ -22,6 +22,8 @@ ROWS, MISS_ONCE_IN = 6, 20_000
 SMALL_BUCKET = 8
 #: Texts of a block of a larger bucket, and their characters, at most (about).
 BLOCK_TEXTS, BLOCK_CHARS = 1_000, 8_000_000
+#: Bytes of text that a Python worker gets at once, and that it cuts into words at once.
+BATCH_BYTES, SLICE_BYTES = 4_000_000, 500_000
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -31,7 +33,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     """
     sets: list[np.ndarray] = []
     for batch in pa.table({"text": texts.cast(pa.large_string())}).to_batches():
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             runs, first = Tokens(part["text"], BLANK_SEPARATED).runs(SHINGLE_WORDS)
             sets += [np.unique(runs[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.cumsum([0, *map(len, sets)])
@@ -134,7 +136,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = texts.mapInArrow(_signatures(bands_for(min_similarity)), "id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
-    signed = materialize(signed, spark, "neardup")
+    with batch_bytes(spark, BATCH_BYTES):
+        signed = materialize(signed, spark, "neardup")
     same = ["digest_a", "digest_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 and id is not null").groupBy(same).agg(F.min("id").alias("class_id"), F.first("bands").alias("bands"))
     classes = materialize(classes, spark, "neardup")
@@ -161,7 +164,8 @@ def _link(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFr
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().join(left, "a").join(right, "b")
-        return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(min_similarity), "a long, b long"), spark, "neardup")
+        with batch_bytes(spark, BATCH_BYTES):
+            return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(min_similarity), "a long, b long"), spark, "neardup")
 
     weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = members.join(weights, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("hub")).select("bucket", F.col("hub.id").alias("hub"))
@@ -188,7 +192,9 @@ def _link(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFr
     fanned = fanned.select("bucket", "id", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
     fanned = fanned.join(texts, "id")  # after the joins by bucket, so that the blocks of one bucket are dealt to many tasks
     blocks = fanned.groupBy("bucket", "low", "high").applyInArrow(_block_links(min_similarity), "a long, b long")
-    return connected_groups(links.union(materialize(blocks, spark, "neardup")))
+    with batch_bytes(spark, BATCH_BYTES):
+        blocks = materialize(blocks, spark, "neardup")
+    return connected_groups(links.union(blocks))
 
 
 def _block_links(min_similarity: float):
