@@ -68,3 +68,12 @@ def test_long_words_are_not_remembered():
     before = dict(encoder.known)
     encoder.encode(pa.array(["中文" * 150, "short"]))
     assert set(encoder.known) - set(before) <= {"short"}
+
+
+def test_words_are_learned_without_the_marks_after_them():
+    encoder = encode.Encoder(encode.default_tokenizer(), plain=False)
+    encoder.known.clear()
+    rows = ["a zwölfte, zwölfte. zwölfte\nzwölfte", "café! café's café\n\ncafé\r\ncafé", "à \u3000b\u3000 c\n\u00a0d é\u2009\ne×, ÷.", "zwölfte<|endoftext|>, zwölfte\n<|endoftext|>"]
+    got = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(rows))]
+    assert got == library_ids(rows, plain=False)
+    assert {word for word in encoder.known if "zwölfte" in word and "|" not in word} == {" zwölfte", "zwölfte"}

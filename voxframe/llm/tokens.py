@@ -51,6 +51,17 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, one after the other, and where each text begins and the last one ends."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64, count=texts.offset + len(texts) + 1)[texts.offset :] if len(texts) else np.zeros(1, np.int64)
+    raw = np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]] if data is not None and bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
+    return raw, bounds - bounds[0]
+
+
 class Tokens:
     """Token hashes of a column of texts.
 
@@ -60,14 +71,7 @@ class Tokens:
     """
 
     def __init__(self, texts: pa.Array, classes: np.ndarray, lower: bool = True, prefixes: tuple[int, ...] = ()):
-        texts = texts.cast(pa.large_string()).fill_null("")
-        if isinstance(texts, pa.ChunkedArray):
-            texts = texts.combine_chunks()
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, dtype=np.int64, count=texts.offset + len(texts) + 1)[texts.offset :] if len(texts) else np.zeros(1, np.int64)
-        raw = np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]] if data is not None and bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
-        bounds = bounds - bounds[0]
-
+        raw, bounds = text_bytes(texts)
         kind = classes[raw]
         starts = np.empty(len(raw), dtype=bool)
         starts[:1] = True
