@@ -70,6 +70,16 @@ def test_long_words_are_not_remembered():
     assert set(encoder.known) - set(before) <= {"short"}
 
 
+def test_pieces_keep_little_memory_between_jobs():
+    model = pieces.Pieces(pieces.default_model())
+    model.stable.clear()
+    for at in range(0, 240_000, 40_000):  # numbers, made up for the test, as words that never come again
+        model.encode([" ".join(map(str, range(at, at + 40_000)))])
+    assert 40_000 <= len(model.known) <= 200_000
+    strings = [piece for pair in model.stable for piece in pair]
+    assert len(set(map(id, strings))) == len(set(strings)) < len(strings)
+
+
 def test_words_are_learned_without_the_marks_after_them():
     encoder = encode.Encoder(encode.default_tokenizer(), plain=False)
     encoder.known.clear()

@@ -22,7 +22,7 @@ def worker_table(name: str) -> dict:
     return holder.__dict__.setdefault(name, {})
 
 
-def learn(table: dict, keys: Iterable, compute: Callable[[list], Iterable[tuple]]) -> list:
+def learn(table: dict, keys: Iterable, compute: Callable[[list], Iterable[tuple]], max_entries: int = MAX_ENTRIES) -> list:
     """Make sure that a table has all keys; the least it keeps is those keys.
 
     ``compute`` gives pairs of key and value for the keys not met before.  Returns
@@ -30,7 +30,7 @@ def learn(table: dict, keys: Iterable, compute: Callable[[list], Iterable[tuple]
     """
     keys = set(keys)
     missing = list(keys - table.keys())
-    if len(table) + len(missing) > MAX_ENTRIES:
+    if len(table) + len(missing) > max_entries:
         for key in table.keys() - keys:
             del table[key]
     table.update(compute(missing))

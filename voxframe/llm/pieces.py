@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -19,6 +20,8 @@ from .tokens import slices
 BLANK = "▁"
 #: Blanks with the characters after them, up to the next blank.
 UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+#: Words and pairs of pieces that a worker remembers at most.  It holds them while it works for other jobs, too.
+MAX_WORDS, MAX_PAIRS = 200_000, 400_000
 
 
 def default_model() -> str:
@@ -82,9 +85,10 @@ class Pieces:
         pair = (left, right)
         found = self.stable.get(pair)
         if found is None:
-            if len(self.stable) >= 400_000:
+            if len(self.stable) >= MAX_PAIRS:
                 self.stable.clear()
-            found = self.stable[pair] = self.merge(left + right) == [left, right]
+            found = self.merge(left + right) == [left, right]
+            self.stable[sys.intern(left), sys.intern(right)] = found  # all pairs share the strings of their pieces
         return found
 
     def _extend(self, text: str, last: list) -> None:
@@ -167,7 +171,7 @@ class Pieces:
                 cut.append(UNIT.findall(line))
             else:
                 cut.append([BLANK + word for word in line.split(BLANK)[1:]])
-        passing = learn(self.known, chain.from_iterable(cut), self._ids)
+        passing = learn(self.known, chain.from_iterable(cut), self._ids, MAX_WORDS)
         ids = [b"".join(map(self.known.__getitem__, units)) for units in cut]
         forget(self.known, passing)
         return ids
